@@ -26,13 +26,13 @@ def round_div(num, den, scale: int, *, num_scale: int = 0, when_zero=0.0,
               result_type: str = "double") -> Column:
     """round(num / den, scale), half away from zero, computed exactly.
 
-    num may carry up to num_scale decimals (rates, money); den must be a
-    non-negative integer count.  Gives when_zero (a value, or None for NULL)
+    num and den may carry up to num_scale decimals (rates, money); den must
+    be non-negative.  Gives when_zero (a value, or None for NULL)
     when den is 0 or NULL.
     """
     unit = F.lit(10 ** num_scale).cast(_INT)
     n = (col_of(num).cast(f"decimal(38,{num_scale})") * unit).cast(_INT)
-    d = (col_of(den).cast(_INT) * unit).cast(_INT)
+    d = (col_of(den).cast(f"decimal(38,{num_scale})") * unit).cast(_INT)
     shift = F.lit(10 ** scale).cast(_INT)
     x = (F.lit(2).cast(_INT) * F.abs(n) * shift + d).cast(_INT)
     y = (F.lit(2).cast(_INT) * d).cast(_INT)
