@@ -16,6 +16,7 @@ from listlens.functions.keys import email_key
 from listlens.operators.attribution import ATTRIBUTED_COLUMNS, attribute_sources
 from listlens.operators.prepare import acquisition_records
 from listlens.settings import DEFAULT_AS_OF, as_date
+from listlens.sources.schemas import ACQUISITIONS
 from listlens.sources.tables import read_table
 from listlens.streaming.click_streams import stream_table
 
@@ -26,16 +27,15 @@ def upsert_attribution(spark: SparkSession, source: str, out: str, as_of=DEFAULT
                        max_files: int | None = None) -> DataFrame:
     as_of = as_date(as_of)
     subscribers = read_table(spark, source, "subscribers")
-    acquisitions = read_table(spark, source, "acquisitions")
     # Every subscriber with no record; kept as is when the job resumes.
-    no_records = acquisitions.filter(F.lit(False))
+    no_records = spark.createDataFrame([], ACQUISITIONS)
     (attribute_sources(subscribers, no_records, as_of).write.mode("ignore")
      .parquet(f"{out}/rows/batch_id={BASE_BATCH}"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/records/batch_id={batch_id}")
         touched = acquisition_records(batch).select("email_key").distinct()
-        records = spark.read.schema(acquisitions.schema).parquet(f"{out}/records").drop("batch_id")
+        records = spark.read.schema(ACQUISITIONS).parquet(f"{out}/records")
         mine = records.join(touched, email_key("email") == touched["email_key"], "left_semi")
         people = subscribers.join(touched, email_key("email") == touched["email_key"], "left_semi")
         (attribute_sources(people, mine, as_of).write.mode("overwrite")
