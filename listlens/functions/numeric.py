@@ -1,9 +1,9 @@
 """Exact ratios rounded half away from zero.
 
-Ratios are computed on integers (decimal(38,0)) so the result does not depend
-on binary floating point or on the order of a distributed sum:
-round(n / d, s) = sign(n) * floor((2*|n|*10^s + d) / (2*d)) / 10^s for d > 0.
-The floor is taken as (x - x mod y) / y, which divides exactly.
+Ratios are computed on exact decimals so the result does not depend on
+binary floating point or on the order of a distributed sum:
+round(n / d, s) = sign(n) * ((2*|n|*10^s + d) div (2*d)) / 10^s for d > 0,
+where div is Spark's exact integral division.
 """
 
 from __future__ import annotations
@@ -27,17 +27,18 @@ def round_div(num, den, scale: int, *, num_scale: int = 0, when_zero=0.0,
     """round(num / den, scale), half away from zero, computed exactly.
 
     num and den may carry up to num_scale decimals (rates, money); den must
-    be non-negative.  Gives when_zero (a value, or None for NULL)
-    when den is 0 or NULL.
+    be non-negative, and the rounded result times 10^scale must fit in a long
+    (true of every ratio reported here).  Gives when_zero (a value, or None
+    for NULL) when den is 0 or NULL.
     """
-    unit = F.lit(10 ** num_scale).cast(_INT)
-    n = (col_of(num).cast(f"decimal(38,{num_scale})") * unit).cast(_INT)
-    d = (col_of(den).cast(f"decimal(38,{num_scale})") * unit).cast(_INT)
-    shift = F.lit(10 ** scale).cast(_INT)
-    x = (F.lit(2).cast(_INT) * F.abs(n) * shift + d).cast(_INT)
-    y = (F.lit(2).cast(_INT) * d).cast(_INT)
-    q = ((x - F.pmod(x, y)) / y).cast(_INT)
-    value = (F.signum(n).cast(_INT) * q / shift).cast(result_type)
+    kind = f"decimal(38,{num_scale})"
+    n, d = col_of(num).cast(kind), col_of(den).cast(kind)
+    q = F.call_function("div", F.abs(n) * F.lit(2 * 10 ** scale) + d, d * F.lit(2))
+    signed = F.when(n < 0, -q).otherwise(q)
+    if result_type == "double":
+        value = signed / F.lit(float(10 ** scale))
+    else:
+        value = (signed.cast(_INT) / F.lit(10 ** scale)).cast(result_type)
     return F.when(d.isNull() | (d == 0), F.lit(when_zero).cast(result_type)).otherwise(value)
 
 

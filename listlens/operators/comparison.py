@@ -83,18 +83,27 @@ def _metric_rows(wide: DataFrame, keys: list[str]) -> DataFrame:
     return wide.select(*keys, F.inline(F.array(*rows)))
 
 
-def week_over_week(campaigns: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Ten measures for the anchor week against the calendar week before."""
+def _with_anchor(campaigns: DataFrame, as_of) -> DataFrame:
+    """Launched sends with the anchor Monday attached once, as a column."""
     launched = _launched(campaigns, as_of)
-    anchor = anchor_monday(launched)
+    return launched.withColumn("_anchor", anchor_monday(launched))
+
+
+def _two_weeks(launched: DataFrame) -> tuple[DataFrame, Column, Column]:
     wk = monday("sent_date")
-    agg = launched.filter((wk == anchor) | (wk == F.date_sub(anchor, 7))).agg(
-        F.struct(*_measures(wk == anchor)).alias("cur"),
-        F.struct(*_measures(wk == F.date_sub(anchor, 7))).alias("prev"))
-    wide = agg.select(*[_week_side_col("cur", m) for m in METRICS],
-                      *[_week_side_col("prev", m) for m in METRICS])
+    cur, prev = wk == F.col("_anchor"), wk == F.date_sub(F.col("_anchor"), 7)
+    return launched.filter(cur | prev), cur, prev
+
+
+def week_over_week(campaigns: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Ten measures for the anchor week against the calendar week before."""
+    rows, cur, prev = _two_weeks(_with_anchor(campaigns, as_of))
+    agg = rows.agg(F.struct(*_measures(cur)).alias("cur"), F.struct(*_measures(prev)).alias("prev"),
+                   F.count(F.lit(1)).alias("_n"))
+    # No launched send in either week (or none at all): no rows.
+    wide = agg.filter(F.col("_n") > 0).select(*_week_sides())
     order = F.array_position(F.array(*[F.lit(m) for m in METRICS]), F.col("metric"))
-    return _metric_rows(wide, []).filter(anchor.isNotNull()).orderBy(order)
+    return _metric_rows(wide, []).orderBy(order)
 
 
 def _side_columns(src: str) -> dict[str, Column]:
@@ -116,27 +125,30 @@ def _side_columns(src: str) -> dict[str, Column]:
     }
 
 
-def _week_side_col(side: str, metric: str) -> Column:
-    return _side_columns(side)[metric].alias(f"{side}_{metric}")
+def _week_sides() -> list[Column]:
+    """cur_* and prev_* measure columns, each side's expressions built once."""
+    out = []
+    for side in ("cur", "prev"):
+        cols = _side_columns(side)
+        out += [cols[m].alias(f"{side}_{m}") for m in METRICS]
+    return out
 
 
 def weekday_comparison(campaigns: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Week-over-week measures per weekday of the anchor week against a week earlier."""
     spark = campaigns.sparkSession
-    launched = _launched(campaigns, as_of)
-    anchor = anchor_monday(launched)
-    wk = monday("sent_date")
-    per_day = (launched.filter((wk == anchor) | (wk == F.date_sub(anchor, 7)))
-               .groupBy("isodow").agg(F.struct(*_measures(wk == anchor)).alias("cur"),
-                                      F.struct(*_measures(wk == F.date_sub(anchor, 7))).alias("prev")))
-    days = spark.range(1, 8).select(F.col("id").cast("int").alias("isodow"))
+    launched = _with_anchor(campaigns, as_of)
+    rows, cur, prev = _two_weeks(launched)
+    per_day = rows.groupBy("isodow").agg(F.struct(*_measures(cur)).alias("cur"),
+                                         F.struct(*_measures(prev)).alias("prev"))
+    anchor = anchor_monday(_launched(campaigns, as_of))
+    days = (spark.range(1, 8).select(F.col("id").cast("int").alias("isodow"), anchor.alias("_anchor"))
+            .filter(F.col("_anchor").isNotNull()))
     wide = days.join(per_day, "isodow", "left").select(
-        "isodow", *[_week_side_col("cur", m) for m in METRICS],
-        *[_week_side_col("prev", m) for m in METRICS])
-    current_date = F.date_add(anchor, F.col("isodow") - 1)
+        "isodow", "_anchor", *_week_sides())
+    current_date = F.date_add("_anchor", F.col("isodow") - 1)
     order = F.array_position(F.array(*[F.lit(m) for m in METRICS]), F.col("metric"))
-    return (_metric_rows(wide, ["isodow"])
-            .filter(anchor.isNotNull())
+    return (_metric_rows(wide, ["isodow", "_anchor"])
             .select("isodow", F.date_format(current_date, "EEEE").alias("weekday"),
                     current_date.alias("current_date"), F.date_sub(current_date, 7).alias("previous_date"),
                     "metric", "current", "previous", "delta", "pct_change")
@@ -145,9 +157,7 @@ def weekday_comparison(campaigns: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def week_campaign_detail(campaigns: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Launched sends of the anchor and previous weeks, one row each."""
-    launched = _launched(campaigns, as_of)
-    anchor = anchor_monday(launched)
-    wk = monday("sent_date")
+    rows, cur, _ = _two_weeks(_with_anchor(campaigns, as_of))
 
     def z(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
@@ -155,8 +165,8 @@ def week_campaign_detail(campaigns: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame
     def r(c: str) -> Column:
         return F.round(F.coalesce(F.col(c), F.lit(0).cast(RATE)), 2).cast("double").alias(c)
 
-    return (launched.filter((wk == anchor) | (wk == F.date_sub(anchor, 7)))
-            .select(F.when(wk == anchor, F.lit("current")).otherwise(F.lit("previous")).alias("period"),
+    return (rows
+            .select(F.when(cur, F.lit("current")).otherwise(F.lit("previous")).alias("period"),
                     F.coalesce("name", F.lit("")).alias("name"),
                     F.coalesce("subject", F.lit("")).alias("subject"), "sent_date",
                     F.date_format("sent_date", "EEEE").alias("weekday"),
