@@ -6,8 +6,8 @@ patterns, in which '_' matches any one character and '%' any run (so
 'ageistx' matches 'ageist_%').  Placeholders and blanks give NULL; a label that
 matches no rule keeps its trimmed text with its original case.
 
-The rule table is one expression tree (a CASE chain), evaluated inside
-whole-stage codegen with no join and no Python.
+The rule table becomes one SQL CASE expression, evaluated inside whole-stage
+codegen with no join and no Python.
 """
 
 from __future__ import annotations
@@ -47,19 +47,21 @@ RECORD_ONLY_CHANNEL = "Taboola"
 DEFAULT_CHANNEL = "Organic"
 
 
-def normalised(raw) -> Column:
-    c = F.col(raw) if isinstance(raw, str) else raw
-    return F.lower(F.trim(c))
+def _quoted(values) -> str:
+    return ", ".join("'" + v.replace("'", "\\'") + "'" for v in values)
 
 
-def canonical_channel(raw) -> Column:
+def channel_sql(column: str) -> str:
+    """The rule table as one SQL CASE expression over a column name."""
+    raw = f"`{column}`"
+    v = f"lower(trim({raw}))"
+    branches = [f"WHEN {raw} IS NULL OR {v} = '' OR {v} IN ({_quoted(PLACEHOLDERS)}) THEN NULL"]
+    branches += [f"WHEN {v} IN ({_quoted(exact)}) THEN '{label}'" for label, exact, _ in CHANNEL_RULES]
+    branches += [f"WHEN {v} LIKE '{pattern}' THEN '{label}'"
+                 for label, _, patterns in CHANNEL_RULES for pattern in patterns]
+    return f"CASE {' '.join(branches)} ELSE trim({raw}) END"
+
+
+def canonical_channel(column: str) -> Column:
     """Canonical channel label of a raw source column (NULL for placeholders and blanks)."""
-    c = F.col(raw) if isinstance(raw, str) else raw
-    v = normalised(c)
-    expr = F.when(c.isNull() | (v == "") | v.isin(PLACEHOLDERS), F.lit(None).cast("string"))
-    for label, exact, _ in CHANNEL_RULES:
-        expr = expr.when(v.isin(exact), F.lit(label))
-    for label, _, patterns in CHANNEL_RULES:
-        for pattern in patterns:
-            expr = expr.when(v.like(pattern), F.lit(label))
-    return expr.otherwise(F.trim(c))
+    return F.expr(channel_sql(column))
