@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from listlens.functions.keys import email_key, is_blank
 from listlens.functions.numeric import pct, round_div
 from listlens.functions.periods import LABEL_MONTH, month_start
+from listlens.functions.quantiles import exact_median
 from listlens.operators.prepare import campaigns_flagged, in_base, unsub_before
 from listlens.settings import DEFAULT_AS_OF, HEATMAP_MILESTONES, SURVIVAL_MILESTONES, as_date
 
@@ -60,22 +61,21 @@ def _rate(alive: str = "alive", total: str = "total") -> Column:
 def retention_overall(subscribers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """In-base total, send-to, churned, rates, and mean and median lifespan of the churned.
 
-    The median is exact and interpolated (Spark's percentile), which keeps one
-    entry per distinct lifespan in the final merge; lifespan_median_approx is
-    the bounded-memory variant for very large lists.
+    The median is exact and interpolated; it is found by histogram refinement
+    (functions.quantiles), so no task holds all lifespans of a large list.
     """
     as_of = as_date(as_of)
     base = in_base(subscribers, as_of)
     counted = (F.col("state") == "Unsubscribed") & F.col("date_unsubscribed").isNotNull() & \
         (F.to_date("date_unsubscribed") < F.lit(as_of))
+    lifespans = base.filter(counted).select(_micros("joined_at", "date_unsubscribed").alias("us"))
+    median_days = F.round(exact_median(lifespans, "us") / F.lit(DAY_MICROS), 0)
     life = F.when(counted, _micros("joined_at", "date_unsubscribed"))
     agg = base.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("is_send_to")).alias("active"),
         F.count_if(F.coalesce(F.col("state") == "Unsubscribed", F.lit(False))).alias("churned"),
-        F.sum(life.cast("decimal(38,0)")).alias("_life_sum"), F.count(life).alias("_life_n"),
-        F.percentile(life, 0.5).alias("_life_median"))
-    median_days = F.round(F.col("_life_median") / F.lit(DAY_MICROS), 0)
+        F.sum(life.cast("decimal(38,0)")).alias("_life_sum"), F.count(life).alias("_life_n"))
     return agg.select(
         "total", "active", "churned", _rate("active").alias("active_rate"),
         _rate("churned").alias("churn_rate"),
