@@ -141,7 +141,7 @@ def weekday_send_benchmark(campaigns: DataFrame, as_of=DEFAULT_AS_OF, n: int = 5
                  .withColumn("weekday_mean", (F.col("_s") / F.col("_k")).cast("double")))
     # 100 * (clicks - s/k) / (s/k) = 100 * (clicks*k - s) / s, kept exact on integers.
     diff = F.when((F.col("_k") > 0) & (F.col("_s") != 0),
-                  round_div(F.lit(100) * (F.col("clicks") * F.col("_k") - F.col("_s")), "_s", 1))
+                  round_div("100 * (clicks * _k - _s)", "_s", 1))
     return (with_mean.select(
         "isodow", "name", "sent_at", "clicks", "in_progress", "weekday_mean",
         diff.alias("pct_diff"),

@@ -71,7 +71,7 @@ def _metric_rows(wide: DataFrame, keys: list[str]) -> DataFrame:
         cur, prev = F.col(f"cur_{m}"), F.col(f"prev_{m}")
         if m in COUNT_METRICS:
             delta = F.when(both, (cur - prev).cast("double"))
-            change = F.when(both, pct(cur - prev, prev, 1, when_zero=None))
+            change = F.when(both, pct(f"cur_{m} - prev_{m}", f"prev_{m}", 1, when_zero=None))
         elif m in ("avg_open_rate", "avg_click_rate"):
             delta = F.when(both, (cur - prev).cast("double"))
             change = F.lit(None).cast("double")
@@ -341,7 +341,7 @@ def completed_period_delta(series: DataFrame, bucket: str, measure: str = "click
     return agg.filter(F.col("_n") == 2).select(
         "last_bucket", "prior_bucket", "last_value", "prior_value",
         (F.col("last_value") - F.col("prior_value")).alias("delta"),
-        pct(F.col("last_value") - F.col("prior_value"), "prior_value", 1, when_zero=None).alias("pct_change"))
+        pct("last_value - prior_value", "prior_value", 1, when_zero=None).alias("pct_change"))
 
 
 def open_rate_delta(campaigns: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -61,7 +61,7 @@ def top_articles(placements: DataFrame, n: int = 40) -> DataFrame:
         _zero("non_unique_clicks").alias("total_clicks"))
     top_clicks = F.max("unique_clicks").over(Window.partitionBy(F.lit(1)))
     scale = F.when(top_clicks == 0, F.lit(1)).otherwise(top_clicks)
-    return (ranked.withColumn("bar_width", round_div(F.col("unique_clicks") * 100, scale, 0).cast("int"))
+    return (ranked.withColumn("bar_width", round_div("unique_clicks * 100", scale, 0).cast("int"))
             .orderBy("rank"))
 
 

@@ -62,7 +62,7 @@ def weekly_digest(subscribers: DataFrame, campaigns: DataFrame, growth_history:
                     z("new_subs"), z("unsubs"), z("campaigns_sent"), z("total_sent"),
                     round_div("_so", "_no", 2, num_scale=6, when_zero=None).alias("avg_open_rate"),
                     round_div("_sc", "_nc", 2, num_scale=6, when_zero=None).alias("avg_click_rate"),
-                    round_div(F.coalesce("unsubs", F.lit(0)) * 100, F.coalesce("total_sent", F.lit(0)), 4,
+                    round_div("coalesce(unsubs, 0) * 100", "coalesce(total_sent, 0)", 4,
                               when_zero=None).alias("churn_pct_of_sends"),
                     F.col("active_eow").cast("bigint").alias("active_eow"),
                     (F.col("week_start") == F.lit(last)).alias("is_current"))

@@ -79,7 +79,7 @@ def retention_overall(subscribers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return agg.select(
         "total", "active", "churned", _rate("active").alias("active_rate"),
         _rate("churned").alias("churn_rate"),
-        round_div("_life_sum", F.col("_life_n") * F.lit(DAY_MICROS), 0, when_zero=0)
+        round_div("_life_sum", f"_life_n * {DAY_MICROS}", 0, when_zero=0)
         .cast("bigint").alias("avg_lifespan_days"),
         F.coalesce(median_days, F.lit(0)).cast("bigint").alias("median_lifespan_days"))
 
@@ -184,7 +184,7 @@ def monthly_churn(subscribers: DataFrame, campaigns: DataFrame, as_of=DEFAULT_AS
                       z("campaign_complaints"))
     return out.select(
         "*",
-        *[round_div(F.col(c) * 100, "total_sent", 4, when_zero=None).alias(name)
+        *[round_div(f"{c} * 100", "total_sent", 4, when_zero=None).alias(name)
           for c, name in [("churned", "churn_pct"), ("campaign_unsubs", "campaign_unsub_pct"),
                           ("campaign_complaints", "campaign_complaint_pct")]]).orderBy("month")
 
