@@ -31,24 +31,23 @@ def _micros(start: str, end) -> Column:
     return F.timestamp_diff("MICROSECOND", F.col(start), end_col)
 
 
-def _milestone_counts(df: DataFrame, keys: list[str], gone: Column, whole_days: bool) -> DataFrame:
+def _milestone_counts(df: DataFrame, keys: list[str], gone: str, whole_days: bool) -> DataFrame:
     """One aggregate per group: size and the number alive at every milestone.
 
-    gone is the churn offset (whole days or microseconds), NULL when not churned.
+    gone is SQL for the churn offset (whole days or microseconds), NULL when not churned.
     """
     unit = 1 if whole_days else DAY_MICROS
-    alive = [F.count_if(gone.isNull() | (gone > F.lit(days * unit))).alias(f"_a{m}")
+    alive = [F.expr(f"count_if(({gone}) IS NULL OR ({gone}) > {days * unit})").alias(f"_a{m}")
              for m, days in SURVIVAL_MILESTONES]
     grouped = df.groupBy(*keys) if keys else df
     return grouped.agg(F.count(F.lit(1)).alias("total"), *alive)
 
 
 def _explode_milestones(counts: DataFrame, keys: list[str]) -> DataFrame:
-    points = F.array(*[
-        F.struct(F.lit(m).cast("int").alias("month"), F.lit(days).cast("int").alias("days"),
-                 (F.col("total") if m == 0 else F.col(f"_a{m}")).alias("alive"))
-        for m, days in SURVIVAL_MILESTONES])
-    return counts.select(*keys, "total", F.inline(points)).select(
+    points = ", ".join(
+        f"named_struct('month', {m}, 'days', {days}, 'alive', {'total' if m == 0 else f'_a{m}'})"
+        for m, days in SURVIVAL_MILESTONES)
+    return counts.select(*keys, "total", F.expr(f"inline(array({points}))")).select(
         *keys, "month", "days", "total", "alive")
 
 
@@ -107,8 +106,8 @@ def survival_curve(subscribers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Share of subscribers still listed at each day milestone (fractional days)."""
     as_of = as_date(as_of)
     pop = _current_population(subscribers, as_of)
-    gone = _micros("joined_at", "churned_at")
-    counts = _milestone_counts(pop, [], gone, whole_days=False)
+    counts = _milestone_counts(pop, [], "timestampdiff(MICROSECOND, joined_at, churned_at)",
+                               whole_days=False)
     # An empty population reports a total of 1 so rates stay defined.
     counts = counts.withColumn("total", F.when(F.col("total") == 0, F.lit(1).cast("bigint"))
                                .otherwise(F.col("total")))
@@ -122,15 +121,18 @@ def _attributed_current(attributed: DataFrame, as_of: dt.date) -> DataFrame:
     return attributed.filter(F.col("in_base") & unsub_before(as_of))
 
 
+WHOLE_DAYS_GONE = "datediff(to_date(churned_at), effective_date)"
+
+
 def _whole_days_gone() -> Column:
-    return F.datediff(F.to_date("churned_at"), F.col("effective_date"))
+    return F.expr(WHOLE_DAYS_GONE)
 
 
 def survival_by_source(attributed: DataFrame, as_of=DEFAULT_AS_OF, min_size: int = 100) -> DataFrame:
     """Survival curve per acquisition channel with at least min_size attributed rows."""
     as_of = as_date(as_of)
     counts = (_milestone_counts(_attributed_current(attributed, as_of), ["source_label"],
-                                _whole_days_gone(), whole_days=True)
+                                WHOLE_DAYS_GONE, whole_days=True)
               .filter(F.col("total") >= min_size))
     return (_explode_milestones(counts, ["source_label"])
             .withColumn("rate", _rate()).orderBy("source_label", "month"))
@@ -141,7 +143,7 @@ def survival_by_cohort(attributed: DataFrame, as_of=DEFAULT_AS_OF, min_size: int
     as_of = as_date(as_of)
     pop = (_attributed_current(attributed, as_of).filter(F.col("state").isin(RETAINED_STATES))
            .withColumn("cohort_month", month_start("effective_date")))
-    counts = (_milestone_counts(pop, ["cohort_month", "source_label"], _whole_days_gone(), whole_days=True)
+    counts = (_milestone_counts(pop, ["cohort_month", "source_label"], WHOLE_DAYS_GONE, whole_days=True)
               .filter(F.col("total") >= min_size))
     curves = _explode_milestones(counts, ["cohort_month", "source_label"])
     mature = (F.col("month") == 0) | (F.date_add("cohort_month", F.col("days")) <= F.lit(as_of))
