@@ -81,7 +81,7 @@ def content_drill(placements: DataFrame, articles: DataFrame, as_of=DEFAULT_AS_O
 
 def _items(c: str) -> Column:
     """Distinct non-empty trimmed items of a comma-separated list."""
-    return F.array_distinct(F.filter(F.transform(F.split(F.col(c), ","), F.trim), lambda x: x != ""))
+    return F.array_distinct(F.filter(F.transform(F.split(F.col(c), ","), lambda x: F.trim(x)), lambda x: x != ""))
 
 
 def filter_content(drill: DataFrame, position_category: str | None = None, position=None,
@@ -97,9 +97,9 @@ def filter_content(drill: DataFrame, position_category: str | None = None, posit
     if author is not None:
         out = out.filter(F.col("written_by") == author)
     if category is not None:
-        out = out.filter(F.array_contains(F.transform(F.split("categories", ","), F.trim), category))
+        out = out.filter(F.array_contains(F.transform(F.split("categories", ","), lambda x: F.trim(x)), category))
     if tag is not None:
-        out = out.filter(F.array_contains(F.transform(F.split("tags", ","), F.trim), tag))
+        out = out.filter(F.array_contains(F.transform(F.split("tags", ","), lambda x: F.trim(x)), tag))
     if title is not None:
         out = out.filter(F.lower("title").contains(title.lower()))
     return out

@@ -266,3 +266,19 @@ def test_campaign_rate_means_skip_nulls(spark):
     assert campaigns.campaign_kpis(camps, AS_OF).first().avg_open_rate == 40.0
     wow = {r.metric: r for r in comparison.week_over_week(camps, AS_OF).collect()}
     assert wow["avg_open_rate"].current == 20.0
+
+
+def test_content_facets_trim_list_items(spark):
+    # Made-up drill rows with spaced, comma-separated categories and tags.
+    drill = spark.createDataFrame(
+        [("A Sleep Guide", "high", 1, "Ann", "Health, Sleep", "rest ,nap", 10, 12),
+         ("Walking", "low", 0, "Bo", "Fitness", "", 5, 6)],
+        "title string, position_category string, story_position int, written_by string, "
+        "categories string, tags string, unique_clicks bigint, total_clicks bigint")
+    assert [r.title for r in content.filter_content(drill, category="Sleep").collect()] == ["A Sleep Guide"]
+    assert [r.title for r in content.filter_content(drill, tag="rest").collect()] == ["A Sleep Guide"]
+    assert [r.title for r in content.filter_content(drill, position="none").collect()] == ["Walking"]
+    assert [r.title for r in content.filter_content(drill, title="sleep", author="Ann").collect()] == ["A Sleep Guide"]
+    assert content.filter_content(drill).count() == 2
+    top = {r.label: r.articles for r in content.top_categories(drill).collect()}
+    assert top == {"Health": 1, "Sleep": 1, "Fitness": 1}
