@@ -32,7 +32,7 @@ from listlens.functions.periods import py_add_months
 from listlens.settings import DEFAULT_AS_OF, as_date
 from listlens.sources.tables import read_table
 
-JSON_OPTIONS = {"ignoreNullFields": "false"}
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def series_payload(series: DataFrame, order_by: str, columns: list[str]) -> DataFrame:
