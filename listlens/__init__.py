@@ -9,6 +9,6 @@ DataFrame built from the DataFrame API, so Catalyst prunes columns, pushes
 filters into the Parquet scans and plans the shuffles.
 """
 
-from listlens.settings import DEFAULT_AS_OF, ReportSettings
+from listlens.settings import DEFAULT_AS_OF
 
-__all__ = ["DEFAULT_AS_OF", "ReportSettings"]
+__all__ = ["DEFAULT_AS_OF"]

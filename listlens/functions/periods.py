@@ -55,22 +55,5 @@ def date_spine(spark: SparkSession, dates: list[dt.date], name: str) -> DataFram
             .select(F.date_add(F.lit(base), F.col("_o")).alias(name)))
 
 
-def day_spine(spark: SparkSession, start: dt.date, end: dt.date, name: str = "day") -> DataFrame:
-    n = (end - start).days
-    return spark.range(n + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
-
-
-def week_spine(spark: SparkSession, last_monday: dt.date, weeks: int, name: str = "week_start") -> DataFrame:
-    first = last_monday - dt.timedelta(weeks=weeks - 1)
-    return spark.range(weeks).select(
-        F.date_add(F.lit(first), (F.col("id") * 7).cast("int")).alias(name))
-
-
-def month_spine(spark: SparkSession, last_month: dt.date, months: int, name: str = "month_start") -> DataFrame:
-    first = py_add_months(last_month.replace(day=1), -(months - 1))
-    return spark.range(months).select(
-        F.add_months(F.lit(first), F.col("id").cast("int")).alias(name))
-
-
 def label(col, pattern: str) -> Column:
     return F.date_format(F.col(col) if isinstance(col, str) else col, pattern)

@@ -15,10 +15,6 @@ from listlens.functions.numeric import round_div
 from listlens.operators.prepare import keyed_placements, latest_articles
 from listlens.settings import DEFAULT_AS_OF, as_date
 
-DRILL_COLUMNS = [
-    "title", "url", "issue_name", "issue_date", "type", "unique_clicks", "total_clicks",
-    "story_position", "position_category", "categories", "tags", "written_by",
-]
 POSITION_BANDS = ["high", "medium", "low"]
 
 

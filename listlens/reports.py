@@ -1,6 +1,7 @@
 """Runnable reports: each function takes a SparkSession and the folder of raw extracts.
 
-These are the entry points a scheduler calls.  Each reads only the tables its
+These are the entry points a scheduler calls; the report date comes from the
+session setting `listlens.as_of` and defaults to the extract's date.  Each reads only the tables its
 report needs (with declared schemas), applies the operators and returns a lazy
 DataFrame; jobs that must persist something (conformed copies, the attributed
 table, streamed tables, published documents) write under the session's shared
@@ -24,12 +25,17 @@ from listlens.operators import (
     revenue,
 )
 from listlens.plans import documents
-from listlens.settings import DEFAULT_AS_OF
+from listlens.settings import DEFAULT_AS_OF, as_date
 from listlens.sources.storage import run_folder
 from listlens.sources.tables import read_table, write_conformed
 from listlens.streaming import attribution_updates, click_streams
 
-AS_OF = DEFAULT_AS_OF
+AS_OF_SETTING = "listlens.as_of"
+
+
+def as_of(spark: SparkSession):
+    """The report date: the session's listlens.as_of setting (YYYY-MM-DD), else the default."""
+    return as_date(spark.conf.get(AS_OF_SETTING, None) or DEFAULT_AS_OF)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,11 +43,11 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _attributed(spark: SparkSession, root: str) -> DataFrame:
-    return attribution.attribute_sources(_t(spark, root, "subscribers"), _t(spark, root, "acquisitions"), AS_OF)
+    return attribution.attribute_sources(_t(spark, root, "subscribers"), _t(spark, root, "acquisitions"), as_of(spark))
 
 
 def _drill(spark: SparkSession, root: str) -> DataFrame:
-    return content.content_drill(_t(spark, root, "placements"), _t(spark, root, "articles"), AS_OF)
+    return content.content_drill(_t(spark, root, "placements"), _t(spark, root, "articles"), as_of(spark))
 
 
 def _flagged(spark: SparkSession, root: str) -> DataFrame:
@@ -59,17 +65,17 @@ def load_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subscriber_lifecycle(spark, root):
-    return prepare.subscriber_lifecycle(_t(spark, root, "subscribers"), AS_OF)
+    return prepare.subscriber_lifecycle(_t(spark, root, "subscribers"), as_of(spark))
 
 
 def qualifying_campaigns(spark, root):
-    return prepare.qualifying_campaigns(_t(spark, root, "campaigns"), AS_OF).select(
+    return prepare.qualifying_campaigns(_t(spark, root, "campaigns"), as_of(spark)).select(
         "name", "sent_at", "sent_date", "isodow", "recipients",
         "is_standard", "is_launched", "is_mass", "is_any_date")
 
 
 def clean_clicks(spark, root):
-    return prepare.clean_clicks(_t(spark, root, "click_events"), AS_OF)
+    return prepare.clean_clicks(_t(spark, root, "click_events"), as_of(spark))
 
 
 def canonicalize_sources(spark, root):
@@ -92,7 +98,7 @@ def keyed_placements(spark, root):
 
 
 def latest_articles(spark, root):
-    return prepare.latest_articles(_t(spark, root, "articles"), AS_OF)
+    return prepare.latest_articles(_t(spark, root, "articles"), as_of(spark))
 
 
 def clean_sponsor_lines(spark, root):
@@ -112,19 +118,19 @@ def non_spotlight_campaigns(spark, root):
 # ---------------------------------------------------------------- audience
 
 def subscriber_overview(spark, root):
-    return audience.subscriber_overview(_t(spark, root, "subscribers"), AS_OF)
+    return audience.subscriber_overview(_t(spark, root, "subscribers"), as_of(spark))
 
 
 def engagement_mix(spark, root):
-    return audience.engagement_mix(_t(spark, root, "subscribers"), AS_OF)
+    return audience.engagement_mix(_t(spark, root, "subscribers"), as_of(spark))
 
 
 def state_distribution(spark, root):
-    return audience.state_distribution(_t(spark, root, "subscribers"), AS_OF)
+    return audience.state_distribution(_t(spark, root, "subscribers"), as_of(spark))
 
 
 def growth_series(spark, root):
-    return audience.growth_series(_t(spark, root, "growth_history"), AS_OF)
+    return audience.growth_series(_t(spark, root, "growth_history"), as_of(spark))
 
 
 def growth_net_change(spark, root):
@@ -136,11 +142,11 @@ def clicker_buckets(spark, root):
 
 
 def repeat_clickers(spark, root):
-    return audience.repeat_clickers(_t(spark, root, "click_events"), AS_OF)
+    return audience.repeat_clickers(_t(spark, root, "click_events"), as_of(spark))
 
 
 def acquisition_quality(spark, root):
-    return audience.acquisition_quality(_attributed(spark, root), _t(spark, root, "click_events"), AS_OF)
+    return audience.acquisition_quality(_attributed(spark, root), _t(spark, root, "click_events"), as_of(spark))
 
 
 def source_click_performance(spark, root):
@@ -154,35 +160,35 @@ def source_share(spark, root):
 # ---------------------------------------------------------------- campaigns
 
 def campaign_kpis(spark, root):
-    return campaigns.campaign_kpis(_t(spark, root, "campaigns"), AS_OF)
+    return campaigns.campaign_kpis(_t(spark, root, "campaigns"), as_of(spark))
 
 
 def campaign_table(spark, root):
-    return campaigns.campaign_table(_t(spark, root, "campaigns"), AS_OF)
+    return campaigns.campaign_table(_t(spark, root, "campaigns"), as_of(spark))
 
 
 def campaign_trend(spark, root):
-    return campaigns.campaign_trend(_t(spark, root, "campaigns"), AS_OF)
+    return campaigns.campaign_trend(_t(spark, root, "campaigns"), as_of(spark))
 
 
 def campaign_rate_series(spark, root):
-    return campaigns.campaign_rate_series(_t(spark, root, "campaigns"), AS_OF)
+    return campaigns.campaign_rate_series(_t(spark, root, "campaigns"), as_of(spark))
 
 
 def top_campaigns(spark, root):
-    return campaigns.top_campaigns(_t(spark, root, "campaigns"), AS_OF)
+    return campaigns.top_campaigns(_t(spark, root, "campaigns"), as_of(spark))
 
 
 def campaign_click_kpis(spark, root):
-    return campaigns.campaign_click_kpis(_t(spark, root, "campaigns"), AS_OF)
+    return campaigns.campaign_click_kpis(_t(spark, root, "campaigns"), as_of(spark))
 
 
 def campaign_period_metrics(spark, root):
-    return campaigns.campaign_period_metrics(_t(spark, root, "campaigns"), AS_OF)
+    return campaigns.campaign_period_metrics(_t(spark, root, "campaigns"), as_of(spark))
 
 
 def weekday_send_benchmark(spark, root):
-    return campaigns.weekday_send_benchmark(_t(spark, root, "campaigns"), AS_OF)
+    return campaigns.weekday_send_benchmark(_t(spark, root, "campaigns"), as_of(spark))
 
 
 def campaigns_with_url(spark, root):
@@ -233,7 +239,7 @@ def content_type_breakdown(spark, root):
 
 
 def unclicked_articles(spark, root):
-    return content.unclicked_articles(_t(spark, root, "articles"), _t(spark, root, "placements"), AS_OF)
+    return content.unclicked_articles(_t(spark, root, "articles"), _t(spark, root, "placements"), as_of(spark))
 
 
 def orphan_placements(spark, root):
@@ -247,7 +253,7 @@ def find_url(spark, root):
 # ---------------------------------------------------------------- persona
 
 def quiz_kpis(spark, root):
-    return persona.quiz_kpis(_t(spark, root, "quiz_responses"), _t(spark, root, "subscribers"), AS_OF)
+    return persona.quiz_kpis(_t(spark, root, "quiz_responses"), _t(spark, root, "subscribers"), as_of(spark))
 
 
 def age_distribution(spark, root):
@@ -285,7 +291,7 @@ def revenue_kpis(spark, root):
 
 
 def revenue_monthly(spark, root):
-    return revenue.revenue_monthly(_clean_sales(spark, root), AS_OF)
+    return revenue.revenue_monthly(_clean_sales(spark, root), as_of(spark))
 
 
 def top_sponsors(spark, root):
@@ -308,27 +314,27 @@ def series_payload(spark, root):
 # ---------------------------------------------------------------- retention
 
 def retention_overall(spark, root):
-    return retention.retention_overall(_t(spark, root, "subscribers"), AS_OF)
+    return retention.retention_overall(_t(spark, root, "subscribers"), as_of(spark))
 
 
 def lifespan_distribution(spark, root):
-    return retention.lifespan_distribution(_t(spark, root, "subscribers"), AS_OF)
+    return retention.lifespan_distribution(_t(spark, root, "subscribers"), as_of(spark))
 
 
 def lifespan_median_approx(spark, root):
-    return retention.lifespan_median_approx(_attributed(spark, root), AS_OF)
+    return retention.lifespan_median_approx(_attributed(spark, root), as_of(spark))
 
 
 def survival_curve(spark, root):
-    return retention.survival_curve(_t(spark, root, "subscribers"), AS_OF)
+    return retention.survival_curve(_t(spark, root, "subscribers"), as_of(spark))
 
 
 def survival_by_source(spark, root):
-    return retention.survival_by_source(_attributed(spark, root), AS_OF)
+    return retention.survival_by_source(_attributed(spark, root), as_of(spark))
 
 
 def survival_by_cohort(spark, root):
-    return retention.survival_by_cohort(_attributed(spark, root), AS_OF)
+    return retention.survival_by_cohort(_attributed(spark, root), as_of(spark))
 
 
 def survival_cohort_totals(spark, root):
@@ -336,19 +342,19 @@ def survival_cohort_totals(spark, root):
 
 
 def monthly_churn(spark, root):
-    return retention.monthly_churn(_t(spark, root, "subscribers"), _t(spark, root, "campaigns"), AS_OF)
+    return retention.monthly_churn(_t(spark, root, "subscribers"), _t(spark, root, "campaigns"), as_of(spark))
 
 
 def retention_by_source(spark, root):
-    return retention.retention_by_source(_attributed(spark, root), _t(spark, root, "click_totals"), AS_OF)
+    return retention.retention_by_source(_attributed(spark, root), _t(spark, root, "click_totals"), as_of(spark))
 
 
 def cohort_heatmap(spark, root):
-    return retention.cohort_heatmap(_t(spark, root, "subscribers"), AS_OF)
+    return retention.cohort_heatmap(_t(spark, root, "subscribers"), as_of(spark))
 
 
 def cohort_table(spark, root):
-    return retention.cohort_table(_t(spark, root, "subscribers"), _t(spark, root, "campaigns"), AS_OF)
+    return retention.cohort_table(_t(spark, root, "subscribers"), _t(spark, root, "campaigns"), as_of(spark))
 
 
 def cohort_kpis(spark, root):
@@ -358,51 +364,51 @@ def cohort_kpis(spark, root):
 # ---------------------------------------------------------------- period comparison
 
 def week_over_week(spark, root):
-    return comparison.week_over_week(_t(spark, root, "campaigns"), AS_OF)
+    return comparison.week_over_week(_t(spark, root, "campaigns"), as_of(spark))
 
 
 def weekday_comparison(spark, root):
-    return comparison.weekday_comparison(_t(spark, root, "campaigns"), AS_OF)
+    return comparison.weekday_comparison(_t(spark, root, "campaigns"), as_of(spark))
 
 
 def week_campaign_detail(spark, root):
-    return comparison.week_campaign_detail(_t(spark, root, "campaigns"), AS_OF)
+    return comparison.week_campaign_detail(_t(spark, root, "campaigns"), as_of(spark))
 
 
 def weekly_trend(spark, root):
-    return comparison.weekly_trend(_t(spark, root, "campaigns"), AS_OF)
+    return comparison.weekly_trend(_t(spark, root, "campaigns"), as_of(spark))
 
 
 def campaign_clicks_weekly(spark, root):
-    return comparison.campaign_clicks_weekly(_t(spark, root, "campaigns"), AS_OF)
+    return comparison.campaign_clicks_weekly(_t(spark, root, "campaigns"), as_of(spark))
 
 
 def campaign_clicks_monthly(spark, root):
-    return comparison.campaign_clicks_monthly(_t(spark, root, "campaigns"), AS_OF)
+    return comparison.campaign_clicks_monthly(_t(spark, root, "campaigns"), as_of(spark))
 
 
 def campaign_clicks_same_weekday(spark, root):
-    return comparison.campaign_clicks_same_weekday(_t(spark, root, "campaigns"), AS_OF)
+    return comparison.campaign_clicks_same_weekday(_t(spark, root, "campaigns"), as_of(spark))
 
 
 def campaign_clicks_same_dom(spark, root):
-    return comparison.campaign_clicks_same_dom(_t(spark, root, "campaigns"), AS_OF)
+    return comparison.campaign_clicks_same_dom(_t(spark, root, "campaigns"), as_of(spark))
 
 
 def raw_clicks_same_weekday(spark, root):
-    return comparison.raw_clicks_same_weekday(_flagged(spark, root), AS_OF)
+    return comparison.raw_clicks_same_weekday(_flagged(spark, root), as_of(spark))
 
 
 def raw_clicks_by_weekday(spark, root):
-    return comparison.raw_clicks_by_weekday(_flagged(spark, root), AS_OF)
+    return comparison.raw_clicks_by_weekday(_flagged(spark, root), as_of(spark))
 
 
 def raw_clicks_weekly(spark, root):
-    return comparison.raw_clicks_weekly(_flagged(spark, root), AS_OF)
+    return comparison.raw_clicks_weekly(_flagged(spark, root), as_of(spark))
 
 
 def raw_clicks_monthly(spark, root):
-    return comparison.raw_clicks_monthly(_flagged(spark, root), AS_OF)
+    return comparison.raw_clicks_monthly(_flagged(spark, root), as_of(spark))
 
 
 def completed_period_delta(spark, root):
@@ -410,22 +416,22 @@ def completed_period_delta(spark, root):
 
 
 def open_rate_delta(spark, root):
-    return comparison.open_rate_delta(_t(spark, root, "campaigns"), AS_OF)
+    return comparison.open_rate_delta(_t(spark, root, "campaigns"), as_of(spark))
 
 
 # ---------------------------------------------------------------- weekly digest
 
 def weekly_digest(spark, root):
     return digest.weekly_digest(_t(spark, root, "subscribers"), _t(spark, root, "campaigns"),
-                                _t(spark, root, "growth_history"), AS_OF)
+                                _t(spark, root, "growth_history"), as_of(spark))
 
 
 def top_sources_by_week(spark, root):
-    return digest.top_sources_by_week(_attributed(spark, root), AS_OF)
+    return digest.top_sources_by_week(_attributed(spark, root), as_of(spark))
 
 
 def digest_top_articles(spark, root):
-    return digest.digest_top_articles(_t(spark, root, "placements"), AS_OF)
+    return digest.digest_top_articles(_t(spark, root, "placements"), as_of(spark))
 
 
 def digest_tiles(spark, root):
@@ -433,17 +439,17 @@ def digest_tiles(spark, root):
 
 
 def digest_source_mix(spark, root):
-    return digest.digest_source_mix(top_sources_by_week(spark, root), AS_OF)
+    return digest.digest_source_mix(top_sources_by_week(spark, root), as_of(spark))
 
 
 # ---------------------------------------------------------------- documents and streams
 
 def metrics_snapshot(spark, root):
-    return documents.publish_metrics(spark, root, run_folder(spark, "metrics"), AS_OF)
+    return documents.publish_metrics(spark, root, run_folder(spark, "metrics"), as_of(spark))
 
 
 def comparison_snapshot(spark, root):
-    return documents.publish_comparison(spark, root, run_folder(spark, "comparison"), AS_OF)
+    return documents.publish_comparison(spark, root, run_folder(spark, "comparison"), as_of(spark))
 
 
 def click_ingest_stream(spark, root):
@@ -455,4 +461,4 @@ def click_daily_counts_stream(spark, root):
 
 
 def attribution_upsert_stream(spark, root):
-    return attribution_updates.upsert_attribution(spark, root, run_folder(spark, "attribution"), AS_OF)
+    return attribution_updates.upsert_attribution(spark, root, run_folder(spark, "attribution"), as_of(spark))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 # The extract's "today"; every report takes an explicit as-of date and this is its default.
 DEFAULT_AS_OF = dt.date(2026, 5, 22)
@@ -31,14 +30,6 @@ HEATMAP_MILESTONES = [
 ]
 
 
-@dataclass(frozen=True)
-class ReportSettings:
-    """Parameters shared by the snapshot jobs."""
-
-    as_of: dt.date = DEFAULT_AS_OF
-    tz: str = PUBLISHER_TZ
-
-
 def as_date(value) -> dt.date:
     """Accept a date or an ISO string."""
     if isinstance(value, dt.datetime):
