@@ -1,7 +1,8 @@
 """Keep the attributed subscriber table current as sign-up records stream in.
 
-Each micro-batch appends its raw records under its batch id and re-attributes
-only the people it touched, from all of their records so far.  The table is
+Each micro-batch appends its raw records under its batch id (bucketed by a
+hash of the e-mail key) and re-attributes only the people it touched, from all
+of their records so far, reading only those people's buckets.  The table is
 the base attribution (every subscriber with no record) overridden, per e-mail
 key, by the latest batch that touched the key.  Writes are keyed by batch id,
 so a batch replayed after a failure overwrites its own output.
@@ -9,8 +10,9 @@ so a batch replayed after a failure overwrites its own output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from listlens.functions.keys import email_key
 from listlens.operators.attribution import ATTRIBUTED_COLUMNS, attribute_sources
@@ -21,6 +23,15 @@ from listlens.sources.tables import read_table
 from listlens.streaming.click_streams import stream_table
 
 BASE_BATCH = -1
+# Sign-up records are stored by a hash bucket of the e-mail key, so a batch
+# re-reads only the buckets of the people it touched, not every record so far.
+KEY_BUCKETS = 256
+RECORD_SCHEMA = StructType(ACQUISITIONS.fields + [StructField("batch_id", LongType(), True),
+                                                  StructField("bucket", IntegerType(), True)])
+
+
+def _bucket(key) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
 
 
 def upsert_attribution(spark: SparkSession, source: str, out: str, as_of=DEFAULT_AS_OF,
@@ -33,9 +44,13 @@ def upsert_attribution(spark: SparkSession, source: str, out: str, as_of=DEFAULT
      .parquet(f"{out}/rows/batch_id={BASE_BATCH}"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/records/batch_id={batch_id}")
+        (batch.withColumn("bucket", _bucket(email_key("email"))).write.mode("overwrite")
+         .partitionBy("bucket").parquet(f"{out}/records/batch_id={batch_id}"))
         touched = acquisition_records(batch).select("email_key").distinct()
-        records = spark.read.schema(ACQUISITIONS).parquet(f"{out}/records")
+        # At most KEY_BUCKETS small integers: the record folders this batch must re-read.
+        buckets = [r[0] for r in touched.select(_bucket(F.col("email_key"))).distinct().collect()]
+        records = (spark.read.schema(RECORD_SCHEMA).parquet(f"{out}/records")
+                   .filter(F.col("bucket").isin(buckets)).drop("batch_id", "bucket"))
         mine = records.join(touched, email_key("email") == touched["email_key"], "left_semi")
         people = subscribers.join(touched, email_key("email") == touched["email_key"], "left_semi")
         (attribute_sources(people, mine, as_of).write.mode("overwrite")
