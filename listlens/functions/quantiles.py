@@ -45,9 +45,21 @@ def _next_level(hist: DataFrame, keys: list[str], targets: DataFrame) -> DataFra
             .select("_t", *keys, (F.col("_r") - F.col("_from")).alias("_r")))
 
 
-def exact_median(values: DataFrame, column: str, levels=MICROSECOND_LEVELS) -> Column:
-    """The interpolated median of an integer column as a scalar-subquery Column (NULL when empty)."""
+# Up to this many values, Spark's exact percentile (one map of values in one task) is used.
+SMALL_INPUT_ROWS = 1_000_000
+
+
+def exact_median(values: DataFrame, column: str, levels=MICROSECOND_LEVELS,
+                 small_input_rows: int = SMALL_INPUT_ROWS) -> Column:
+    """The interpolated median of an integer column as a scalar-subquery Column (NULL when empty).
+
+    The values are counted first (one small aggregate job); a count within
+    small_input_rows takes Spark's exact percentile, a larger one the
+    histogram refinement.  Both give the same exact value.
+    """
     bucketed = values.select(F.col(column).cast("long").alias("_v")).filter(F.col("_v").isNotNull())
+    if bucketed.count() <= small_input_rows:
+        return bucketed.select(F.percentile("_v", 0.5)).scalar()
     keys: list[str] = []
     targets = None
     for i, width in enumerate(levels):

@@ -17,7 +17,8 @@ def test_exact_median_matches_sorting(spark, n):
     values = [rng.randint(-3 * day, 400 * day) for _ in range(n)]
     values += values[: n // 3]  # repeated values
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v long")
-    got = spark.range(1).select(exact_median(df, "v").alias("m")).first().m
+    got = spark.range(1).select(exact_median(df, "v", small_input_rows=0).alias("m")).first().m
+    assert got == spark.range(1).select(exact_median(df, "v").alias("m")).first().m
     ordered = sorted(values)
     k = len(ordered)
     assert got == (ordered[(k - 1) // 2] + ordered[k // 2]) / 2
@@ -25,4 +26,5 @@ def test_exact_median_matches_sorting(spark, n):
 
 def test_exact_median_of_nothing_is_null(spark):
     df = spark.createDataFrame([(None,)], "v long").filter(F.col("v").isNotNull())
-    assert spark.range(1).select(exact_median(df, "v").alias("m")).first().m is None
+    for small in (0, 10):
+        assert spark.range(1).select(exact_median(df, "v", small_input_rows=small).alias("m")).first().m is None
