@@ -55,5 +55,10 @@ def date_spine(spark: SparkSession, dates: list[dt.date], name: str) -> DataFram
             .select(F.date_add(F.lit(base), F.col("_o")).alias(name)))
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A wall-clock timestamp literal (timestamp_ntz), independent of any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def label(col, pattern: str) -> Column:
     return F.date_format(F.col(col) if isinstance(col, str) else col, pattern)

@@ -26,6 +26,7 @@ from listlens.functions.periods import (
     monday,
     py_add_months,
     py_monday,
+    wall_clock,
 )
 from listlens.operators.prepare import campaigns_flagged
 from listlens.settings import DEFAULT_AS_OF, as_date
@@ -265,7 +266,7 @@ def daily_click_counts(flagged: DataFrame, first_day: dt.date, as_of: dt.date) -
     ts = F.col("clicked_at")
     upper = dt.datetime.combine(as_of, dt.time())
     lower = dt.datetime.combine(first_day, dt.time())
-    return (flagged.filter(ts.isNotNull() & (ts >= F.lit(lower)) & (ts <= F.lit(upper)))
+    return (flagged.filter(ts.isNotNull() & (ts >= wall_clock(lower)) & (ts <= wall_clock(upper)))
             .groupBy(F.to_date(ts).alias("day"))
             .agg(F.count(F.lit(1)).alias("clicks"), F.count_if(F.col("not_sunday")).alias("clicks_no_ss")))
 

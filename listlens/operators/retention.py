@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from listlens.functions.keys import email_key, is_blank
 from listlens.functions.numeric import pct, round_div
-from listlens.functions.periods import LABEL_MONTH, month_start
+from listlens.functions.periods import LABEL_MONTH, month_start, wall_clock
 from listlens.functions.quantiles import exact_median
 from listlens.operators.prepare import campaigns_flagged, in_base, unsub_before
 from listlens.settings import DEFAULT_AS_OF, HEATMAP_MILESTONES, SURVIVAL_MILESTONES, as_date
@@ -91,7 +91,7 @@ def lifespan_distribution(subscribers: DataFrame, as_of=DEFAULT_AS_OF, now=None)
     """Subscribers by fractional days on the list (to churn, else to now) in five bands."""
     as_of = as_date(as_of)
     now = now or dt.datetime.combine(as_of, dt.time())
-    days = _micros("joined_at", F.coalesce(F.col("churned_at"), F.lit(now).cast("timestamp_ntz")))
+    days = _micros("joined_at", F.coalesce(F.col("churned_at"), wall_clock(now)))
     bands = [F.count_if(days.between(lo * DAY_MICROS, hi * DAY_MICROS)).alias(f"_b{i}")
              for i, (_, lo, hi) in enumerate(LIFESPAN_BANDS)]
     bands.append(F.count_if(days > OVER_A_YEAR[1] * DAY_MICROS).alias(f"_b{len(LIFESPAN_BANDS)}"))
