@@ -67,16 +67,25 @@ def campaign_table(campaigns: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         .orderBy(F.desc("sent_date"), F.asc("sent_at"), F.asc("name")))
 
 
-def campaign_trend(campaigns: DataFrame, as_of=DEFAULT_AS_OF, n: int = 30) -> DataFrame:
-    """The latest n standard sends, oldest first, with 20-character labels."""
+def campaign_trend(campaigns: DataFrame, as_of=DEFAULT_AS_OF, n: int = 30, *,
+                   newest_first: bool = False, label_chars: int | None = 20) -> DataFrame:
+    """The latest n standard sends with labels, recipients and both rates.
+
+    By default oldest first with 20-character labels (the trend chart); with
+    newest_first=True and label_chars=None it is the recent-sends table.
+    """
     std = campaigns_flagged(campaigns, "is_standard", as_of)
     latest = std.orderBy(F.desc("sent_at"), F.asc_nulls_first("name")).limit(n)
+    name = F.coalesce("name", F.lit(""))
+    label = F.substring(name, 1, label_chars) if label_chars else name
+    order = [F.desc("sent_at"), F.asc_nulls_first("_name")] if newest_first else \
+        [F.asc("sent_at"), F.asc_nulls_first("_name")]
     return (latest.select(
-        F.substring(F.coalesce("name", F.lit("")), 1, 20).alias("label"), "sent_at",
+        label.alias("label"), "sent_at",
         _zero("recipients").alias("recipients"),
         _rate0("open_rate").alias("open_rate"), _rate0("click_rate").alias("click_rate"),
         F.col("name").alias("_name"))
-        .orderBy(F.asc("sent_at"), F.asc_nulls_first("_name")).drop("_name"))
+        .orderBy(*order).drop("_name"))
 
 
 def campaign_rate_series(campaigns: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
