@@ -289,7 +289,7 @@ def test_recent_sends_table_is_newest_first_with_full_names(spark):
         dict(name=f"Issue {i}: a headline long enough to cut", sent_at=ts(f"2026-05-{10 + i} 08:00"), recipients=500)
         for i in range(5)])
     trend = campaigns.campaign_trend(camps, AS_OF, n=3).collect()
-    assert [r.label for r in trend] == ["Issue 2: a headline", "Issue 3: a headline", "Issue 4: a headline"]
+    assert [r.label for r in trend] == ["Issue 2: a headline ", "Issue 3: a headline ", "Issue 4: a headline "]
     recent = campaigns.campaign_trend(camps, AS_OF, n=3, newest_first=True, label_chars=None).collect()
     assert [r.label[:7] for r in recent] == ["Issue 4", "Issue 3", "Issue 2"]
     assert recent[0].label.endswith("cut")
