@@ -3,15 +3,15 @@
 Each section is a report DataFrame turned into one (position, key, json) row:
 one-row reports become a JSON object, multi-row reports an ordered JSON array
 (rows are numbered after a distributed sort, so no single-partition window is
-needed).  All sections are written together as one table under the run
-folder, which cuts the wide lineage, and the document is assembled from that
-table and written as one JSON text file.  NULL fields are kept as null.
+needed).  Each section is written as its own small job (several run at once) under the
+run folder, which cuts the wide lineage, and the document is assembled from
+that table and written as one JSON text file.  NULL fields are kept as null.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,16 +78,32 @@ def publish_snapshot(document: DataFrame, path: str, dry_run: bool = False) -> N
         document.select("document").coalesce(1).write.mode("overwrite").text(path)
 
 
-def _write_and_assemble(spark: SparkSession, parts: list[DataFrame], out: str) -> DataFrame:
-    reduce(DataFrame.unionByName, parts).write.parquet(f"{out}/sections")
-    doc = assemble(spark.read.parquet(f"{out}/sections"))
-    publish_snapshot(doc, f"{out}/document")
+def write_sections(spark: SparkSession, items: list[tuple], out: str, workers: int = 8) -> DataFrame:
+    """Build and write every section as its own small Spark job, several at a time.
+
+    Sections are independent, so their jobs run concurrently from a few driver
+    threads and share the executors; each writes its one row under its
+    position.  Returns the written (pos, key, json) table.
+    """
+    def run(pos: int, key: str, build, kind: str) -> None:
+        (_as_section(spark, key, pos, build(), kind).write.mode("overwrite")
+         .parquet(f"{out}/sections/part={pos:03d}"))
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for done in [pool.submit(run, pos, key, build, kind) for pos, (key, build, kind) in enumerate(items)]:
+            done.result()
+    return spark.read.parquet(f"{out}/sections").select("pos", "key", "json")
+
+
+def _publish(spark: SparkSession, document: DataFrame, out: str) -> DataFrame:
+    publish_snapshot(document, f"{out}/document")
     return spark.read.text(f"{out}/document").select(F.col("value").alias("document"))
 
 
 # ---------------------------------------------------------------- metrics document
 
-def metrics_sections(spark: SparkSession, root: str, work: str, as_of=DEFAULT_AS_OF) -> list[DataFrame]:
+def metrics_sections(spark: SparkSession, root: str, work: str, as_of=DEFAULT_AS_OF) -> list[tuple]:
+    """(key, builder, kind) per section of the metrics document; builders make the section's report."""
     as_of = as_date(as_of)
     t = {n: read_table(spark, root, n) for n in (
         "subscribers", "acquisitions", "growth_history", "campaigns", "click_events",
@@ -104,48 +120,48 @@ def metrics_sections(spark: SparkSession, root: str, work: str, as_of=DEFAULT_AS
     heatmap = retention.cohort_heatmap(subs, as_of)
     quiz = t["quiz_responses"]
     items = [
-        ("data_as_of", spark.range(1).select(F.date_format(F.lit(as_of), "MMM d, yyyy").alias("v")), "value"),
-        ("subscriber_overview", audience.subscriber_overview(subs, as_of), "one"),
-        ("subscriber_engagement_mix", audience.engagement_mix(subs, as_of), "one"),
-        ("subscriber_states", audience.state_distribution(subs, as_of), "many"),
-        ("subscriber_monthly", series_payload(growth.filter("grain = 'month'"), "bucket",
+        ("data_as_of", lambda: spark.range(1).select(F.date_format(F.lit(as_of), "MMM d, yyyy").alias("v")), "value"),
+        ("subscriber_overview", lambda: audience.subscriber_overview(subs, as_of), "one"),
+        ("subscriber_engagement_mix", lambda: audience.engagement_mix(subs, as_of), "one"),
+        ("subscriber_states", lambda: audience.state_distribution(subs, as_of), "many"),
+        ("subscriber_monthly", lambda: series_payload(growth.filter("grain = 'month'"), "bucket",
                                               ["new_subs", "unsubs", "active_count"]), "one"),
-        ("subscriber_growth_series", growth.orderBy("grain", "bucket"), "many"),
-        ("clicker_buckets", audience.clicker_buckets(t["click_totals"]), "one"),
-        ("clicker_repeat", audience.repeat_clickers(t["click_events"], as_of), "many"),
-        ("acquisition_quality", quality.orderBy("window", F.desc("subscribers"), "source_label"), "many"),
-        ("utm_clicks_performance", audience.source_click_performance(attributed, t["click_totals"]), "many"),
-        ("campaign_kpis", campaigns.campaign_kpis(camps, as_of), "one"),
-        ("campaign_table", campaigns.campaign_table(camps, as_of), "many"),
-        ("campaign_trend", campaigns.campaign_trend(camps, as_of), "many"),
-        ("content_summary", content.content_summary(t["placements"]), "one"),
-        ("top_articles", content.top_articles(t["placements"]), "many"),
-        ("content_drill_table", drill, "many"),
-        ("quiz_kpis", persona.quiz_kpis(quiz, subs, as_of), "one"),
-        ("quiz_age_dist", persona.age_distribution(quiz), "many"),
-        ("quiz_gender_dist", persona.gender_distribution(quiz), "many"),
-        ("quiz_exercise_dist", persona.exercise_distribution(quiz), "many"),
-        ("quiz_sleep_dist", persona.sleep_distribution(quiz), "many"),
-        ("quiz_education_dist", persona.education_distribution(quiz), "many"),
-        ("quiz_marital_dist", persona.marital_distribution(quiz), "many"),
-        ("quiz_obesity_dist", persona.obesity_distribution(quiz), "many"),
-        ("revenue_kpis", revenue.revenue_kpis(sales), "one"),
-        ("line_amount_monthly", revenue.revenue_monthly(sales, as_of), "many"),
-        ("top_sponsors", revenue.top_sponsors(sales), "many"),
-        ("sponsor_type_dist", revenue.sponsor_type_distribution(t["sponsor_lines"]), "many"),
-        ("retention_overall", retention.retention_overall(subs, as_of), "one"),
-        ("lifespan_dist", retention.lifespan_distribution(subs, as_of), "many"),
-        ("survival_curve", retention.survival_curve(subs, as_of), "many"),
-        ("survival_curve_by_source", retention.survival_by_source(attributed, as_of), "many"),
-        ("survival_curve_cohorts", by_cohort.unionByName(retention.survival_cohort_totals(by_cohort))
+        ("subscriber_growth_series", lambda: growth.orderBy("grain", "bucket"), "many"),
+        ("clicker_buckets", lambda: audience.clicker_buckets(t["click_totals"]), "one"),
+        ("clicker_repeat", lambda: audience.repeat_clickers(t["click_events"], as_of), "many"),
+        ("acquisition_quality", lambda: quality.orderBy("window", F.desc("subscribers"), "source_label"), "many"),
+        ("utm_clicks_performance", lambda: audience.source_click_performance(attributed, t["click_totals"]), "many"),
+        ("campaign_kpis", lambda: campaigns.campaign_kpis(camps, as_of), "one"),
+        ("campaign_table", lambda: campaigns.campaign_table(camps, as_of), "many"),
+        ("campaign_trend", lambda: campaigns.campaign_trend(camps, as_of), "many"),
+        ("content_summary", lambda: content.content_summary(t["placements"]), "one"),
+        ("top_articles", lambda: content.top_articles(t["placements"]), "many"),
+        ("content_drill_table", lambda: drill, "many"),
+        ("quiz_kpis", lambda: persona.quiz_kpis(quiz, subs, as_of), "one"),
+        ("quiz_age_dist", lambda: persona.age_distribution(quiz), "many"),
+        ("quiz_gender_dist", lambda: persona.gender_distribution(quiz), "many"),
+        ("quiz_exercise_dist", lambda: persona.exercise_distribution(quiz), "many"),
+        ("quiz_sleep_dist", lambda: persona.sleep_distribution(quiz), "many"),
+        ("quiz_education_dist", lambda: persona.education_distribution(quiz), "many"),
+        ("quiz_marital_dist", lambda: persona.marital_distribution(quiz), "many"),
+        ("quiz_obesity_dist", lambda: persona.obesity_distribution(quiz), "many"),
+        ("revenue_kpis", lambda: revenue.revenue_kpis(sales), "one"),
+        ("line_amount_monthly", lambda: revenue.revenue_monthly(sales, as_of), "many"),
+        ("top_sponsors", lambda: revenue.top_sponsors(sales), "many"),
+        ("sponsor_type_dist", lambda: revenue.sponsor_type_distribution(t["sponsor_lines"]), "many"),
+        ("retention_overall", lambda: retention.retention_overall(subs, as_of), "one"),
+        ("lifespan_dist", lambda: retention.lifespan_distribution(subs, as_of), "many"),
+        ("survival_curve", lambda: retention.survival_curve(subs, as_of), "many"),
+        ("survival_curve_by_source", lambda: retention.survival_by_source(attributed, as_of), "many"),
+        ("survival_curve_cohorts", lambda: by_cohort.unionByName(retention.survival_cohort_totals(by_cohort))
          .orderBy(F.desc("cohort_month"), "source_label", "month"), "many"),
-        ("monthly_churn", retention.monthly_churn(subs, camps, as_of), "many"),
-        ("retention_by_source", retention.retention_by_source(attributed, t["click_totals"], as_of), "many"),
-        ("cohort_heatmap", heatmap, "many"),
-        ("cohort_table", retention.cohort_table(subs, camps, as_of), "many"),
-        ("cohort_kpis", retention.cohort_kpis(heatmap), "one"),
+        ("monthly_churn", lambda: retention.monthly_churn(subs, camps, as_of), "many"),
+        ("retention_by_source", lambda: retention.retention_by_source(attributed, t["click_totals"], as_of), "many"),
+        ("cohort_heatmap", lambda: heatmap, "many"),
+        ("cohort_table", lambda: retention.cohort_table(subs, camps, as_of), "many"),
+        ("cohort_kpis", lambda: retention.cohort_kpis(heatmap), "one"),
     ]
-    return [_as_section(spark, key, i, df, kind) for i, (key, df, kind) in enumerate(items)]
+    return items
 
 
 def _as_section(spark: SparkSession, key: str, pos: int, df: DataFrame, kind: str) -> DataFrame:
@@ -158,12 +174,13 @@ def _as_section(spark: SparkSession, key: str, pos: int, df: DataFrame, kind: st
 
 def publish_metrics(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Compute every metrics section, write them, and publish the assembled document."""
-    return _write_and_assemble(spark, metrics_sections(spark, root, out, as_of), out)
+    return _publish(spark, assemble(write_sections(spark, metrics_sections(spark, root, out, as_of), out)), out)
 
 
 # ---------------------------------------------------------------- comparison document
 
-def comparison_sections(spark: SparkSession, root: str, work: str, as_of=DEFAULT_AS_OF) -> list[DataFrame]:
+def comparison_sections(spark: SparkSession, root: str, work: str, as_of=DEFAULT_AS_OF) -> list[tuple]:
+    """(key, builder, kind) per section of the comparison document."""
     as_of = as_date(as_of)
     t = {n: read_table(spark, root, n) for n in (
         "campaigns", "click_events", "subscribers", "acquisitions", "growth_history", "placements")}
@@ -185,26 +202,26 @@ def comparison_sections(spark: SparkSession, root: str, work: str, as_of=DEFAULT
         F.date_sub(anchor, 7).alias("previous_week_start"), F.date_sub(anchor, 1).alias("previous_week_end"),
     ).alias("v")).select("v.*")
     items = [
-        ("header", weeks, "one"),
-        ("week_over_week", comparison.week_over_week(camps, as_of), "many"),
-        ("day_comparison", comparison.weekday_comparison(camps, as_of), "many"),
-        ("campaigns", comparison.week_campaign_detail(camps, as_of), "many"),
-        ("weekly_trend", comparison.weekly_trend(camps, as_of), "many"),
-        ("campaign_clicks_weekly", comparison.campaign_clicks_weekly(camps, as_of), "many"),
-        ("campaign_clicks_monthly", comparison.campaign_clicks_monthly(camps, as_of), "many"),
-        ("campaign_clicks_same_weekday", comparison.campaign_clicks_same_weekday(camps, as_of), "many"),
-        ("campaign_clicks_same_dom", comparison.campaign_clicks_same_dom(camps, as_of), "many"),
-        ("raw_clicks_same_weekday", comparison.raw_clicks_same_weekday(flagged, as_of, daily=daily), "many"),
-        ("raw_clicks_by_weekday", comparison.raw_clicks_by_weekday(flagged, as_of, daily=daily), "many"),
-        ("raw_clicks_weekly", comparison.raw_clicks_weekly(flagged, as_of, daily=daily), "many"),
-        ("raw_clicks_monthly", comparison.raw_clicks_monthly(flagged, as_of, daily=daily), "many"),
-        ("weekly_digest", weekly, "many"),
-        ("top_sources_by_week", sources, "many"),
-        ("digest_tiles", digest.digest_tiles(weekly), "many"),
-        ("digest_source_mix", digest.digest_source_mix(sources, as_of), "many"),
-        ("digest_top_articles", digest.digest_top_articles(t["placements"], as_of), "many"),
+        ("header", lambda: weeks, "one"),
+        ("week_over_week", lambda: comparison.week_over_week(camps, as_of), "many"),
+        ("day_comparison", lambda: comparison.weekday_comparison(camps, as_of), "many"),
+        ("campaigns", lambda: comparison.week_campaign_detail(camps, as_of), "many"),
+        ("weekly_trend", lambda: comparison.weekly_trend(camps, as_of), "many"),
+        ("campaign_clicks_weekly", lambda: comparison.campaign_clicks_weekly(camps, as_of), "many"),
+        ("campaign_clicks_monthly", lambda: comparison.campaign_clicks_monthly(camps, as_of), "many"),
+        ("campaign_clicks_same_weekday", lambda: comparison.campaign_clicks_same_weekday(camps, as_of), "many"),
+        ("campaign_clicks_same_dom", lambda: comparison.campaign_clicks_same_dom(camps, as_of), "many"),
+        ("raw_clicks_same_weekday", lambda: comparison.raw_clicks_same_weekday(flagged, as_of, daily=daily), "many"),
+        ("raw_clicks_by_weekday", lambda: comparison.raw_clicks_by_weekday(flagged, as_of, daily=daily), "many"),
+        ("raw_clicks_weekly", lambda: comparison.raw_clicks_weekly(flagged, as_of, daily=daily), "many"),
+        ("raw_clicks_monthly", lambda: comparison.raw_clicks_monthly(flagged, as_of, daily=daily), "many"),
+        ("weekly_digest", lambda: weekly, "many"),
+        ("top_sources_by_week", lambda: sources, "many"),
+        ("digest_tiles", lambda: digest.digest_tiles(weekly), "many"),
+        ("digest_source_mix", lambda: digest.digest_source_mix(sources, as_of), "many"),
+        ("digest_top_articles", lambda: digest.digest_top_articles(t["placements"], as_of), "many"),
     ]
-    return [_as_section(spark, key, i, df, kind) for i, (key, df, kind) in enumerate(items)]
+    return items
 
 
 def publish_comparison(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -215,10 +232,7 @@ def publish_comparison(spark: SparkSession, root: str, out: str, as_of=DEFAULT_A
     error = spark.range(1).select(F.to_json(F.struct(
         F.lit(as_of.isoformat()).alias("data_as_of"),
         F.lit("no launched campaigns").alias("error"))).alias("_e"))
-    parts = comparison_sections(spark, root, out, as_of)
-    reduce(DataFrame.unionByName, parts).write.parquet(f"{out}/sections")
-    doc = assemble(spark.read.parquet(f"{out}/sections"))
+    doc = assemble(write_sections(spark, comparison_sections(spark, root, out, as_of), out))
     final = doc.select(F.when(has_launched, F.col("document"))
                        .otherwise(error.select(F.first("_e")).scalar()).alias("document"))
-    publish_snapshot(final, f"{out}/document")
-    return spark.read.text(f"{out}/document").select(F.col("value").alias("document"))
+    return _publish(spark, final, out)
