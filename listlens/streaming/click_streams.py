@@ -17,6 +17,8 @@ from listlens.operators.prepare import clean_clicks
 from listlens.sources.schemas import CLICK_EVENTS, TABLE_SCHEMAS
 from listlens.sources.tables import read_table
 
+# Tasks, and so files per micro-batch, that one click date is spread over.
+DATE_SPREAD = 4
 CLEAN_CLICK_SCHEMA = StructType([
     CLICK_EVENTS["email"], StructField("email_key", CLICK_EVENTS["email"].dataType, True),
     CLICK_EVENTS["issue_name"], CLICK_EVENTS["clicked_at"], StructField("click_date", DateType(), True),
@@ -39,7 +41,11 @@ def ingest_clicks(spark: SparkSession, source: str, out: str, max_files: int | N
     scheduler can call it repeatedly; rows are never lost or written twice.
     """
     clean = clean_clicks(stream_table(spark, source, "click_events", max_files))
-    query = (clean.writeStream.format("parquet")
+    # Rows of one date go to a few tasks (date plus a small hash salt): folders are
+    # written in parallel, a busy date still spreads over DATE_SPREAD tasks, and
+    # each batch adds at most DATE_SPREAD files per date.
+    spread = F.pmod(F.xxhash64("email_key"), F.lit(DATE_SPREAD))
+    query = (clean.repartition("click_date", spread).writeStream.format("parquet")
              .option("checkpointLocation", f"{out}/_checkpoint")
              .partitionBy("click_date")
              .trigger(availableNow=True)
