@@ -44,7 +44,8 @@ def upsert_attribution(spark: SparkSession, source: str, out: str, as_of=DEFAULT
      .parquet(f"{out}/rows/batch_id={BASE_BATCH}"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("bucket", _bucket(email_key("email"))).write.mode("overwrite")
+        keyed = batch.withColumn("bucket", _bucket(email_key("email")))
+        (keyed.repartition("bucket").write.mode("overwrite")
          .partitionBy("bucket").parquet(f"{out}/records/batch_id={batch_id}"))
         touched = acquisition_records(batch).select("email_key").distinct()
         # At most KEY_BUCKETS small integers: the record folders this batch must re-read.
