@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,19 +48,20 @@ def load_tables(spark: SparkSession, root: str, *, check: bool = True) -> dict[s
     return {name: read_table(spark, root, name, check=check) for name in TABLE_SCHEMAS}
 
 
-def write_conformed(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+def write_conformed(spark: SparkSession, root: str, out_root: str, workers: int = 4) -> DataFrame:
     """Write every raw table, unchanged and with its declared schema, under out_root.
 
-    Returns one row per table with the number of rows in the written copy, which
-    equals the number of rows read since nothing is dropped or merged.
+    The tables are checked and written as independent jobs, a few at a time.
+    Returns one row per table with the number of rows in the written copy,
+    which equals the number of rows read since nothing is dropped or merged.
     """
-    counts = []
-    for name, df in load_tables(spark, root, check=True).items():
+    def copy(name: str) -> DataFrame:
         target = f"{out_root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(target)
-        counts.append(
-            spark.read.schema(TABLE_SCHEMAS[name]).parquet(target)
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("table_name"), "row_count")
-        )
+        read_table(spark, root, name, check=True).write.mode("overwrite").parquet(target)
+        return (spark.read.schema(TABLE_SCHEMAS[name]).parquet(target)
+                .agg(F.count(F.lit(1)).alias("row_count"))
+                .select(F.lit(name).alias("table_name"), "row_count"))
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        counts = list(pool.map(copy, TABLE_SCHEMAS))
     return reduce(DataFrame.unionByName, counts)
