@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listlens.functions.keys import email_key, is_blank, url_key
-from listlens.functions.periods import isodow
 from listlens.settings import (
     DEFAULT_AS_OF,
     LAUNCH_DELAY_DAYS,
@@ -39,15 +38,13 @@ def with_lifecycle(subscribers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     churned_at: the unsubscribe time, only for rows whose state is 'Unsubscribed'.
     """
     as_of = as_date(as_of)
-    joined_at = F.coalesce("date_subscribed", "date_joined")
-    segment = F.col("engagement_segment")
+    disengaged = ", ".join(f"'{s}'" for s in DISENGAGED_SEGMENTS)
     return subscribers.withColumns({
-        "email_key": email_key("email"),
-        "joined_at": joined_at,
-        "in_base": F.coalesce(F.to_date(joined_at) < F.lit(as_of), F.lit(False)),
-        "is_send_to": F.coalesce(
-            (F.col("state") == "Active") & ~segment.isin(DISENGAGED_SEGMENTS), F.lit(False)),
-        "churned_at": F.when(F.col("state") == "Unsubscribed", F.col("date_unsubscribed")),
+        "email_key": F.expr("lower(trim(email))"),
+        "joined_at": F.expr("coalesce(date_subscribed, date_joined)"),
+        "in_base": F.expr(f"coalesce(to_date(coalesce(date_subscribed, date_joined)) < DATE'{as_of}', false)"),
+        "is_send_to": F.expr(f"coalesce(state = 'Active' AND engagement_segment NOT IN ({disengaged}), false)"),
+        "churned_at": F.expr("CASE WHEN state = 'Unsubscribed' THEN date_unsubscribed END"),
     })
 
 
@@ -71,21 +68,16 @@ def unsub_before(as_of: dt.date) -> Column:
 def qualifying_campaigns(campaigns: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Dated sends with the standard, launched, mass and any-date profile flags."""
     as_of = as_date(as_of)
-    sent_date = F.to_date("sent_at")
-    rec = F.col("recipients")
-    big = rec > MIN_CAMPAIGN_RECIPIENTS
-
-    def flag(c: Column) -> Column:
-        return F.coalesce(c, F.lit(False))
-
+    launched_by = as_of - dt.timedelta(days=LAUNCH_DELAY_DAYS)
+    big = f"recipients > {MIN_CAMPAIGN_RECIPIENTS}"
     return (campaigns.filter(F.col("sent_at").isNotNull())
-            .withColumns({"sent_date": sent_date, "isodow": isodow(sent_date).cast("int")})
+            .withColumns({"sent_date": F.expr("to_date(sent_at)"),
+                          "isodow": F.expr("CAST(weekday(to_date(sent_at)) + 1 AS INT)")})
             .withColumns({
-                "is_standard": flag((F.col("sent_date") < F.lit(as_of)) & big),
-                "is_launched": flag(
-                    (F.col("sent_date") <= F.lit(as_of - dt.timedelta(days=LAUNCH_DELAY_DAYS))) & big),
-                "is_mass": flag((F.col("sent_date") < F.lit(as_of)) & (rec >= MASS_SEND_RECIPIENTS)),
-                "is_any_date": flag(big),
+                "is_standard": F.expr(f"coalesce(sent_date < DATE'{as_of}' AND {big}, false)"),
+                "is_launched": F.expr(f"coalesce(sent_date <= DATE'{launched_by}' AND {big}, false)"),
+                "is_mass": F.expr(f"coalesce(sent_date < DATE'{as_of}' AND recipients >= {MASS_SEND_RECIPIENTS}, false)"),
+                "is_any_date": F.expr(f"coalesce({big}, false)"),
             }))
 
 
