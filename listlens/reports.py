@@ -209,9 +209,12 @@ def content_drill(spark, root):
     return _drill(spark, root)
 
 
-def filter_content(spark, root):
-    """The drill rows scoped to high-position placements (a typical dashboard facet)."""
-    return content.filter_content(_drill(spark, root), position_category="high")
+def filter_content(spark, root, **facets):
+    """The drill rows scoped by facets (position_category, position, author, category, tag, title).
+
+    With no facets it returns every drill row.
+    """
+    return content.filter_content(_drill(spark, root), **facets)
 
 
 def top_categories(spark, root):
