@@ -203,3 +203,18 @@ def find_url(placements: DataFrame, articles: DataFrame, fragment: str = "sleep"
         F.lit("article").alias("source"), F.col("article_url").alias("url"), "categories",
         F.lit(None).cast("string").alias("issue_name"))
     return from_placements.unionByName(from_articles)
+
+
+def placement_type_trend(placements: DataFrame) -> DataFrame:
+    """Unique and total clicks per normalised placement type and ISO issue week, for all placements.
+
+    Shows how editorial, sponsor and other slots perform over time; the type is
+    trimmed and lower-cased ('unknown' when missing) and weeks start on Monday.
+    """
+    label = F.coalesce(F.nullif(F.lower(F.trim("type")), F.lit("")), F.lit("unknown"))
+    return (placements.groupBy(F.trunc("issue_date", "week").alias("week_start"), label.alias("type_label"))
+            .agg(F.count(F.lit(1)).alias("placements"),
+                 F.coalesce(F.sum("unique_clicks"), F.lit(0)).cast("bigint").alias("unique_clicks"),
+                 F.coalesce(F.sum("non_unique_clicks"), F.lit(0)).cast("bigint").alias("total_clicks"))
+            .withColumn("avg_unique", round_div("unique_clicks", "placements", 1))
+            .orderBy("week_start", "type_label"))

@@ -136,3 +136,18 @@ def digest_source_mix(sources: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return (rows.select("bucket", "subs", pct("subs", total, 1).alias("share_pct"),
                         (F.row_number().over(lead) == 1).alias("is_top"))
             .orderBy(F.desc("subs"), F.asc("bucket")))
+
+
+def weekly_source_mix(attributed: DataFrame, as_of=DEFAULT_AS_OF, weeks: int = 8) -> DataFrame:
+    """Each digest channel's share of new subscribers in each of the last complete ISO weeks.
+
+    The trend view of the digest's channel mix: rows by join week (as in the
+    digest), share of that week's rows, and the week's leading channel.
+    """
+    per_week = top_sources_by_week(attributed, as_of, weeks)
+    total = F.sum("subs").over(Window.partitionBy("week_start"))
+    lead = Window.partitionBy("week_start").orderBy(F.desc("subs"), F.asc("bucket"))
+    return (per_week.select("week_start", "bucket", "subs", total.cast("bigint").alias("week_total"),
+                            pct("subs", total, 1).alias("share_pct"),
+                            (F.row_number().over(lead) == 1).alias("is_top"))
+            .orderBy(F.desc("week_start"), F.desc("subs"), F.asc("bucket")))

@@ -137,6 +137,7 @@ def metrics_sections(spark: SparkSession, root: str, work: str, as_of=DEFAULT_AS
         ("content_summary", lambda: content.content_summary(t["placements"]), "one"),
         ("top_articles", lambda: content.top_articles(t["placements"]), "many"),
         ("content_drill_table", lambda: drill, "many"),
+        ("placement_type_trend", lambda: content.placement_type_trend(t["placements"]), "many"),
         ("quiz_kpis", lambda: persona.quiz_kpis(quiz, subs, as_of), "one"),
         ("quiz_age_dist", lambda: persona.age_distribution(quiz), "many"),
         ("quiz_gender_dist", lambda: persona.gender_distribution(quiz), "many"),
@@ -190,7 +191,9 @@ def comparison_sections(spark: SparkSession, root: str, work: str, as_of=DEFAULT
     first = min(py_add_months(as_of.replace(day=1), -5), as_of - dt.timedelta(days=7 * 12 + 7))
     comparison.daily_click_counts(flagged, first, as_of).write.parquet(f"{work}/daily_clicks")
     daily = spark.read.parquet(f"{work}/daily_clicks")
-    attributed = attribution.attribute_sources(t["subscribers"], t["acquisitions"], as_of)
+    # The attributed table feeds three digest sections: write it once and read it back.
+    attribution.attribute_sources(t["subscribers"], t["acquisitions"], as_of).write.parquet(f"{work}/attributed")
+    attributed = spark.read.parquet(f"{work}/attributed")
     weekly = digest.weekly_digest(t["subscribers"], camps, t["growth_history"], as_of)
     sources = digest.top_sources_by_week(attributed, as_of)
     launched = prepare.campaigns_flagged(camps, "is_launched", as_of)
@@ -219,6 +222,7 @@ def comparison_sections(spark: SparkSession, root: str, work: str, as_of=DEFAULT
         ("top_sources_by_week", lambda: sources, "many"),
         ("digest_tiles", lambda: digest.digest_tiles(weekly), "many"),
         ("digest_source_mix", lambda: digest.digest_source_mix(sources, as_of), "many"),
+        ("weekly_source_mix", lambda: digest.weekly_source_mix(attributed, as_of), "many"),
         ("digest_top_articles", lambda: digest.digest_top_articles(t["placements"], as_of), "many"),
     ]
     return items

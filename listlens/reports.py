@@ -441,6 +441,14 @@ def digest_tiles(spark, root):
     return digest.digest_tiles(weekly_digest(spark, root))
 
 
+def weekly_source_mix(spark, root):
+    return digest.weekly_source_mix(_attributed(spark, root), as_of(spark))
+
+
+def placement_type_trend(spark, root):
+    return content.placement_type_trend(_t(spark, root, "placements"))
+
+
 def digest_source_mix(spark, root):
     return digest.digest_source_mix(top_sources_by_week(spark, root), as_of(spark))
 

@@ -28,7 +28,7 @@ def _section(doc, key):
 
 def test_metrics_document_round_trip(spark, sf001):
     doc = json.loads(reports.metrics_snapshot(spark, sf001).first().document)
-    assert len(doc) == 38 and doc["data_as_of"] == "May 22, 2026"
+    assert len(doc) == 39 and doc["data_as_of"] == "May 22, 2026"
     assert doc["subscriber_overview"] == _rows(reports.subscriber_overview(spark, sf001))[0]
     assert _section(doc, "campaign_table") == _rows(reports.campaign_table(spark, sf001))
     assert _section(doc, "survival_curve") == _rows(reports.survival_curve(spark, sf001))
@@ -46,6 +46,7 @@ def test_comparison_document_round_trip(spark, sf001):
     assert _section(doc, "raw_clicks_weekly") == _rows(reports.raw_clicks_weekly(spark, sf001))
     assert _section(doc, "weekly_digest") == _rows(reports.weekly_digest(spark, sf001))
     assert len(doc["raw_clicks_by_weekday"]) == 35
+    assert _section(doc, "weekly_source_mix") == _rows(reports.weekly_source_mix(spark, sf001))
 
 
 def test_approximate_median_is_a_near_middle_value(spark, sf001):
