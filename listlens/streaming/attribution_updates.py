@@ -1,18 +1,21 @@
 """Keep the attributed subscriber table current as sign-up records stream in.
 
-Each micro-batch appends its raw records under its batch id (bucketed by a
-hash of the e-mail key) and re-attributes only the people it touched, from all
-of their records so far, reading only those people's buckets.  The table is
-the base attribution (every subscriber with no record) overridden, per e-mail
-key, by the latest batch that touched the key.  Writes are keyed by batch id,
-so a batch replayed after a failure overwrites its own output.
+Each accepted sign-up record gives its person one attributed row, and a
+person's existing rows never change when another record arrives; only the
+single "no record yet" row of a person disappears once their first record
+comes.  So each micro-batch attributes just its own records (joined to the
+static subscriber table) and writes those rows under its batch id, and the
+table is: every subscriber's no-record row for keys no batch has touched, plus
+all batch rows.  No batch re-reads earlier records, so the work per batch
+follows the batch, and a batch replayed after a failure overwrites its own
+output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from listlens.functions.keys import email_key
 from listlens.operators.attribution import ATTRIBUTED_COLUMNS, attribute_sources
@@ -22,17 +25,6 @@ from listlens.sources.schemas import ACQUISITIONS
 from listlens.sources.tables import read_table
 from listlens.streaming.click_streams import stream_table
 
-BASE_BATCH = -1
-# Sign-up records are stored by a hash bucket of the e-mail key, so a batch
-# re-reads only the buckets of the people it touched, not every record so far.
-KEY_BUCKETS = 256
-RECORD_SCHEMA = StructType(ACQUISITIONS.fields + [StructField("batch_id", LongType(), True),
-                                                  StructField("bucket", IntegerType(), True)])
-
-
-def _bucket(key) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
-
 
 def upsert_attribution(spark: SparkSession, source: str, out: str, as_of=DEFAULT_AS_OF,
                        max_files: int | None = None) -> DataFrame:
@@ -40,21 +32,13 @@ def upsert_attribution(spark: SparkSession, source: str, out: str, as_of=DEFAULT
     subscribers = read_table(spark, source, "subscribers")
     # Every subscriber with no record; kept as is when the job resumes.
     no_records = spark.createDataFrame([], ACQUISITIONS)
-    (attribute_sources(subscribers, no_records, as_of).write.mode("ignore")
-     .parquet(f"{out}/rows/batch_id={BASE_BATCH}"))
+    attribute_sources(subscribers, no_records, as_of).write.mode("ignore").parquet(f"{out}/base")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("bucket", _bucket(email_key("email")))
-        (keyed.repartition("bucket").write.mode("overwrite")
-         .partitionBy("bucket").parquet(f"{out}/records/batch_id={batch_id}"))
         touched = acquisition_records(batch).select("email_key").distinct()
-        # At most KEY_BUCKETS small integers: the record folders this batch must re-read.
-        buckets = [r[0] for r in touched.select(_bucket(F.col("email_key"))).distinct().collect()]
-        records = (spark.read.schema(RECORD_SCHEMA).parquet(f"{out}/records")
-                   .filter(F.col("bucket").isin(buckets)).drop("batch_id", "bucket"))
-        mine = records.join(touched, email_key("email") == touched["email_key"], "left_semi")
         people = subscribers.join(touched, email_key("email") == touched["email_key"], "left_semi")
-        (attribute_sources(people, mine, as_of).write.mode("overwrite")
+        accepted = batch.join(touched, email_key("email") == touched["email_key"], "left_semi")
+        (attribute_sources(people, accepted, as_of).write.mode("overwrite")
          .parquet(f"{out}/rows/batch_id={batch_id}"))
 
     query = (stream_table(spark, source, "acquisitions", max_files).writeStream
@@ -67,8 +51,11 @@ def upsert_attribution(spark: SparkSession, source: str, out: str, as_of=DEFAULT
 
 
 def current_attribution(spark: SparkSession, out: str) -> DataFrame:
-    """Rows of the latest batch that touched each e-mail key."""
-    rows = spark.read.parquet(f"{out}/rows")
-    latest = rows.groupBy("email_key").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, ["email_key", "batch_id"], "left_semi").select(*ATTRIBUTED_COLUMNS)
-
+    """No-record rows of untouched keys plus every batch's rows."""
+    base = spark.read.parquet(f"{out}/base").select(*ATTRIBUTED_COLUMNS)
+    try:
+        rows = spark.read.parquet(f"{out}/rows").select(*ATTRIBUTED_COLUMNS)
+    except AnalysisException:
+        return base  # no batch has written rows yet
+    touched = rows.select("email_key").distinct()
+    return base.join(touched, "email_key", "left_anti").select(*ATTRIBUTED_COLUMNS).unionByName(rows)
