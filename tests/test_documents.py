@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tempfile
+
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from listlens import reports
 from listlens.operators import retention
@@ -69,3 +73,14 @@ def test_approximate_median_is_a_near_middle_value(spark, sf001):
         at_or_below = sum(1 for v in churned if v <= m)
         slack = 0.01 * len(churned) + 1
         assert below - slack <= len(churned) / 2 <= at_or_below + slack
+
+
+def test_comparison_document_without_launched_sends_is_an_error_document(spark, odd):
+    folder = tempfile.mkdtemp(prefix="no-launch-")
+    for name in ("click_events", "subscribers", "acquisitions", "growth_history", "placements"):
+        pq.write_table(pq.read_table(f"{odd}/{name}.parquet"), f"{folder}/{name}.parquet")
+    campaigns = pq.read_table(f"{odd}/campaigns.parquet")
+    recent = pc.greater(campaigns["sent_at"], pc.cast(dt.datetime(2026, 5, 21), campaigns["sent_at"].type))
+    pq.write_table(campaigns.filter(pc.fill_null(recent, False)), f"{folder}/campaigns.parquet")
+    doc = json.loads(reports.comparison_snapshot(spark, folder).first().document)
+    assert doc == {"data_as_of": "2026-05-22", "error": "no launched campaigns"}
