@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from listlens.sources.storage import run_folder
 
-LINKS_AT_ONCE = 2_000_000
+LINKS_AT_ONCE = 1_000_000
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
@@ -40,21 +40,14 @@ def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the links of a partition, some millions at a time, by one link per node."""
+    """Replace the links of a partition by one link per node."""
     def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held)
         nodes, roots = smallest_reachable(table["a"].to_numpy(), table["b"].to_numpy())
         moved = nodes != roots
         return pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(roots[moved])], ["a", "b"])
 
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += len(batch)
-        if rows >= LINKS_AT_ONCE:
-            yield stars(held)
-            held, rows = [], 0
-    if rows:
+    if held := list(batches):
         yield stars(held)
 
 
@@ -65,22 +58,26 @@ def components(links: DataFrame) -> DataFrame:
     of times; rows with a null are ignored. component is the smallest node that can be
     reached. Nodes without a link to another node are not returned.
 
-    Each round first replaces the links inside each partition by one link per node, then
-    ties every node's neighbours to the smallest of them (a grouped minimum and a join,
-    so no node's links are gathered in one place), until each component is one star.
+    Links are dealt into parts of about LINKS_AT_ONCE and each part is replaced by one link
+    per node, which is the result if there is one part. Otherwise every node's neighbours
+    are tied to the smallest of them (a grouped minimum and a join, so no node's links are
+    gathered in one place), and the next round has fewer links.
     """
     a, b = links.columns
-    links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b")
+    links = written(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b"), "links")
     while True:
-        links = links.mapInArrow(_contract, "a bigint, b bigint").distinct()
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        # Neighbours above a node move to the lowest node around it, and so does the node.
-        links = written(
-            links.withColumnRenamed("b", "node").join(lowest.withColumnRenamed("a", "node"), "node")
-            .select("a", F.col("low").alias("b"))
-            .unionByName(lowest.select("a", F.col("low").alias("b"))).where("a > b").distinct(), "links")
+        parts = links.count() // LINKS_AT_ONCE + 1
+        links = links.repartition(parts).mapInArrow(_contract, "a bigint, b bigint")
+        if parts > 1:
+            both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+            # Neighbours above a node move to the lowest node around it, and so does the node.
+            links = (
+                links.withColumnRenamed("b", "node").join(lowest.withColumnRenamed("a", "node"), "node")
+                .select("a", F.col("low").alias("b"))
+                .unionByName(lowest.select("a", F.col("low").alias("b"))).where("a > b").distinct())
+        links = written(links, "links")
         heads = links.select(F.col("b").alias("node")).distinct()
         # Done when no node has two links up, or links both up and down.
-        if links.select(F.col("a").alias("node")).unionAll(heads).groupBy("node").count().where("count > 1").isEmpty():
+        if parts == 1 or links.select(F.col("a").alias("node")).unionAll(heads).groupBy("node").count().where("count > 1").isEmpty():
             return links.toDF("node", "component").unionAll(heads.select("node", F.col("node").alias("component")))

@@ -15,10 +15,12 @@ least 0.75. No link is missed and no group is compared pair by pair through a sh
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from listlens.llm.spans import find_words, mix, shingle_sets, text_blocks
 
 SIMILAR_PERCENT = 75
 TILE_DOCUMENTS = 1000
-SHINGLES_AT_ONCE = 3_000_000
+SHINGLES_AT_ONCE = 1_000_000
 
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -104,26 +106,46 @@ def _dealer(cells: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Reco
     return deal
 
 
-def _shared_in_cell(cell: pa.Table) -> pa.Table:
-    """Per document, how many of its shingles in this cell occur in another document."""
-    joined = lambda name, kind: np.frombuffer(b"".join(cell[name].to_pylist()), kind)
-    packed = np.array([len(x) > 0 for x in cell["shingles"].to_pylist()], bool)
-    known = cell.filter(pa.array(~packed))
-    known_ids = np.frombuffer(b"".join(known["ids"].to_pylist()), np.int64)
-    known_counts = np.frombuffer(b"".join(known["counts"].to_pylist()), np.uint32).astype(np.int64)
-    repeated = joined("repeated", np.uint32)
-    cell = cell.filter(pa.array(packed))
-    ids, counts, single = joined("ids", np.int64), joined("counts", np.uint32), joined("shingles", np.uint32)
-    values = np.concatenate((single, repeated))
-    order = np.argsort(values)
-    same = np.diff(values[order]) == 0
-    shared = np.zeros(len(values), np.int64)
-    shared[order[:-1][same]] = 1
-    shared[order[1:][same]] = 1
-    starts = np.cumsum(counts, dtype=np.int64) - counts
-    found = np.add.reduceat(shared[: len(single)], starts) if len(counts) else np.zeros(0, np.int64)
-    ids, found = np.concatenate((ids[found > 0], known_ids)), np.concatenate((found[found > 0], known_counts))
-    return pa.table({"doc_id": ids, "shared": found})
+def _shared_in(cells: int) -> Callable[[pa.Table], pa.Table]:
+    """Count each document's shingles in a cell that occur in another document.
+
+    The counts are packed and dealt out anew by document.
+    """
+
+    def count(cell: pa.Table) -> pa.Table:
+        joined = lambda name, kind, own=cell: np.frombuffer(b"".join(own[name].to_pylist()), kind)
+        repeated = joined("repeated", np.uint32)
+        counted = pc.equal(pc.binary_length(cell["shingles"]), 0)
+        known, rest = cell.filter(counted), cell.filter(pc.invert(counted))
+        ids, sizes, single = joined("ids", np.int64, rest), joined("counts", np.uint32, rest), joined("shingles", np.uint32, rest)
+        values = np.concatenate((single, repeated))
+        order = np.argsort(values)
+        same = np.diff(values[order]) == 0
+        shared = np.zeros(len(values), np.uint32)
+        shared[order[:-1][same]] = 1
+        shared[order[1:][same]] = 1
+        starts = np.cumsum(sizes, dtype=np.int64) - sizes
+        found = np.add.reduceat(shared[: len(single)], starts) if len(starts) else sizes
+        ids = np.concatenate((ids[found > 0], joined("ids", np.int64, known)))
+        found = np.concatenate((found[found > 0], joined("counts", np.uint32, known))).astype(np.uint32)
+        to = (mix(ids.view(np.uint64)) % np.uint64(cells)).astype(np.int64)
+        order = np.argsort(to, kind="stable")
+        edges = np.searchsorted(to[order], np.arange(cells + 1))
+        rows = [(k, ids[own].tobytes(), found[own].tobytes())
+                for k, own in enumerate(order[a:b] for a, b in itertools.pairwise(edges.tolist())) if len(own)]
+        return pa.Table.from_pylist([dict(zip(("cell", "ids", "counts"), row, strict=True)) for row in rows], _COUNTS)
+
+    return count
+
+
+_COUNTS = pa.schema({"cell": pa.int32(), "ids": pa.binary(), "counts": pa.binary()})
+
+
+def _sum_counts(cell: pa.Table) -> pa.Table:
+    """The packed counts of a cell's documents, summed: a row for each document."""
+    ids, at = np.unique(np.frombuffer(b"".join(cell["ids"].to_pylist()), np.int64), return_inverse=True)
+    counts = np.frombuffer(b"".join(cell["counts"].to_pylist()), np.uint32)
+    return pa.table({"doc_id": ids, "shared": np.bincount(at, counts, len(ids)).astype(np.int64)})
 
 
 def _set_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,8 +267,8 @@ def jaccard_groups(
         documents.mapInArrow(_fingerprints, "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint"), "shingle-prints")
     shared = (
         named.mapInArrow(_dealer(cells), "cell int, ids binary, counts binary, shingles binary, repeated binary")
-        .groupBy("cell").applyInArrow(_shared_in_cell, "doc_id bigint, shared bigint")
-        .groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+        .groupBy("cell").applyInArrow(_shared_in(cells), "cell int, ids binary, counts binary")
+        .groupBy("cell").applyInArrow(_sum_counts, "doc_id bigint, shared bigint")
     )
     full = prints.where("doc_id is not null and n_shingles > 0")
     firsts = (
@@ -260,7 +282,7 @@ def jaccard_groups(
     )
     sets = written(
         named.join(open_ids, "doc_id", "left_semi").mapInArrow(_set_rows, "doc_id bigint, n bigint, shingles array<bigint>"), "shingle-sets")
-    links = _family_links(sets, _families(sets, percent), percent)
+    links = written(_family_links(sets, _families(sets, percent), percent), "similar-documents")
     groups = components(links.unionByName(copies.toDF("a", "b")))
     return prints.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

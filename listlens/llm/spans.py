@@ -15,7 +15,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 SHINGLE = 5
 
 _WHITE_SPACE = [0x20, *range(0x09, 0x0E)]
@@ -54,7 +54,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 
 def _powers_up_to(base: np.uint64, size: int) -> np.ndarray:
-    return _powers(int(base), 1 << max(21, int(size).bit_length()))
+    return _powers(int(base), 1 << max(20, int(size).bit_length()))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

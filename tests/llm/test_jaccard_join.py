@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+from listlens.llm import components as llm_components
 from listlens.llm import jaccard_join
 from listlens.llm.components import components
 
@@ -88,9 +89,10 @@ def test_missing_and_repeated_ids_and_an_empty_table(spark):
     assert groups_of(spark, [(1, "x")][:0]) == {}
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_components_of_paths_stars_and_loops(spark, seed):
-    pick = np.random.default_rng(seed)
+@pytest.mark.parametrize("at_once", [10**6, 90])
+def test_components_of_paths_stars_and_loops(spark, monkeypatch, at_once):
+    monkeypatch.setattr(llm_components, "LINKS_AT_ONCE", at_once)
+    pick = np.random.default_rng(1)
     links = [(i, i + 1) for i in range(100, 160)] + [(200, i) for i in range(201, 240)] + [(5, 5)]
     links += [tuple(map(int, x)) for x in pick.integers(300, 400, (60, 2))]
     pick.shuffle(links)
