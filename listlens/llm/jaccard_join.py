@@ -15,23 +15,19 @@ least 0.75. No link is missed and no group is compared pair by pair through a sh
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listlens.llm.components import components, written
+from listlens.llm.shared_values import shared_counts
 from listlens.llm.spans import find_words, mix, shingle_sets, text_blocks
 
 SIMILAR_PERCENT = 75
 TILE_DOCUMENTS = 1000
-SHINGLES_AT_ONCE = 1_000_000
-
-_LOW = np.uint64(0xFFFFFFFF)
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -51,103 +47,6 @@ def _fingerprints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ["doc_id", "n_shingles", "print_a", "print_b"])
 
 
-def _dealer(cells: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Deal the shingles of documents into cells by value, packed into a few rows.
-
-    A row holds, for one cell, the ids of documents with their numbers of shingles in it,
-    these shingles (32 bits of each are enough within a cell), and the shingles that
-    several documents at hand share. The latter are counted here, so a shingle that very
-    many documents have takes one entry per row, not one per document.
-    """
-    names = ["cell", "ids", "counts", "shingles", "repeated"]
-
-    def pack(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
-        values, ids = np.concatenate(sets), np.array(ids, np.int64)
-        owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-        cell_of = lambda x: ((x >> np.uint64(32)) * np.uint64(cells) >> np.uint64(32)).astype(np.int64)
-        order = np.argsort(values)
-        starts = np.flatnonzero(np.concatenate(([True], np.diff(values[order]) != 0)))
-        lengths = np.diff(np.append(starts, len(values)))
-        repeated = values[order[starts[lengths > 1]]]
-        known = np.bincount(owner[order[np.repeat(lengths > 1, lengths)]], minlength=len(sets))
-        # The others go cell by cell, and in a cell document by document.
-        single = order[starts[lengths == 1]]
-        single = single[np.lexsort((single, cell_of(values[single])))]
-        cell = cell_of(values[single])
-        runs = np.flatnonzero(np.diff(cell * len(sets) + owner[single], prepend=-1))
-        run_cells, run_sizes = cell[runs], np.diff(np.append(runs, len(single))).astype(np.uint32)
-        rows = [(int(ids[0]) % cells, ids[known > 0].tobytes(), known[known > 0].astype(np.uint32).tobytes(), b"", b"")]
-        edges = np.arange(cells + 1)
-        for k, a, b, c, d, e, f in zip(edges[:-1].tolist(), *(
-                x.tolist() for at in (run_cells, cell, cell_of(repeated))
-                for x in (np.searchsorted(at, edges[:-1]), np.searchsorted(at, edges[1:]))), strict=True):
-            if b > a or f > e:
-                rows.append((k, ids[owner[single[runs[a:b]]]].tobytes(), run_sizes[a:b].tobytes(),
-                             (values[single[c:d]] & _LOW).astype(np.uint32).tobytes(),
-                             (repeated[e:f] & _LOW).astype(np.uint32).tobytes()))
-        kinds = [pa.int32(), *[pa.binary()] * 4]
-        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sets, held = [], [], 0
-        for batch in batches:
-            own = batch.column(0).to_pylist()
-            for row, found in _sets(batch):
-                if len(found):
-                    ids.append(own[row])
-                    sets.append(found)
-                    held += len(found)
-                if held >= SHINGLES_AT_ONCE:
-                    yield pack(ids, sets)
-                    ids, sets, held = [], [], 0
-        if sets:
-            yield pack(ids, sets)
-
-    return deal
-
-
-def _shared_in(cells: int) -> Callable[[pa.Table], pa.Table]:
-    """Count each document's shingles in a cell that occur in another document.
-
-    The counts are packed and dealt out anew by document.
-    """
-
-    def count(cell: pa.Table) -> pa.Table:
-        joined = lambda name, kind, own=cell: np.frombuffer(b"".join(own[name].to_pylist()), kind)
-        repeated = joined("repeated", np.uint32)
-        counted = pc.equal(pc.binary_length(cell["shingles"]), 0)
-        known, rest = cell.filter(counted), cell.filter(pc.invert(counted))
-        ids, sizes, single = joined("ids", np.int64, rest), joined("counts", np.uint32, rest), joined("shingles", np.uint32, rest)
-        values = np.concatenate((single, repeated))
-        order = np.argsort(values)
-        same = np.diff(values[order]) == 0
-        shared = np.zeros(len(values), np.uint32)
-        shared[order[:-1][same]] = 1
-        shared[order[1:][same]] = 1
-        starts = np.cumsum(sizes, dtype=np.int64) - sizes
-        found = np.add.reduceat(shared[: len(single)], starts) if len(starts) else sizes
-        ids = np.concatenate((ids[found > 0], joined("ids", np.int64, known)))
-        found = np.concatenate((found[found > 0], joined("counts", np.uint32, known))).astype(np.uint32)
-        to = (mix(ids.view(np.uint64)) % np.uint64(cells)).astype(np.int64)
-        order = np.argsort(to, kind="stable")
-        edges = np.searchsorted(to[order], np.arange(cells + 1))
-        rows = [(k, ids[own].tobytes(), found[own].tobytes())
-                for k, own in enumerate(order[a:b] for a, b in itertools.pairwise(edges.tolist())) if len(own)]
-        return pa.Table.from_pylist([dict(zip(("cell", "ids", "counts"), row, strict=True)) for row in rows], _COUNTS)
-
-    return count
-
-
-_COUNTS = pa.schema({"cell": pa.int32(), "ids": pa.binary(), "counts": pa.binary()})
-
-
-def _sum_counts(cell: pa.Table) -> pa.Table:
-    """The packed counts of a cell's documents, summed: a row for each document."""
-    ids, at = np.unique(np.frombuffer(b"".join(cell["ids"].to_pylist()), np.int64), return_inverse=True)
-    counts = np.frombuffer(b"".join(cell["counts"].to_pylist()), np.uint32)
-    return pa.table({"doc_id": ids, "shared": np.bincount(at, counts, len(ids)).astype(np.int64)})
-
-
 def _set_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 500):
@@ -258,18 +157,12 @@ def jaccard_groups(
     none and links with nothing. Rows that repeat an id count as one document with
     several texts; a row without an id keeps its set size and has no component.
     """
-    spark = documents.sparkSession
     documents = documents.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     named = documents.where("doc_id is not null")
-    cells = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     prints = written(
         documents.mapInArrow(_fingerprints, "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint"), "shingle-prints")
-    shared = (
-        named.mapInArrow(_dealer(cells), "cell int, ids binary, counts binary, shingles binary, repeated binary")
-        .groupBy("cell").applyInArrow(_shared_in(cells), "cell int, ids binary, counts binary")
-        .groupBy("cell").applyInArrow(_sum_counts, "doc_id bigint, shared bigint")
-    )
+    shared = shared_counts(named, _sets)
     full = prints.where("doc_id is not null and n_shingles > 0")
     firsts = (
         full.groupBy("n_shingles", "print_a", "print_b")

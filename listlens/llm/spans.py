@@ -37,13 +37,9 @@ SPACES = byte_set(_WHITE_SPACE)
 NON_LETTERS = byte_set([b for b in range(128) if not chr(b).isalnum()])
 
 
-def _byte_codes() -> np.ndarray:
-    codes = np.random.default_rng(20240229).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
-    return codes
-
-
-_CODES = _byte_codes()
+_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_FOLDED_CODES = _CODES.copy()
+_FOLDED_CODES[ord("A") : ord("Z") + 1] = _CODES[ord("a") : ord("z") + 1]
 
 
 @cache
@@ -70,7 +66,7 @@ class Words:
 
     data: the block's bytes; at: start of each text in data, with the end last;
     starts, ends: byte span of each word; first: index of each text's first word, with
-    the number of words last; hashes: of the words with A-Z taken as a-z.
+    the number of words last; hashes: of the words; sums: prefix sums for span_hashes.
     """
 
     data: np.ndarray
@@ -79,6 +75,7 @@ class Words:
     ends: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
+    sums: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -104,8 +101,16 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         row = end
 
 
-def find_words(data: np.ndarray, at: np.ndarray, separators: np.ndarray = SPACES) -> Words:
-    """The words of texts laid end to end in data; at holds where each starts."""
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span of bytes, from the prefix sums of its block."""
+    return mix((sums[ends] - sums[starts]) * _powers_up_to(_BASE_INVERSE, len(sums))[starts])
+
+
+def find_words(data: np.ndarray, at: np.ndarray, separators: np.ndarray = SPACES, fold_case: bool = True) -> Words:
+    """The words of texts laid end to end in data; at holds where each starts.
+
+    fold_case: hash A-Z as a-z.
+    """
     inside = ~separators[data]
     starts, ends = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
     starts[:-1] = inside
@@ -117,9 +122,8 @@ def find_words(data: np.ndarray, at: np.ndarray, separators: np.ndarray = SPACES
     ends[cuts] = inside[cuts - 1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * _powers_up_to(_BASE, len(data))[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers_up_to(_BASE_INVERSE, len(data))[starts])
-    return Words(data, at, starts, ends, np.searchsorted(starts, at), hashes)
+    np.cumsum((_FOLDED_CODES if fold_case else _CODES)[data] * _powers_up_to(_BASE, len(data))[: len(data)], out=sums[1:])
+    return Words(data, at, starts, ends, np.searchsorted(starts, at), span_hashes(sums, starts, ends), sums)
 
 
 def word_hash(word: str) -> int:
