@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listlens.llm.spans import Words, find_words, text_blocks, window_hashes
+from listlens.llm.spans import NON_LETTERS, Words, find_words, text_blocks, window_hashes
 
 #: Share of an item's own BM25 score that retrieves it.
 LEAST_SCORE = 0.6
@@ -48,7 +48,7 @@ def question_and_answer(text: str) -> tuple[str, str]:
 
 def words_of(text: str) -> Words:
     data = np.frombuffer(text.encode(), np.uint8)
-    return find_words(data, np.array([0, len(data)]))
+    return find_words(data, np.array([0, len(data)]), NON_LETTERS)
 
 
 def runs_of(hashes: np.ndarray) -> np.ndarray:
@@ -145,7 +145,7 @@ def _searcher(index: Index, least: float) -> Callable[[Iterable[pa.RecordBatch]]
         for batch in batches:
             best: dict[tuple[int, int], tuple] = {}
             for row, _, data, at in text_blocks(batch.column(1)):
-                for own, item, *found in search_block(index, find_words(data, at), least):
+                for own, item, *found in search_block(index, find_words(data, at, NON_LETTERS), least):
                     if found[1] >= LEAST_QUESTION and found[2] >= LEAST_ANSWER:
                         best[row + own, item] = max(best.get((row + own, item), (0,)), tuple(found))
             rows = [(batch.column(0)[row].as_py(), int(index.ids[item]), *found) for (row, item), found in best.items()]
@@ -165,6 +165,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least: floa
     question_overlap and answer_overlap (shares of their runs of three words in the
     passage) and first_word, where the best passage starts. Clean documents have no row.
 
+    Words are runs of letters, digits and characters beyond ASCII, A-Z taken as a-z.
     Null texts hold nothing and are found nowhere; equal items are each found. Items are
     dealt into indexes of a bounded number of items, each small enough for every task.
     """
