@@ -13,7 +13,7 @@ from listlens.llm.components import written
 KEEP_SHARE = 0.5
 #: A target share is the natural one to this power, so large groups give way to small ones.
 TEMPERING = 0.7
-ROUNDS = 12
+ROUNDS = 6
 SEED = 1
 
 #: Topics by the form of a text, the first that fits: name and condition.

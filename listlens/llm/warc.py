@@ -32,12 +32,13 @@ def _record_id(page_id: int, chunk: int = 0) -> str:
     return f"<urn:page:{page_id}:{chunk}>" if chunk else f"<urn:page:{page_id}>"
 
 
-def chunk_table(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def chunker(chunk_bytes: int = CHUNK_BYTES) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Cut payloads into rows of record id and chunk number.
 
-    pages: page_id, url, payload (binary), refers_to. Returns page_id, url, refers_to,
+    Takes page_id, url, payload (binary) and refers_to. Gives page_id, url, refers_to,
     chunk (from 0), last, data, n_bytes and digest: size and SHA-256 (bare hex) of the
-    payload up to the end of the chunk. An empty payload has one empty chunk.
+    payload up to the end of the chunk. An empty payload has one empty chunk, and so has
+    one that refers to another page, whose data stay there.
     """
     schema = pa.schema([
         ("page_id", pa.int64()), ("url", pa.string()), ("refers_to", pa.int64()), ("chunk", pa.int64()), ("last", pa.bool_()),
@@ -46,14 +47,19 @@ def chunk_table(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for batch in batches:
-            for page_id, url, payload, refers_to in zip(*batch.columns, strict=True):
-                view = memoryview(payload.as_buffer()) if payload.is_valid else memoryview(b"")
+            ids, urls, _, others = (column.to_pylist() for column in batch.columns)
+            for page_id, url, payload, refers_to in zip(ids, urls, batch.column(2), others, strict=True):
+                view = memoryview(payload.as_buffer())
                 digest = hashlib.sha256()
+                if refers_to is not None:
+                    digest.update(view)
+                    rows.append((page_id, url, refers_to, 0, True, b"", len(view), digest.hexdigest()))
+                    continue
                 for chunk, start in enumerate(range(0, max(1, len(view)), chunk_bytes)):
                     data = view[start : start + chunk_bytes]
                     digest.update(data)
                     end = start + len(data)
-                    rows.append((page_id.as_py(), url.as_py(), refers_to.as_py(), chunk, end == len(view), data.tobytes(), end, digest.hexdigest()))
+                    rows.append((page_id, url, None, chunk, end == len(view), data.tobytes(), end, digest.hexdigest()))
                     held += len(data)
                     if held >= 4 * chunk_bytes or len(rows) >= 5000:
                         yield _batch(rows, schema)
@@ -61,8 +67,7 @@ def chunk_table(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
         if rows:
             yield _batch(rows, schema)
 
-    return pages.select("page_id", "url", "payload", "refers_to").mapInArrow(
-        cut, "page_id bigint, url string, refers_to bigint, chunk bigint, last boolean, data binary, n_bytes bigint, digest string")
+    return cut
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -106,15 +111,16 @@ def with_revisits(pages: DataFrame, least_bytes: int = LEAST_REVISIT_BYTES) -> D
 def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES) -> None:
     """Write pages to gzip WARC files in a new folder.
 
-    pages: page_id (not null, unique), url, html (string or binary; null is empty).
+    pages: page_id (unique), url, html (string or binary; null is empty). Rows without a
+    page_id can't be named and are left out. The chunks of a page follow each other in a file.
     """
-    pages = pages.select(
+    pages = pages.where("page_id is not null").select(
         F.col("page_id").cast("bigint").alias("page_id"), "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
-    chunks = chunk_table(with_revisits(pages), chunk_bytes).where("refers_to is null or last").withColumn(
-        "chunk", F.expr("if(refers_to is null, chunk, 0)"))
+    cut = chunker(chunk_bytes)
     # The writer ends each row with a line end, the second that closes a record.
-    chunks.mapInArrow(_records, "value binary").select(F.col("value").cast("string").alias("value")).write.option(
-        "lineSep", "\r\n").option("compression", "gzip").text(path)
+    with_revisits(pages).select("page_id", "url", "payload", "refers_to").mapInArrow(
+        lambda batches: _records(cut(batches)), "value binary").select(F.col("value").cast("string").alias("value")).write.option(
+        "lineSep", "\r\n").option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
 def _whole_records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[bytes, bytes], bytes]]:
@@ -168,7 +174,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digest the chunks of each payload as they come, sorted by page and chunk."""
+    """Digest the chunks of each payload as they come."""
     schema = pa.schema([
         ("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
     current, digest, size, rows = None, hashlib.sha256(), 0, []
@@ -198,8 +204,8 @@ def payload_summary(records: DataFrame) -> DataFrame:
 
     Sizes and digests of responses are computed from the chunks read and compared with
     the stored ones; a missing or damaged chunk is an error. Those of revisits are the
-    stored ones of the payload that they refer to.
+    stored ones of the payload that they refer to. The rows must be as read_archives gives
+    them, where the chunks of a page follow each other.
     """
-    return records.select("page_id", "chunk", "record_type", "refers_to", "data", "n_bytes", "digest").repartition("page_id").sortWithinPartitions(
-        "page_id", "chunk").mapInArrow(
+    return records.select("page_id", "chunk", "record_type", "refers_to", "data", "n_bytes", "digest").mapInArrow(
         _summarise, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint")
