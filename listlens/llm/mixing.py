@@ -54,11 +54,12 @@ def rake(cells: DataFrame, dimensions: list[str], targets: dict[str, DataFrame],
     return cells
 
 
-def tempered_targets(cells: DataFrame, dimension: str, total: Column, power: float = TEMPERING) -> DataFrame:
+def tempered_targets(cells: DataFrame, dimension: str, total: float, power: float = TEMPERING) -> DataFrame:
     """(value, target): token sums in proportion to a power of the natural ones."""
     sums = cells.groupBy(dimension).agg(F.sum("tokens").alias("own"))
     tempered = sums.select(dimension, F.pow(F.col("own"), F.lit(power)).alias("share"))
-    return tempered.crossJoin(tempered.agg(F.sum("share").alias("all"))).select(dimension, (F.col("share") / F.col("all") * total).alias("target"))
+    shares = tempered.agg(F.sum("share")).first()[0] or 1.0
+    return tempered.select(dimension, (F.col("share") * (total / shares)).alias("target"))
 
 
 def _calibrated(cells: DataFrame, wanted: float, steps: int = 8) -> DataFrame:
@@ -99,7 +100,7 @@ def mix_sources(
     key = lambda n: F.coalesce(F.concat(F.lit("="), F.col(n).cast("string")), F.lit("none")).alias(n)
     cells = written(added.groupBy(*map(key, names)).agg(F.sum("tokens").alias("tokens")), "token-cells")
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    targets = {n: written(tempered_targets(cells, n, F.lit(keep_share * total), power), "targets") for n in names}
+    targets = {n: written(tempered_targets(cells, n, keep_share * total, power), "targets") for n in names}
     weighted = _calibrated(rake(cells, names, targets), keep_share * total)
     chances = weighted.select(*(F.col(n).alias(f"_{n}") for n in names), F.col("probability").alias("_probability"))
     same = reduce(lambda a, b: a & b, (key(n) == F.col(f"_{n}") for n in names))

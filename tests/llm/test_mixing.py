@@ -10,7 +10,7 @@ from listlens.llm.mixing import mix_sources, rake, tempered_targets
 def test_raked_weights_meet_all_targets(spark):
     rows = [(s, t, 10 * (s + 1) * (t + 2) + 7 * (s == t)) for s in range(5) for t in range(4)]
     cells = spark.createDataFrame(rows, "source int, topic int, tokens bigint")
-    targets = {n: tempered_targets(cells, n, F.lit(500.0), 0.5) for n in ("source", "topic")}
+    targets = {n: tempered_targets(cells, n, 500.0, 0.5) for n in ("source", "topic")}
     raked = rake(cells, ["source", "topic"], targets)
     for n, target in targets.items():
         wanted = {r[0]: r.target for r in target.collect()}
