@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listlens.llm.components import written
@@ -39,19 +39,17 @@ def rake(cells: DataFrame, dimensions: list[str], targets: dict[str, DataFrame],
     dimension a table of (value, target). Returns cells with weight, the factor for its
     tokens: after each step the weighted tokens of every value of one dimension have its
     target sum, and after some rounds those of all dimensions nearly do.
-
-    A weight is the product of one factor for each value, so a round aggregates the cells
-    once for each dimension and joins the factors back.
     """
+    for dimension in dimensions:
+        cells = cells.join(targets[dimension].withColumnRenamed("target", f"target_{dimension}"), dimension)
     cells = cells.withColumn("weight", F.lit(1.0))
     for n in range(rounds):
         for dimension in dimensions:
-            sums = cells.groupBy(dimension).agg(F.sum(F.col("weight") * F.col("tokens")).alias("now"))
-            factors = sums.join(targets[dimension], dimension).select(dimension, F.expr("if(now > 0, target / now, 0)").alias("factor"))
-            cells = cells.join(factors, dimension).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
+            now = F.sum(F.col("weight") * F.col("tokens")).over(Window.partitionBy(dimension))
+            cells = cells.withColumn("now", now).withColumn("weight", F.expr(f"if(now > 0, weight * target_{dimension} / now, 0)"))
         if n % 2 == 1 or n == rounds - 1:
             cells = written(cells, "raked-cells")
-    return cells
+    return cells.select(*dimensions, "tokens", "weight")
 
 
 def tempered_targets(cells: DataFrame, dimension: str, total: float, power: float = TEMPERING) -> DataFrame:
@@ -100,7 +98,7 @@ def mix_sources(
     key = lambda n: F.coalesce(F.concat(F.lit("="), F.col(n).cast("string")), F.lit("none")).alias(n)
     cells = written(added.groupBy(*map(key, names)).agg(F.sum("tokens").alias("tokens")), "token-cells")
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    targets = {n: written(tempered_targets(cells, n, keep_share * total, power), "targets") for n in names}
+    targets = {n: tempered_targets(cells, n, keep_share * total, power) for n in names}
     weighted = _calibrated(rake(cells, names, targets), keep_share * total)
     chances = weighted.select(*(F.col(n).alias(f"_{n}") for n in names), F.col("probability").alias("_probability"))
     same = reduce(lambda a, b: a & b, (key(n) == F.col(f"_{n}") for n in names))
