@@ -4,15 +4,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
+def stripped(col) -> Column:
+    """Text without white space at either end."""
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
+
+
 def email_key(col) -> Column:
-    """Address with surrounding spaces removed, lower-cased."""
-    return F.lower(F.trim(F.col(col) if isinstance(col, str) else col))
+    """Address with surrounding white space removed, lower-cased."""
+    return F.lower(stripped(col))
 
 
 def is_blank(col) -> Column:
-    """NULL, or empty after trimming spaces."""
+    """NULL, or nothing but white space."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | (stripped(c) == "")
 
 
 def url_key(col) -> Column:

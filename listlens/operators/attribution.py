@@ -42,8 +42,11 @@ def canonicalize_sources(subscribers: DataFrame, acquisitions: DataFrame) -> Dat
 
 
 def attribute_sources(subscribers: DataFrame, acquisitions: DataFrame,
-                      as_of=DEFAULT_AS_OF, tz: str = PUBLISHER_TZ) -> DataFrame:
-    """Subscriber lifecycle rows with source_label, digest_label and effective_date."""
+                      as_of=DEFAULT_AS_OF, tz: str = PUBLISHER_TZ, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Subscriber lifecycle rows with source_label, digest_label and effective_date.
+
+    keep: further columns of subscribers to carry along.
+    """
     as_of = as_date(as_of)
     people = with_lifecycle(subscribers, as_of)
     records = acquisition_records(acquisitions, tz)
@@ -71,4 +74,5 @@ def attribute_sources(subscribers: DataFrame, acquisitions: DataFrame,
         F.coalesce(record_level, meta_level, kept_raw(sub_level, F.col("sub_source")),
                    kept_raw(src_level, F.col("source")), F.lit(DEFAULT_CHANNEL)).alias("digest_label"),
         F.coalesce(F.col("acquired_on"), F.to_date("joined_at")).alias("effective_date"),
+        *keep,
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from listlens.functions.keys import email_key, is_blank
 from listlens.functions.numeric import pct, round_div
 from listlens.functions.periods import month_start, monday, py_add_months
+from listlens.operators.attribution import attribute_sources
 from listlens.operators.prepare import clean_clicks, in_base
 from listlens.settings import DEFAULT_AS_OF, as_date
 
@@ -217,3 +218,36 @@ def source_share(quality: DataFrame) -> DataFrame:
             .withColumn("window_total", F.sum("subscribers").over(per_window).cast("bigint"))
             .withColumn("share_pct", pct("subscribers", "window_total"))
             .withColumn("is_top", F.row_number().over(lead) == 1))
+
+
+def channel_click_trend(clicks: DataFrame, attributed: DataFrame) -> DataFrame:
+    """Clicks and clickers per acquisition channel and ISO week, of people in the base.
+
+    A person belongs to each of their channels once, however many sign-up records they
+    have.  Clicks are counted per person and week before the join, so a busy mailbox is
+    one row.
+    """
+    channels = attributed.filter("in_base").select("email_key", "source_label").distinct()
+    weekly = clicks.groupBy("email_key", monday("click_date").alias("week_start")).agg(F.count(F.lit(1)).alias("n"))
+    return (weekly.join(channels, "email_key").groupBy("source_label", "week_start")
+            .agg(F.sum("n").alias("clicks"), F.count(F.lit(1)).alias("clickers"))
+            .orderBy("source_label", "week_start"))
+
+
+def quiz_takers_by_channel(subscribers: DataFrame, acquisitions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of each acquisition channel's in-base subscribers who took each quiz.
+
+    A subscriber counts once for each of their channels, however many sign-up records
+    they have.  Equal subscriber rows are attributed together and each counted.
+    """
+    quizzes = {"quiz_takers": "has_taken_longevity_quiz", "fitness_quiz_takers": "took_fitness_quiz = '1'",
+               "menu_quiz_takers": "took_menu_quiz = '1'"}
+    rows = subscribers.groupBy(*subscribers.columns).agg(F.count(F.lit(1)).alias("rows"))
+    rows = rows.withColumn("row_id", F.xxhash64(*subscribers.columns)).withColumns(
+        {f"_{name}": F.expr(f"if({taken}, rows, 0)") for name, taken in quizzes.items()})
+    counted = ["rows", *(f"_{name}" for name in quizzes)]
+    once = (attribute_sources(rows, acquisitions, as_of, keep=("row_id", *counted)).filter("in_base")
+            .select("source_label", "email", "row_id", *counted).distinct())
+    totals = once.groupBy("source_label").agg(
+        F.sum("rows").alias("subscribers"), *(F.sum(f"_{name}").alias(name) for name in quizzes))
+    return totals.select("*", *(pct(name, "subscribers", 1).alias(f"{name}_pct") for name in quizzes)).orderBy("source_label")

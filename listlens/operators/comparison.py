@@ -348,7 +348,7 @@ def completed_period_delta(series: DataFrame, bucket: str, measure: str = "click
 def open_rate_delta(campaigns: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Audit: mean open rate of the two latest weeks that had launched sends, and the difference."""
     weekly = (_launched(campaigns, as_of).filter(F.col("open_rate").isNotNull())
-              .groupBy(monday("sent_date").alias("week")).agg(F.avg("open_rate").alias("avg")))
+              .groupBy(monday("sent_date").alias("week")).agg((F.sum("open_rate").cast("double") / F.count("open_rate")).alias("avg")))
     ranked = weekly.withColumn("_rn", F.row_number().over(Window.orderBy(F.desc("week"))))
     agg = ranked.filter(F.col("_rn") <= 2).agg(
         F.max(F.when(F.col("_rn") == 1, F.col("week"))).alias("latest_week"),

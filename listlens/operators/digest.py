@@ -142,9 +142,13 @@ def weekly_source_mix(attributed: DataFrame, as_of=DEFAULT_AS_OF, weeks: int = 8
     """Each digest channel's share of new subscribers in each of the last complete ISO weeks.
 
     The trend view of the digest's channel mix: rows by join week (as in the
-    digest), share of that week's rows, and the week's leading channel.
+    digest), share of that week's subscribers, and the week's leading channel.  A
+    subscriber with several sign-up records counts once, under the earliest one.
     """
-    per_week = top_sources_by_week(attributed, as_of, weeks)
+    once = (attributed.groupBy("email", "joined_at")
+            .agg(F.min(F.struct("effective_date", "digest_label")).alias("r"))
+            .select("joined_at", F.col("r.digest_label").alias("digest_label")))
+    per_week = top_sources_by_week(once, as_of, weeks)
     total = F.sum("subs").over(Window.partitionBy("week_start"))
     lead = Window.partitionBy("week_start").orderBy(F.desc("subs"), F.asc("bucket"))
     return (per_week.select("week_start", "bucket", "subs", total.cast("bigint").alias("week_total"),

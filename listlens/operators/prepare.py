@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listlens.functions.keys import email_key, is_blank, url_key
+from listlens.functions.keys import email_key, is_blank, stripped, url_key
 from listlens.settings import (
     DEFAULT_AS_OF,
     LAUNCH_DELAY_DAYS,
@@ -40,7 +40,7 @@ def with_lifecycle(subscribers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     as_of = as_date(as_of)
     disengaged = ", ".join(f"'{s}'" for s in DISENGAGED_SEGMENTS)
     return subscribers.withColumns({
-        "email_key": F.expr("lower(trim(email))"),
+        "email_key": email_key("email"),
         "joined_at": F.expr("coalesce(date_subscribed, date_joined)"),
         "in_base": F.expr(f"coalesce(to_date(coalesce(date_subscribed, date_joined)) < DATE'{as_of}', false)"),
         "is_send_to": F.expr(f"coalesce(state = 'Active' AND engagement_segment NOT IN ({disengaged}), false)"),
@@ -174,7 +174,7 @@ def latest_articles(articles: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )).alias("v")
 
     def cleaned(c: str, default: str) -> Column:
-        t = F.trim(F.col(f"v.{c}"))
+        t = stripped(F.col(f"v.{c}"))
         return F.when(t.isNull() | (t == ""), F.lit(default)).otherwise(t).alias(c)
 
     return (candidates.groupBy(url_key("article_url").alias("url_key")).agg(pick)
@@ -188,11 +188,14 @@ def latest_articles(articles: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 def clean_sponsor_lines(sponsor_lines: DataFrame) -> DataFrame:
     """Lines with an amount and a type; decimal amount and a single sponsor name.
 
-    The amount cast is ANSI, so text that is not a plain decimal fails the job.
+    An amount that is not a plain decimal (digits with an optional sign and point) fails the job.
     The sponsor is the first element of the JSON array when it is a string,
     else the raw JSON text ('[]', '[null]', a bare string with its quotes),
     else 'Unknown' for NULL.
     """
+    amount = stripped("line_amount")
+    plain = F.when(amount.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), amount).otherwise(
+        F.raise_error(F.concat(F.lit("not a plain decimal amount: "), amount)))
     parsed = F.try_parse_json("sponsor_name")
     first = F.try_variant_get(parsed, "$[0]", "variant")
     first_text = F.when(F.schema_of_variant(first) == "STRING",
@@ -202,7 +205,7 @@ def clean_sponsor_lines(sponsor_lines: DataFrame) -> DataFrame:
                     & ~is_blank("sponsor_type"))
             .select(
                 "record_id",
-                F.trim("line_amount").cast("decimal(18,4)").alias("amount"),
+                plain.cast("decimal(18,4)").alias("amount"),
                 "sponsor_type",
                 F.coalesce(first_text, F.col("sponsor_name"), F.lit("Unknown")).alias("sponsor"),
                 "issue_date"))

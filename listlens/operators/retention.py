@@ -74,7 +74,7 @@ def retention_overall(subscribers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("is_send_to")).alias("active"),
         F.count_if(F.coalesce(F.col("state") == "Unsubscribed", F.lit(False))).alias("churned"),
-        F.sum(life.cast("decimal(38,0)")).alias("_life_sum"), F.count(life).alias("_life_n"))
+        F.sum(life.cast("decimal(38,0)")).alias("_life_sum"), F.count(life).cast("decimal(20,0)").alias("_life_n"))
     return agg.select(
         "total", "active", "churned", _rate("active").alias("active_rate"),
         _rate("churned").alias("churn_rate"),

@@ -26,7 +26,7 @@ from listlens.operators import (
 )
 from listlens.plans import documents
 from listlens.settings import DEFAULT_AS_OF, as_date
-from listlens.sources.storage import run_folder
+from listlens.sources.storage import job_folder, run_folder
 from listlens.sources.tables import read_table, write_conformed
 from listlens.streaming import attribution_updates, click_streams
 
@@ -88,7 +88,7 @@ def acquisition_records(spark, root):
 
 def attribute_sources(spark, root):
     """Attribute every subscriber and write the attributed table for later reports."""
-    target = run_folder(spark, "attributed")
+    target = job_folder(spark, "attributed")
     _attributed(spark, root).write.parquet(target)
     return spark.read.parquet(target).select(*attribution.ATTRIBUTED_COLUMNS)
 
@@ -162,6 +162,14 @@ def source_share(spark, root):
     return audience.source_share(acquisition_quality(spark, root))
 
 
+def channel_click_trend(spark, root):
+    return audience.channel_click_trend(prepare.clean_clicks(_t(spark, root, "click_events")), _attributed(spark, root))
+
+
+def quiz_takers_by_channel(spark, root):
+    return audience.quiz_takers_by_channel(_t(spark, root, "subscribers"), _t(spark, root, "acquisitions"), as_of(spark))
+
+
 # ---------------------------------------------------------------- campaigns
 
 def campaign_kpis(spark, root):
@@ -456,20 +464,20 @@ def digest_source_mix(spark, root):
 # ---------------------------------------------------------------- documents and streams
 
 def metrics_snapshot(spark, root):
-    return documents.publish_metrics(spark, root, run_folder(spark, "metrics"), as_of(spark))
+    return documents.publish_metrics(spark, root, job_folder(spark, "metrics"), as_of(spark))
 
 
 def comparison_snapshot(spark, root):
-    return documents.publish_comparison(spark, root, run_folder(spark, "comparison"), as_of(spark))
+    return documents.publish_comparison(spark, root, job_folder(spark, "comparison"), as_of(spark))
 
 
 def click_ingest_stream(spark, root):
-    return click_streams.ingest_clicks(spark, root, run_folder(spark, "click-ingest"))
+    return click_streams.ingest_clicks(spark, root, job_folder(spark, "click-ingest"))
 
 
 def click_daily_counts_stream(spark, root):
-    return click_streams.daily_click_counts(spark, root, run_folder(spark, "click-daily"))
+    return click_streams.daily_click_counts(spark, root, job_folder(spark, "click-daily"))
 
 
 def attribution_upsert_stream(spark, root):
-    return attribution_updates.upsert_attribution(spark, root, run_folder(spark, "attribution"), as_of(spark))
+    return attribution_updates.upsert_attribution(spark, root, job_folder(spark, "attribution"), as_of(spark))

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
+#: Session setting that names a lasting folder for what jobs publish.
+OUTPUT_SETTING = "listlens.output"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,6 +33,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """The folder of a job's output: below listlens.output, the same in each run, if that is set.
+
+    There a stream resumes and a document replaces the one before.  Otherwise it is a
+    fresh folder for this run.
+    """
+    output = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{output.rstrip('/')}/{job}" if output else run_folder(spark, job)
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -31,11 +31,11 @@ def _check_physical(spark: SparkSession, path: str, name: str) -> None:
             )
 
 
-def read_table(spark: SparkSession, root: str, name: str, *, check: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, *, check: bool = True) -> DataFrame:
     """Read one raw table with its declared schema.
 
-    With check=True the stored Parquet schema is compared with the declared one
-    first (a footer read), so a missing or retyped column fails loudly.
+    The stored Parquet schema is compared with the declared one first (a footer
+    read), so a missing or retyped column fails instead of reading as NULL.
     """
     path = table_path(root, name)
     if check:

@@ -1,61 +1,45 @@
 """Keep the attributed subscriber table current as sign-up records stream in.
 
-Each accepted sign-up record gives its person one attributed row, and a
-person's existing rows never change when another record arrives; only the
-single "no record yet" row of a person disappears once their first record
-comes.  So each micro-batch attributes just its own records (joined to the
-static subscriber table) and writes those rows under its batch id, and the
-table is: every subscriber's no-record row for keys no batch has touched, plus
-all batch rows.  No batch re-reads earlier records, so the work per batch
-follows the batch, and a batch replayed after a failure overwrites its own
-output.
+The stream stores each micro-batch's accepted sign-up records under its batch id, so a
+batch replayed after a failure overwrites its own output.  The table is the attribution of
+today's subscribers by all stored records: a later report date, a changed subscriber and
+one added since the last run are right without storing anything twice.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from listlens.functions.keys import email_key
 from listlens.operators.attribution import ATTRIBUTED_COLUMNS, attribute_sources
 from listlens.operators.prepare import acquisition_records
-from listlens.settings import DEFAULT_AS_OF, as_date
+from listlens.settings import DEFAULT_AS_OF
 from listlens.sources.schemas import ACQUISITIONS
 from listlens.sources.tables import read_table
-from listlens.streaming.click_streams import stream_table
+from listlens.streaming.click_streams import FILES_PER_BATCH, stream_table
 
 
 def upsert_attribution(spark: SparkSession, source: str, out: str, as_of=DEFAULT_AS_OF,
-                       max_files: int | None = None) -> DataFrame:
-    as_of = as_date(as_of)
-    subscribers = read_table(spark, source, "subscribers")
-    # Every subscriber with no record; kept as is when the job resumes.
-    no_records = spark.createDataFrame([], ACQUISITIONS)
-    attribute_sources(subscribers, no_records, as_of).write.mode("ignore").parquet(f"{out}/base")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = acquisition_records(batch).select("email_key").distinct()
-        people = subscribers.join(touched, email_key("email") == touched["email_key"], "left_semi")
-        accepted = batch.join(touched, email_key("email") == touched["email_key"], "left_semi")
-        (attribute_sources(people, accepted, as_of).write.mode("overwrite")
-         .parquet(f"{out}/rows/batch_id={batch_id}"))
+                       max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """Store the sign-up records that have arrived; returns the attributed table."""
+    # Without records there is no batch, and every subscriber has none.
+    spark.createDataFrame([], ACQUISITIONS).write.mode("overwrite").parquet(f"{out}/records/batch_id=-1")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        accepted = acquisition_records(batch).select("email_key").distinct()
+        (batch.join(accepted, email_key("email") == accepted["email_key"], "left_semi")
+         .write.mode("overwrite").parquet(f"{out}/records/batch_id={batch_id}"))
 
     query = (stream_table(spark, source, "acquisitions", max_files).writeStream
              .option("checkpointLocation", f"{out}/_checkpoint")
-             .foreachBatch(merge)
+             .foreachBatch(store)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return current_attribution(spark, out)
-
-
-def current_attribution(spark: SparkSession, out: str) -> DataFrame:
-    """No-record rows of untouched keys plus every batch's rows."""
-    base = spark.read.parquet(f"{out}/base").select(*ATTRIBUTED_COLUMNS)
-    try:
-        rows = spark.read.parquet(f"{out}/rows").select(*ATTRIBUTED_COLUMNS)
-    except AnalysisException:
-        return base  # no batch has written rows yet
-    touched = rows.select("email_key").distinct()
-    return base.join(touched, "email_key", "left_anti").select(*ATTRIBUTED_COLUMNS).unionByName(rows)
+    return current_attribution(spark, source, out, as_of)
+
+
+def current_attribution(spark: SparkSession, source: str, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every subscriber attributed by the records stored so far."""
+    records = spark.read.schema(ACQUISITIONS).parquet(f"{out}/records").select(*ACQUISITIONS.names)
+    return attribute_sources(read_table(spark, source, "subscribers"), records, as_of).select(*ATTRIBUTED_COLUMNS)

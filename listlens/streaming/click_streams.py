@@ -9,7 +9,7 @@ its own output instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -17,35 +17,34 @@ from listlens.operators.prepare import clean_clicks
 from listlens.sources.schemas import CLICK_EVENTS, TABLE_SCHEMAS
 from listlens.sources.tables import read_table
 
-# Tasks, and so files per micro-batch, that one click date is spread over.
-DATE_SPREAD = 4
+# Tasks, and so files per micro-batch, that one click date is spread over by default.
+DATE_SPREAD = 8
+# Input files that a micro-batch takes by default, so that a first run and a retry are bounded.
+FILES_PER_BATCH = 200
 CLEAN_CLICK_SCHEMA = StructType([
     CLICK_EVENTS["email"], StructField("email_key", CLICK_EVENTS["email"].dataType, True),
     CLICK_EVENTS["issue_name"], CLICK_EVENTS["clicked_at"], StructField("click_date", DateType(), True),
 ])
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A streaming read of the files named like `name`*.parquet in folder, with the declared schema."""
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+def stream_table(spark: SparkSession, folder: str, name: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """A streaming read of one table, stored as a file or as a folder of part files."""
+    # The source lists the files of a pattern's matches; [.] makes a plain name a pattern.
+    return (spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+            .parquet(f"{folder.rstrip('/')}/{name}[.]parquet"))
 
 
-def ingest_clicks(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
+def ingest_clicks(spark: SparkSession, source: str, out: str, max_files: int = FILES_PER_BATCH,
+                  spread: int = DATE_SPREAD) -> DataFrame:
     """Append clean clicks to a table partitioned by click date; returns the table.
 
     Runs until the files present at start are processed (availableNow), so a
     scheduler can call it repeatedly; rows are never lost or written twice.
     """
     clean = clean_clicks(stream_table(spark, source, "click_events", max_files))
-    # Rows of one date go to a few tasks (date plus a small hash salt): folders are
-    # written in parallel, a busy date still spreads over DATE_SPREAD tasks, and
-    # each batch adds at most DATE_SPREAD files per date.
-    spread = F.pmod(F.xxhash64("email_key"), F.lit(DATE_SPREAD))
-    query = (clean.repartition("click_date", spread).writeStream.format("parquet")
+    # Rows of one date go to up to `spread` tasks, by a hash of the whole click, so that
+    # one mailbox's clicks are spread too; each batch adds as many files per date at most.
+    query = (clean.repartition("click_date", date_salt(spread)).writeStream.format("parquet")
              .option("checkpointLocation", f"{out}/_checkpoint")
              .partitionBy("click_date")
              .trigger(availableNow=True)
@@ -55,7 +54,12 @@ def ingest_clicks(spark: SparkSession, source: str, out: str, max_files: int | N
             .select(*[f.name for f in CLEAN_CLICK_SCHEMA.fields]))
 
 
-def daily_click_counts(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
+def date_salt(spread: int) -> Column:
+    """The part of its date that a click is written with, from 0 to spread - 1."""
+    return F.pmod(F.xxhash64("email_key", "clicked_at", "issue_name"), F.lit(spread))
+
+
+def daily_click_counts(spark: SparkSession, source: str, out: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Keep per-day click counts, with and without Sunday-send clicks, current as files arrive.
 
     The running totals live in the streaming state (one row per date, so the
@@ -75,6 +79,9 @@ def daily_click_counts(spark: SparkSession, source: str, out: str, max_files: in
     totals = flagged.groupBy(F.to_date("clicked_at").alias("click_date")).agg(
         F.count(F.lit(1)).alias("clicks"), F.count_if(F.col("not_sunday")).alias("clicks_no_ss"))
 
+    # Without events there is no batch, and the table is empty.
+    spark.createDataFrame([], totals.schema).write.mode("overwrite").parquet(f"{out}/updates/batch_id=-1")
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
 

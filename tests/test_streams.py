@@ -20,32 +20,35 @@ from tests.compare import rows_of_spark, same_bag
 
 
 def _landing(src_root: str, name: str, parts: int, static: list[str]) -> tuple[str, list[str]]:
-    """A landing folder with the static tables, and the streamed table cut into part files to add later."""
+    """A landing folder with the static tables and an empty folder for the streamed one, and its part files."""
     folder = tempfile.mkdtemp(prefix="landing-")
     for t in static:
         pq.write_table(pq.read_table(f"{src_root}/{t}.parquet"), f"{folder}/{t}.parquet")
+    os.mkdir(f"{folder}/{name}.parquet")
+    # A neighbour whose name begins like the table's.
+    pq.write_table(pq.read_table(f"{src_root}/{name}.parquet"), f"{folder}/{name}_old.parquet")
     table = pq.read_table(f"{src_root}/{name}.parquet")
     step = -(-table.num_rows // parts)
     staged = tempfile.mkdtemp(prefix="staged-")
     files = []
     for i in range(parts):
-        path = f"{staged}/{name}_{i:03d}.parquet"
+        path = f"{staged}/part-{i:05d}.parquet"
         pq.write_table(table.slice(i * step, step), path)
         files.append(path)
     return folder, files
 
 
-def _arrive(folder: str, files: list[str]) -> None:
+def _arrive(folder: str, name: str, files: list[str]) -> None:
     for f in files:
-        os.link(f, f"{folder}/{os.path.basename(f)}")
+        os.link(f, f"{folder}/{name}.parquet/{os.path.basename(f)}")
 
 
 def test_click_ingest_resumes_without_loss_or_duplicates(spark, odd):
     folder, files = _landing(odd, "click_events", 4, ["campaigns"])
     out = tempfile.mkdtemp(prefix="ingest-")
-    _arrive(folder, files[:2])
+    _arrive(folder, "click_events", files[:2])
     click_streams.ingest_clicks(spark, folder, out, max_files=1)
-    _arrive(folder, files[2:])
+    _arrive(folder, "click_events", files[2:])
     got = click_streams.ingest_clicks(spark, folder, out, max_files=1)
     want = clean_clicks(read_table(spark, odd, "click_events"))
     assert same_bag(rows_of_spark(got), rows_of_spark(want))
@@ -54,9 +57,9 @@ def test_click_ingest_resumes_without_loss_or_duplicates(spark, odd):
 def test_daily_counts_include_late_rows_after_restart(spark, odd):
     folder, files = _landing(odd, "click_events", 4, ["campaigns"])
     out = tempfile.mkdtemp(prefix="daily-")
-    _arrive(folder, files[:3])
+    _arrive(folder, "click_events", files[:3])
     click_streams.daily_click_counts(spark, folder, out, max_files=2)
-    _arrive(folder, files[3:])
+    _arrive(folder, "click_events", files[3:])
     got = click_streams.daily_click_counts(spark, folder, out, max_files=2)
     flagged = flag_sunday_clicks(read_table(spark, odd, "click_events"), read_table(spark, odd, "campaigns"))
     want = (flagged.filter(F.col("clicked_at").isNotNull())
@@ -68,9 +71,36 @@ def test_daily_counts_include_late_rows_after_restart(spark, odd):
 def test_attribution_upsert_matches_batch_attribution(spark, odd):
     folder, files = _landing(odd, "acquisitions", 3, ["subscribers"])
     out = tempfile.mkdtemp(prefix="attr-")
-    _arrive(folder, files[:1])
+    _arrive(folder, "acquisitions", files[:1])
     attribution_updates.upsert_attribution(spark, folder, out)
-    _arrive(folder, files[1:])
+    _arrive(folder, "acquisitions", files[1:])
     got = attribution_updates.upsert_attribution(spark, folder, out, max_files=1)
     want = attribute_sources(read_table(spark, odd, "subscribers"), read_table(spark, odd, "acquisitions"))
     assert same_bag(rows_of_spark(got.select(*ATTRIBUTED_COLUMNS)), rows_of_spark(want))
+
+
+def test_streams_of_single_files_and_without_rows(spark, odd):
+    """A table may be one file, and a folder without part files is an empty table."""
+    got = click_streams.ingest_clicks(spark, odd, tempfile.mkdtemp(prefix="ingest-"))
+    assert same_bag(rows_of_spark(got), rows_of_spark(clean_clicks(read_table(spark, odd, "click_events"))))
+    folder, _ = _landing(odd, "click_events", 1, ["campaigns"])
+    assert click_streams.daily_click_counts(spark, folder, tempfile.mkdtemp(prefix="daily-")).count() == 0
+
+
+def test_attribution_follows_later_dates_and_new_subscribers(spark, odd):
+    folder, files = _landing(odd, "acquisitions", 2, [])
+    people = pq.read_table(f"{odd}/subscribers.parquet")
+    pq.write_table(people.slice(0, people.num_rows // 2), f"{folder}/subscribers.parquet")
+    out = tempfile.mkdtemp(prefix="attr-")
+    _arrive(folder, "acquisitions", files)
+    attribution_updates.upsert_attribution(spark, folder, out, "2025-06-01")
+    pq.write_table(people, f"{folder}/subscribers.parquet")
+    spark.catalog.refreshByPath(folder)
+    got = attribution_updates.upsert_attribution(spark, folder, out, "2026-05-22")
+    want = attribute_sources(read_table(spark, odd, "subscribers"), read_table(spark, odd, "acquisitions"), "2026-05-22")
+    assert same_bag(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_one_mailbox_is_spread_over_tasks(spark):
+    clicks = spark.range(1000).selectExpr("'scan@a.example' as email_key", "timestamp_seconds(id) as clicked_at", "'Issue 1' as issue_name")
+    assert clicks.select(click_streams.date_salt(8).alias("s")).distinct().count() == 8
