@@ -163,30 +163,27 @@ def acquisition_quality(attributed: DataFrame, click_events: DataFrame, as_of=DE
     """Per channel and window: subscribers, clickers, clicks and early churn, top `limit` by size.
 
     Clicks are reduced to one row per e-mail key before the join, so the join
-    shuffles at most one row per clicker however many clicks a key has.
+    shuffles at most one row per clicker however many clicks a key has.  All windows
+    are counted in one aggregate per channel and unfolded after it.
     """
     as_of = as_date(as_of)
-    people = attributed.filter(F.col("in_base") & ~is_blank("email"))
-    per_key = clicks_per_key(click_events, as_of)
-    rows = people.join(per_key, "email_key", "left")
-    eff = F.col("effective_date")
-    windows = [F.struct(F.lit("all").alias("window"), F.lit(True).alias("ok"),
-                        F.coalesce("clicks_all", F.lit(0)).alias("clicks"))]
-    for w in QUALITY_WINDOWS:
-        windows.append(F.struct(
-            F.lit(str(w)).alias("window"),
-            F.coalesce(eff >= F.lit(as_of - dt.timedelta(days=w)), F.lit(False)).alias("ok"),
-            F.coalesce(f"clicks_{w}", F.lit(0)).alias("clicks")))
-    life = F.datediff(F.to_date("date_unsubscribed"), eff)
-    churned = (F.col("state") == "Unsubscribed") & F.col("date_unsubscribed").isNotNull()
-    agg = (rows.select("source_label", "state", "date_unsubscribed", "effective_date",
-                       F.inline(F.array(*windows)))
-           .filter("ok")
-           .groupBy("window", "source_label").agg(
-               F.count(F.lit(1)).alias("subscribers"),
-               F.count_if(F.col("clicks") > 0).alias("clickers"),
-               F.sum("clicks").cast("bigint").alias("clicks"),
-               *[_count_if(churned & (life <= n)).alias(f"churned_{n}d") for n in QUALITY_WINDOWS]))
+    rows = (attributed.filter(F.col("in_base") & ~is_blank("email"))
+            .join(clicks_per_key(click_events, as_of), "email_key", "left")
+            .withColumn("_life", F.expr(
+                "if(state = 'Unsubscribed', datediff(to_date(date_unsubscribed), effective_date), null)")))
+    counts, windows = [], []
+    for w in ("all", *QUALITY_WINDOWS):
+        inside = "true" if w == "all" else f"effective_date >= date'{as_of - dt.timedelta(days=w)}'"
+        measures = {
+            "subscribers": f"count_if({inside})",
+            "clickers": f"count_if({inside} and clicks_{w} > 0)",
+            "clicks": f"coalesce(sum(if({inside}, clicks_{w}, 0)), 0)",
+            **{f"churned_{n}d": f"count_if({inside} and _life <= {n})" for n in QUALITY_WINDOWS}}
+        counts += [F.expr(count).alias(f"{name}_in_{w}") for name, count in measures.items()]
+        fields = ", ".join(f"'{name}', {name}_in_{w}" for name in measures)
+        windows.append(f"named_struct('window', '{w}', {fields})")
+    agg = (rows.groupBy("source_label").agg(*counts)
+           .selectExpr("source_label", f"inline(array({', '.join(windows)}))").filter("subscribers > 0"))
     ranked = agg.withColumn("_rn", F.row_number().over(
         Window.partitionBy("window").orderBy(F.desc("subscribers"), F.asc("source_label"))))
     return (ranked.filter(F.col("_rn") <= limit).select(

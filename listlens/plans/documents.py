@@ -73,9 +73,9 @@ def assemble(sections: DataFrame) -> DataFrame:
 
 
 def publish_snapshot(document: DataFrame, path: str, dry_run: bool = False) -> None:
-    """Write the one-row document as a JSON text file (one part file) under path."""
+    """Write the one-row document as a JSON text file (one part file) to the new folder path."""
     if not dry_run:
-        document.select("document").coalesce(1).write.mode("overwrite").text(path)
+        document.select("document").coalesce(1).write.text(path)
 
 
 def write_sections(spark: SparkSession, items: list[tuple], out: str, workers: int = 8) -> DataFrame:
@@ -83,11 +83,17 @@ def write_sections(spark: SparkSession, items: list[tuple], out: str, workers: i
 
     Sections are independent, so their jobs run concurrently from a few driver
     threads and share the executors; each writes its one row under its
-    position.  Returns the written (pos, key, json) table.
+    position.  A section of kind 'table' is as long as its input, so its rows go to a
+    Parquet table beside the document, which gives the table's path and number of rows.
+    Returns the written (pos, key, json) table.
     """
     def run(pos: int, key: str, build, kind: str) -> None:
-        (_as_section(spark, key, pos, build(), kind).write.mode("overwrite")
-         .parquet(f"{out}/sections/part={pos:03d}"))
+        report = build()
+        if kind == "table":
+            path = f"{out}/tables/{key}"
+            report.write.parquet(path)
+            report = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(path).alias("table"), "rows")
+        _as_section(spark, key, pos, report, kind).write.parquet(f"{out}/sections/part={pos:03d}")
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
         for done in [pool.submit(run, pos, key, build, kind) for pos, (key, build, kind) in enumerate(items)]:
@@ -132,11 +138,11 @@ def metrics_sections(spark: SparkSession, root: str, work: str, as_of=DEFAULT_AS
         ("acquisition_quality", lambda: quality.orderBy("window", F.desc("subscribers"), "source_label"), "many"),
         ("utm_clicks_performance", lambda: audience.source_click_performance(attributed, t["click_totals"]), "many"),
         ("campaign_kpis", lambda: campaigns.campaign_kpis(camps, as_of), "one"),
-        ("campaign_table", lambda: campaigns.campaign_table(camps, as_of), "many"),
+        ("campaign_table", lambda: campaigns.campaign_table(camps, as_of), "table"),
         ("campaign_trend", lambda: campaigns.campaign_trend(camps, as_of), "many"),
         ("content_summary", lambda: content.content_summary(t["placements"]), "one"),
         ("top_articles", lambda: content.top_articles(t["placements"]), "many"),
-        ("content_drill_table", lambda: drill, "many"),
+        ("content_drill_table", lambda: drill, "table"),
         ("placement_type_trend", lambda: content.placement_type_trend(t["placements"]), "many"),
         ("quiz_kpis", lambda: persona.quiz_kpis(quiz, subs, as_of), "one"),
         ("quiz_age_dist", lambda: persona.age_distribution(quiz), "many"),
@@ -170,7 +176,7 @@ def _as_section(spark: SparkSession, key: str, pos: int, df: DataFrame, kind: st
         return df.select(F.lit(pos).alias("pos"), F.lit(key).alias("key"),
                          F.to_json(F.struct(F.col("v").alias("v")), JSON_OPTIONS).alias("_o")) \
             .select("pos", "key", F.regexp_extract("_o", r'^\{"v":(.*)\}$', 1).alias("json"))
-    return section(key, pos, df, single=(kind == "one"))
+    return section(key, pos, df, single=kind in ("one", "table"))
 
 
 def publish_metrics(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -231,12 +237,8 @@ def comparison_sections(spark: SparkSession, root: str, work: str, as_of=DEFAULT
 def publish_comparison(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Publish the comparison document, or an error document when no send has launched."""
     as_of = as_date(as_of)
-    launched = prepare.campaigns_flagged(read_table(spark, root, "campaigns"), "is_launched", as_of)
-    has_launched = launched.select(F.count(F.lit(1)) > 0).scalar()
-    error = spark.range(1).select(F.to_json(F.struct(
-        F.lit(as_of.isoformat()).alias("data_as_of"),
-        F.lit("no launched campaigns").alias("error"))).alias("_e"))
-    doc = assemble(write_sections(spark, comparison_sections(spark, root, out, as_of), out))
-    final = doc.select(F.when(has_launched, F.col("document"))
-                       .otherwise(error.select(F.first("_e")).scalar()).alias("document"))
-    return _publish(spark, final, out)
+    if prepare.campaigns_flagged(read_table(spark, root, "campaigns"), "is_launched", as_of).isEmpty():
+        return _publish(spark, spark.range(1).select(F.to_json(F.struct(
+            F.lit(as_of.isoformat()).alias("data_as_of"),
+            F.lit("no launched campaigns").alias("error"))).alias("document")), out)
+    return _publish(spark, assemble(write_sections(spark, comparison_sections(spark, root, out, as_of), out)), out)

@@ -26,11 +26,13 @@ from listlens.operators import (
 )
 from listlens.plans import documents
 from listlens.settings import DEFAULT_AS_OF, as_date
-from listlens.sources.storage import job_folder, run_folder
+from listlens.sources.storage import edition_folder, job_folder, run_folder
 from listlens.sources.tables import read_table, write_conformed
 from listlens.streaming import attribution_updates, click_streams
 
 AS_OF_SETTING = "listlens.as_of"
+#: Session setting that names a table written by attribute_sources, for the reports by channel.
+ATTRIBUTED_SETTING = "listlens.attributed"
 
 
 def as_of(spark: SparkSession):
@@ -42,10 +44,16 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def _attributed(spark: SparkSession, root: str) -> DataFrame:
+def _attribute(spark: SparkSession, root: str) -> DataFrame:
     return attribution.attribute_sources(_t(spark, root, "subscribers"), _t(spark, root, "acquisitions"), as_of(spark))
 
 
+def _attributed(spark: SparkSession, root: str) -> DataFrame:
+    """Attributed subscribers: the table that listlens.attributed names, else computed from the extracts."""
+    stored = spark.conf.get(ATTRIBUTED_SETTING, None)
+    return spark.read.parquet(stored) if stored else _attribute(spark, root)
+
+
 def _drill(spark: SparkSession, root: str) -> DataFrame:
     return content.content_drill(_t(spark, root, "placements"), _t(spark, root, "articles"), as_of(spark))
 
@@ -88,8 +96,8 @@ def acquisition_records(spark, root):
 
 def attribute_sources(spark, root):
     """Attribute every subscriber and write the attributed table for later reports."""
-    target = job_folder(spark, "attributed")
-    _attributed(spark, root).write.parquet(target)
+    target = edition_folder(spark, "attributed")
+    _attribute(spark, root).write.parquet(target)
     return spark.read.parquet(target).select(*attribution.ATTRIBUTED_COLUMNS)
 
 
@@ -464,11 +472,11 @@ def digest_source_mix(spark, root):
 # ---------------------------------------------------------------- documents and streams
 
 def metrics_snapshot(spark, root):
-    return documents.publish_metrics(spark, root, job_folder(spark, "metrics"), as_of(spark))
+    return documents.publish_metrics(spark, root, edition_folder(spark, "metrics"), as_of(spark))
 
 
 def comparison_snapshot(spark, root):
-    return documents.publish_comparison(spark, root, job_folder(spark, "comparison"), as_of(spark))
+    return documents.publish_comparison(spark, root, edition_folder(spark, "comparison"), as_of(spark))
 
 
 def click_ingest_stream(spark, root):

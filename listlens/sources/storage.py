@@ -8,6 +8,7 @@ own, which is then also registered as the checkpoint directory.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -36,13 +37,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """The folder of a job's output: below listlens.output, the same in each run, if that is set.
 
-    There a stream resumes and a document replaces the one before.  Otherwise it is a
-    fresh folder for this run.
+    There a stream resumes.  Otherwise it is a fresh folder for this run.
     """
     output = spark.conf.get(OUTPUT_SETTING, None)
     return f"{output.rstrip('/')}/{job}" if output else run_folder(spark, job)
 
 
+def edition_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for what this run publishes, in the job's folder.
+
+    Editions are named by their time in UTC: the last by name is the current one.  Earlier
+    ones stay, so a reader never meets a half-replaced document.
+    """
+    return f"{job_folder(spark, job)}/edition={dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}"
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -49,7 +49,7 @@ def load_tables(spark: SparkSession, root: str, *, check: bool = True) -> dict[s
 
 
 def write_conformed(spark: SparkSession, root: str, out_root: str, workers: int = 4) -> DataFrame:
-    """Write every raw table, unchanged and with its declared schema, under out_root.
+    """Write every raw table, unchanged and with its declared schema, to a new folder under out_root.
 
     The tables are checked and written as independent jobs, a few at a time.
     Returns one row per table with the number of rows in the written copy,
@@ -57,7 +57,7 @@ def write_conformed(spark: SparkSession, root: str, out_root: str, workers: int
     """
     def copy(name: str) -> DataFrame:
         target = f"{out_root.rstrip('/')}/{name}"
-        read_table(spark, root, name, check=True).write.mode("overwrite").parquet(target)
+        read_table(spark, root, name, check=True).write.parquet(target)
         return (spark.read.schema(TABLE_SCHEMAS[name]).parquet(target)
                 .agg(F.count(F.lit(1)).alias("row_count"))
                 .select(F.lit(name).alias("table_name"), "row_count"))

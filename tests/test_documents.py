@@ -34,7 +34,10 @@ def test_metrics_document_round_trip(spark, sf001):
     doc = json.loads(reports.metrics_snapshot(spark, sf001).first().document)
     assert len(doc) == 39 and doc["data_as_of"] == "May 22, 2026"
     assert doc["subscriber_overview"] == _rows(reports.subscriber_overview(spark, sf001))[0]
-    assert _section(doc, "campaign_table") == _rows(reports.campaign_table(spark, sf001))
+    for key, report in (("campaign_table", reports.campaign_table), ("content_drill_table", reports.content_drill)):
+        beside = spark.read.parquet(doc[key]["table"])
+        assert sorted(map(str, _rows(beside))) == sorted(map(str, _rows(report(spark, sf001))))
+        assert doc[key]["rows"] == beside.count() > 0
     assert _section(doc, "survival_curve") == _rows(reports.survival_curve(spark, sf001))
     heat = _section(doc, "cohort_heatmap")
     assert heat == _rows(reports.cohort_heatmap(spark, sf001))

@@ -101,6 +101,59 @@ def test_quiz_takers_per_channel(spark):
     assert [r.subscribers for r in audience.quiz_takers_by_channel(twice, spark.createDataFrame([], ACQUISITIONS)).collect()] == [6]
 
 
+ATTRIBUTED = "email string, email_key string, state string, in_base boolean, date_unsubscribed timestamp_ntz, source_label string, effective_date date"
+
+
+def attributed_people(spark):
+    day = dt.date
+    return spark.createDataFrame([
+        ("a@a.example", "a@a.example", "Active", True, None, "Meta", day(2026, 5, 10)),
+        ("b@a.example", "b@a.example", "Unsubscribed", True, dt.datetime(2026, 2, 10, 8), "Meta", day(2026, 1, 1)),
+        ("c@a.example", "c@a.example", "Active", True, None, "Organic", None),
+        (" ", "", "Active", True, None, "Organic", day(2026, 5, 10)),
+        ("e@a.example", "e@a.example", "Active", False, None, "Organic", day(2026, 5, 10)),
+    ], ATTRIBUTED)
+
+
+def test_acquisition_quality_by_window(spark):
+    """b left after 40 days; a joined within 30 days and has one click within them, one before."""
+    clicks = table(spark, "click_events", [
+        {"email": "A@a.example", "clicked_at": dt.datetime(2026, 5, 12)}, {"email": "a@a.example", "clicked_at": dt.datetime(2026, 1, 1)},
+        {"email": "e@a.example", "clicked_at": dt.datetime(2026, 5, 12)}])
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in audience.acquisition_quality(attributed_people(spark), clicks).collect()}
+    recent = (1, 1, 1, 1.0, 100.0, 0, 0, 0, 0.0, 0.0, 0.0)
+    assert found == {
+        ("all", "Meta"): (2, 1, 2, 1.0, 50.0, 0, 1, 1, 0.0, 50.0, 50.0),
+        ("all", "Organic"): (1, 0, 0, 0.0, 0.0, 0, 0, 0, 0.0, 0.0, 0.0),
+        ("30", "Meta"): recent, ("60", "Meta"): recent, ("90", "Meta"): recent}
+
+
+def test_clicks_of_all_addresses_of_a_channel(spark):
+    totals = table(spark, "click_totals", [
+        {"email_address": "a@a.example", "unique_clicks": 3, "non_unique_clicks": 5},
+        {"email_address": " A@a.example", "unique_clicks": 2, "non_unique_clicks": 2},
+        {"email_address": "other@a.example", "unique_clicks": 9, "non_unique_clicks": 9}])
+    found = audience.source_click_performance(attributed_people(spark), totals).collect()
+    assert [tuple(r) for r in found] == [("Meta", 2, 5, 7, 2.5)]
+
+
+def test_stored_attribution_feeds_reports_by_channel(spark, odd, tmp_path):
+    computed = sorted(map(str, reports.source_click_performance(spark, odd).collect()))
+    spark.conf.set("listlens.output", str(tmp_path))
+    try:
+        for _ in range(2):
+            reports.attribute_sources(spark, odd)
+        editions = sorted((tmp_path / "attributed").iterdir())
+        assert len(editions) == 2
+        spark.conf.set("listlens.attributed", str(editions[-1]))
+        report = reports.source_click_performance(spark, odd)
+        assert sorted(map(str, report.collect())) == computed
+        assert any("attributed" in f for f in report.inputFiles()) and not any("acquisitions" in f for f in report.inputFiles())
+    finally:
+        spark.conf.unset("listlens.output")
+        spark.conf.unset("listlens.attributed")
+
+
 def test_output_setting_gives_a_lasting_folder(spark, odd, tmp_path):
     spark.conf.set("listlens.output", str(tmp_path))
     try:
