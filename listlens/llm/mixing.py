@@ -20,7 +20,7 @@ SEED = 1
 TOPICS = {
     "empty": "length(trim(text)) = 0",
     "table": "length(text) - length(replace(text, '|', '')) > length(text) / 50",
-    "notice": "lower(substring(text, 1, 200)) rlike 'licen[cs]e|all rights reserved'",
+    "notice": "lower(text) rlike 'licen[cs]e|all rights reserved'",
     "short": "length(text) < 1000",
     "article": "length(text) < 5000",
 }

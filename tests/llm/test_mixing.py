@@ -29,6 +29,11 @@ def test_sample_of_documents(spark, llm_documents):
     assert largest.kept / expected < largest.own / total
 
 
+def test_a_notice_is_one_wherever_its_wording_stands(spark):
+    df = spark.createDataFrame([(1, "word " * 300 + "All rights reserved.", "s", "en"), (2, "word " * 300, "s", "en")], "doc_id int, text string, source string, lang string")
+    assert {r.doc_id: r.topic for r in mix_sources(df).collect()} == {1: "notice", 2: "article"}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None, "x"), (1, None, None, None, "x"), (None, "a b c", "s", None, "y"), (3, "", "none", "en", "z"), (4, "w " * 50_000, "=", "none", "z")]
     df = spark.createDataFrame(rows, "doc_id int, text string, source string, lang string, tokens string")
