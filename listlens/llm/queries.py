@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listlens.llm.decontamination import find_benchmark_items
 from listlens.llm.graded_quality import grade_documents
@@ -10,6 +13,7 @@ from listlens.llm.jaccard_join import jaccard_groups
 from listlens.llm.license_scan import scan_licenses
 from listlens.llm.main_text import extract_main_text
 from listlens.llm.mixing import mix_sources
+from listlens.llm.packing import pack_documents
 from listlens.llm.passage_dedup import repeated_passages
 from listlens.llm.quality_rules import judge_quality
 from listlens.llm.warc import payload_summary, read_archives, write_archives
@@ -67,3 +71,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that documents repeat from others."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document stands in the packed sequences, with a check value of its tokens."""
+    packed = pack_documents(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
