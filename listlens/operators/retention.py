@@ -26,6 +26,10 @@ OVER_A_YEAR = ("365+", 365)
 RETAINED_STATES = ["Active", "Unsubscribed"]
 
 
+#: Label of the curve over all channels of a cohort.
+ALL_CHANNELS = "All (cohort)"
+
+
 def _micros(start: str, end) -> Column:
     end_col = F.col(end) if isinstance(end, str) else end
     return F.timestamp_diff("MICROSECOND", F.col(start), end_col)
@@ -156,7 +160,7 @@ def survival_cohort_totals(by_cohort: DataFrame) -> DataFrame:
     """All-channel curve per cohort month, summing only the groups that passed the size minimum."""
     return (by_cohort.groupBy("cohort_month", "month", "days").agg(
         F.sum("total").cast("bigint").alias("total"), F.sum("alive").cast("bigint").alias("alive"))
-        .select("cohort_month", F.lit("All (cohort)").alias("source_label"), "month", "days",
+        .select("cohort_month", F.lit(ALL_CHANNELS).alias("source_label"), "month", "days",
                 "total", "alive",
                 F.when(F.col("alive").isNotNull(), _rate()).alias("rate"))
         .orderBy(F.desc("cohort_month"), "month"))

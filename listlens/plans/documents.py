@@ -1,244 +1,99 @@
-"""Published documents: the daily metrics snapshot and the six-hourly comparison snapshot.
-
-Each section is a report DataFrame turned into one (position, key, json) row:
-one-row reports become a JSON object, multi-row reports an ordered JSON array
-(rows are numbered after a distributed sort, so no single-partition window is
-needed).  Each section is written as its own small job (several run at once) under the
-run folder, which cuts the wide lineage, and the document is assembled from
-that table and written as one JSON text file.  NULL fields are kept as null.
+"""Building blocks of the published documents, and their publication at a fixed place.
+
+A document's sections come from reports. Each report is packed into one row, whose columns
+are the values of one or more of the document's keys: single values, parallel arrays for
+charts, or lists of records for tables. These rows are computed as small jobs, several at a
+time, and written as (position, section, value) with the value as JSON text.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listlens.operators import (
-    attribution,
-    audience,
-    campaigns,
-    comparison,
-    content,
-    digest,
-    persona,
-    prepare,
-    retention,
-    revenue,
-)
-from listlens.functions.periods import py_add_months
-from listlens.settings import DEFAULT_AS_OF, as_date
-from listlens.sources.tables import read_table
+from listlens.sources.storage import replace_file, run_folder
 
-JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+#: A report packed into one row, built when its job starts.
+Section = Callable[[], DataFrame]
 
 
-def series_payload(series: DataFrame, order_by: str, columns: list[str]) -> DataFrame:
-    """Ordered rows as parallel arrays (labels plus one array per column), NULL slots kept."""
-    rows = F.array_sort(F.collect_list(F.struct(F.col(order_by).alias("_k"), *[F.col(c) for c in columns])))
-    packed = series.agg(rows.alias("_rows"))
+def records(report: DataFrame, columns: dict[str, str], by: tuple[str, ...] = ()) -> DataFrame:
+    """The report's rows, in its order, as one array `rows` of structs; with by, one array for each group.
 
-    def field(name: str):
-        return lambda r: r[name]
+    columns: the SQL expression behind each field. `place` is the place of a group's first row.
+    """
+    numbered = report.withColumn("_i", F.monotonically_increasing_id())
+    values = F.struct(*[F.expr(sql).alias(name) for name, sql in columns.items()])
+    return numbered.groupBy(*by).agg(
+        F.array_sort(F.collect_list(F.struct("_i", values.alias("v")))).getField("v").alias("rows"), F.min("_i").alias("place"))
 
-    return packed.select(
-        F.transform("_rows", lambda r: F.date_format(r["_k"], "yyyy-MM-dd")).alias("labels"),
-        *[F.transform("_rows", field(c)).alias(c) for c in columns])
 
+def arrays(columns: dict[str, str] | list[str]) -> str:
+    """SQL that turns `rows` into one array for each field, all of one length; NULLs keep their places."""
+    return f"struct({', '.join(f'rows.{name} as {name}' for name in columns)})"
 
-def _object(df: DataFrame) -> Column:
-    return F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS)
 
+def charted(report: DataFrame, section: str, columns: dict[str, str]) -> DataFrame:
+    """A section of parallel arrays."""
+    return records(report, columns).select(F.expr(arrays(columns)).alias(section))
 
-def section(key: str, pos: int, df: DataFrame, *, single: bool = False) -> DataFrame:
-    """A report as one (pos, key, json) row: an object for one-row reports, else an ordered array."""
-    if single:
-        return df.select(F.lit(pos).alias("pos"), F.lit(key).alias("key"), _object(df).alias("json"))
-    numbered = df.withColumn("_i", F.monotonically_increasing_id())
-    cols = [c for c in df.columns]
-    items = F.array_sort(F.collect_list(F.struct(F.col("_i"), F.struct(*cols).alias("v"))))
-    return (numbered.agg(items.alias("_items"))
-            .select(F.lit(pos).alias("pos"), F.lit(key).alias("key"),
-                    F.to_json(F.transform("_items", lambda x: x["v"]), JSON_OPTIONS).alias("json")))
 
+def listed(report: DataFrame, section: str, columns: dict[str, str]) -> DataFrame:
+    """A section that is a list of records."""
+    return records(report, columns).select(F.col("rows").alias(section))
 
-def assemble(sections: DataFrame) -> DataFrame:
-    """One row holding the JSON document built from (pos, key, json) rows."""
-    parts = F.array_sort(F.collect_list(F.struct("pos", "key", "json")))
-    body = F.array_join(F.transform(
-        parts, lambda p: F.concat(F.lit('"'), p["key"], F.lit('":'), p["json"])), ",")
-    return sections.agg(F.concat(F.lit("{"), body, F.lit("}")).alias("document"))
 
+def series_payload(series: DataFrame, order_by: str, columns: list[str], key: str | None = None) -> DataFrame:
+    """Rows ordered by a date as parallel arrays: its labels and one for each column, NULL slots kept.
 
-def publish_snapshot(document: DataFrame, path: str, dry_run: bool = False) -> None:
-    """Write the one-row document as a JSON text file (one part file) to the new folder path."""
-    if not dry_run:
-        document.select("document").coalesce(1).write.text(path)
+    With key, a row for each of its values, which holds that value's arrays.
+    """
+    fields = {"labels": f"date_format({order_by}, 'yyyy-MM-dd')"} | {c: c for c in columns}
+    by = (key,) if key else ()
+    return records(series.orderBy(order_by), fields, by).select(*by, *[F.col(f"rows.{name}").alias(name) for name in fields])
 
 
-def write_sections(spark: SparkSession, items: list[tuple], out: str, workers: int = 8) -> DataFrame:
-    """Build and write every section as its own small Spark job, several at a time.
+def weekday_series_payload(by_weekday: DataFrame) -> DataFrame:
+    """The raw click series of each weekday as parallel arrays, a row for each."""
+    fields = {"labels": "label", "days": "date_format(day, 'yyyy-MM-dd')", "clicks": "clicks", "clicks_no_ss": "clicks_no_ss", "is_current": "is_current"}
+    return records(by_weekday.orderBy("day"), fields, ("dow",)).select("dow", *[F.col(f"rows.{name}").alias(name) for name in fields])
 
-    Sections are independent, so their jobs run concurrently from a few driver
-    threads and share the executors; each writes its one row under its
-    position.  A section of kind 'table' is as long as its input, so its rows go to a
-    Parquet table beside the document, which gives the table's path and number of rows.
-    Returns the written (pos, key, json) table.
-    """
-    def run(pos: int, key: str, build, kind: str) -> None:
-        report = build()
-        if kind == "table":
-            path = f"{out}/tables/{key}"
-            report.write.parquet(path)
-            report = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(path).alias("table"), "rows")
-        _as_section(spark, key, pos, report, kind).write.parquet(f"{out}/sections/part={pos:03d}")
+
+def _json(column: str) -> Column:
+    """Any value as JSON text; a NULL is the text null, and NULL fields stay."""
+    wrapped = F.to_json(F.struct(F.col(column).alias("v")), {"ignoreNullFields": "false"})
+    return F.substring(wrapped, 6, F.length(wrapped) - 6)
+
+
+def write_sections(spark: SparkSession, sections: list[Section], workers: int = 8) -> DataFrame:
+    """Compute the sections and return their keys and values: pos, section, value."""
+    out = run_folder(spark, "document-sections")
+
+    def run(pos: int, build: Section) -> None:
+        row = build()
+        keys = [F.struct(F.lit(1000 * pos + i).alias("pos"), F.lit(key).alias("section"), _json(key).alias("value")) for i, key in enumerate(row.columns)]
+        row.select(F.inline(F.array(*keys))).write.parquet(f"{out}/part={pos}")
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        for done in [pool.submit(run, pos, key, build, kind) for pos, (key, build, kind) in enumerate(items)]:
+        for done in [pool.submit(run, pos, build) for pos, build in enumerate(sections)]:
             done.result()
-    return spark.read.parquet(f"{out}/sections").select("pos", "key", "json")
-
-
-def _publish(spark: SparkSession, document: DataFrame, out: str) -> DataFrame:
-    publish_snapshot(document, f"{out}/document")
-    return spark.read.text(f"{out}/document").select(F.col("value").alias("document"))
-
-
-# ---------------------------------------------------------------- metrics document
-
-def metrics_sections(spark: SparkSession, root: str, work: str, as_of=DEFAULT_AS_OF) -> list[tuple]:
-    """(key, builder, kind) per section of the metrics document; builders make the section's report."""
-    as_of = as_date(as_of)
-    t = {n: read_table(spark, root, n) for n in (
-        "subscribers", "acquisitions", "growth_history", "campaigns", "click_events",
-        "click_totals", "placements", "articles", "quiz_responses", "sponsor_lines")}
-    # The attributed table feeds eight sections: write it once and read it back.
-    attribution.attribute_sources(t["subscribers"], t["acquisitions"], as_of).write.parquet(f"{work}/attributed")
-    attributed = spark.read.parquet(f"{work}/attributed")
-    subs, camps = t["subscribers"], t["campaigns"]
-    drill = content.content_drill(t["placements"], t["articles"], as_of)
-    sales = prepare.clean_sponsor_lines(t["sponsor_lines"])
-    growth = audience.growth_series(t["growth_history"], as_of)
-    quality = audience.acquisition_quality(attributed, t["click_events"], as_of)
-    by_cohort = retention.survival_by_cohort(attributed, as_of)
-    heatmap = retention.cohort_heatmap(subs, as_of)
-    quiz = t["quiz_responses"]
-    items = [
-        ("data_as_of", lambda: spark.range(1).select(F.date_format(F.lit(as_of), "MMM d, yyyy").alias("v")), "value"),
-        ("subscriber_overview", lambda: audience.subscriber_overview(subs, as_of), "one"),
-        ("subscriber_engagement_mix", lambda: audience.engagement_mix(subs, as_of), "one"),
-        ("subscriber_states", lambda: audience.state_distribution(subs, as_of), "many"),
-        ("subscriber_monthly", lambda: series_payload(growth.filter("grain = 'month'"), "bucket",
-                                              ["new_subs", "unsubs", "active_count"]), "one"),
-        ("subscriber_growth_series", lambda: growth.orderBy("grain", "bucket"), "many"),
-        ("clicker_buckets", lambda: audience.clicker_buckets(t["click_totals"]), "one"),
-        ("clicker_repeat", lambda: audience.repeat_clickers(t["click_events"], as_of), "many"),
-        ("acquisition_quality", lambda: quality.orderBy("window", F.desc("subscribers"), "source_label"), "many"),
-        ("utm_clicks_performance", lambda: audience.source_click_performance(attributed, t["click_totals"]), "many"),
-        ("campaign_kpis", lambda: campaigns.campaign_kpis(camps, as_of), "one"),
-        ("campaign_table", lambda: campaigns.campaign_table(camps, as_of), "table"),
-        ("campaign_trend", lambda: campaigns.campaign_trend(camps, as_of), "many"),
-        ("content_summary", lambda: content.content_summary(t["placements"]), "one"),
-        ("top_articles", lambda: content.top_articles(t["placements"]), "many"),
-        ("content_drill_table", lambda: drill, "table"),
-        ("placement_type_trend", lambda: content.placement_type_trend(t["placements"]), "many"),
-        ("quiz_kpis", lambda: persona.quiz_kpis(quiz, subs, as_of), "one"),
-        ("quiz_age_dist", lambda: persona.age_distribution(quiz), "many"),
-        ("quiz_gender_dist", lambda: persona.gender_distribution(quiz), "many"),
-        ("quiz_exercise_dist", lambda: persona.exercise_distribution(quiz), "many"),
-        ("quiz_sleep_dist", lambda: persona.sleep_distribution(quiz), "many"),
-        ("quiz_education_dist", lambda: persona.education_distribution(quiz), "many"),
-        ("quiz_marital_dist", lambda: persona.marital_distribution(quiz), "many"),
-        ("quiz_obesity_dist", lambda: persona.obesity_distribution(quiz), "many"),
-        ("revenue_kpis", lambda: revenue.revenue_kpis(sales), "one"),
-        ("line_amount_monthly", lambda: revenue.revenue_monthly(sales, as_of), "many"),
-        ("top_sponsors", lambda: revenue.top_sponsors(sales), "many"),
-        ("sponsor_type_dist", lambda: revenue.sponsor_type_distribution(t["sponsor_lines"]), "many"),
-        ("retention_overall", lambda: retention.retention_overall(subs, as_of), "one"),
-        ("lifespan_dist", lambda: retention.lifespan_distribution(subs, as_of), "many"),
-        ("survival_curve", lambda: retention.survival_curve(subs, as_of), "many"),
-        ("survival_curve_by_source", lambda: retention.survival_by_source(attributed, as_of), "many"),
-        ("survival_curve_cohorts", lambda: by_cohort.unionByName(retention.survival_cohort_totals(by_cohort))
-         .orderBy(F.desc("cohort_month"), "source_label", "month"), "many"),
-        ("monthly_churn", lambda: retention.monthly_churn(subs, camps, as_of), "many"),
-        ("retention_by_source", lambda: retention.retention_by_source(attributed, t["click_totals"], as_of), "many"),
-        ("cohort_heatmap", lambda: heatmap, "many"),
-        ("cohort_table", lambda: retention.cohort_table(subs, camps, as_of), "many"),
-        ("cohort_kpis", lambda: retention.cohort_kpis(heatmap), "one"),
-    ]
-    return items
-
-
-def _as_section(spark: SparkSession, key: str, pos: int, df: DataFrame, kind: str) -> DataFrame:
-    if kind == "value":
-        return df.select(F.lit(pos).alias("pos"), F.lit(key).alias("key"),
-                         F.to_json(F.struct(F.col("v").alias("v")), JSON_OPTIONS).alias("_o")) \
-            .select("pos", "key", F.regexp_extract("_o", r'^\{"v":(.*)\}$', 1).alias("json"))
-    return section(key, pos, df, single=kind in ("one", "table"))
-
-
-def publish_metrics(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Compute every metrics section, write them, and publish the assembled document."""
-    return _publish(spark, assemble(write_sections(spark, metrics_sections(spark, root, out, as_of), out)), out)
-
-
-# ---------------------------------------------------------------- comparison document
-
-def comparison_sections(spark: SparkSession, root: str, work: str, as_of=DEFAULT_AS_OF) -> list[tuple]:
-    """(key, builder, kind) per section of the comparison document."""
-    as_of = as_date(as_of)
-    t = {n: read_table(spark, root, n) for n in (
-        "campaigns", "click_events", "subscribers", "acquisitions", "growth_history", "placements")}
-    camps = t["campaigns"]
-    flagged = prepare.flag_sunday_clicks(t["click_events"], camps)
-    # One daily aggregate of click events feeds all four raw click series.
-    first = min(py_add_months(as_of.replace(day=1), -5), as_of - dt.timedelta(days=7 * 12 + 7))
-    comparison.daily_click_counts(flagged, first, as_of).write.parquet(f"{work}/daily_clicks")
-    daily = spark.read.parquet(f"{work}/daily_clicks")
-    # The attributed table feeds three digest sections: write it once and read it back.
-    attribution.attribute_sources(t["subscribers"], t["acquisitions"], as_of).write.parquet(f"{work}/attributed")
-    attributed = spark.read.parquet(f"{work}/attributed")
-    weekly = digest.weekly_digest(t["subscribers"], camps, t["growth_history"], as_of)
-    sources = digest.top_sources_by_week(attributed, as_of)
-    launched = prepare.campaigns_flagged(camps, "is_launched", as_of)
-    anchor = comparison.anchor_monday(launched)
-    weeks = spark.range(1).select(F.struct(
-        F.lit(as_of.isoformat()).alias("data_as_of"),
-        F.lit((as_of - dt.timedelta(days=2)).isoformat()).alias("launch_cutoff"),
-        anchor.alias("current_week_start"), F.date_add(anchor, 6).alias("current_week_end"),
-        F.date_sub(anchor, 7).alias("previous_week_start"), F.date_sub(anchor, 1).alias("previous_week_end"),
-    ).alias("v")).select("v.*")
-    items = [
-        ("header", lambda: weeks, "one"),
-        ("week_over_week", lambda: comparison.week_over_week(camps, as_of), "many"),
-        ("day_comparison", lambda: comparison.weekday_comparison(camps, as_of), "many"),
-        ("campaigns", lambda: comparison.week_campaign_detail(camps, as_of), "many"),
-        ("weekly_trend", lambda: comparison.weekly_trend(camps, as_of), "many"),
-        ("campaign_clicks_weekly", lambda: comparison.campaign_clicks_weekly(camps, as_of), "many"),
-        ("campaign_clicks_monthly", lambda: comparison.campaign_clicks_monthly(camps, as_of), "many"),
-        ("campaign_clicks_same_weekday", lambda: comparison.campaign_clicks_same_weekday(camps, as_of), "many"),
-        ("campaign_clicks_same_dom", lambda: comparison.campaign_clicks_same_dom(camps, as_of), "many"),
-        ("raw_clicks_same_weekday", lambda: comparison.raw_clicks_same_weekday(flagged, as_of, daily=daily), "many"),
-        ("raw_clicks_by_weekday", lambda: comparison.raw_clicks_by_weekday(flagged, as_of, daily=daily), "many"),
-        ("raw_clicks_weekly", lambda: comparison.raw_clicks_weekly(flagged, as_of, daily=daily), "many"),
-        ("raw_clicks_monthly", lambda: comparison.raw_clicks_monthly(flagged, as_of, daily=daily), "many"),
-        ("weekly_digest", lambda: weekly, "many"),
-        ("top_sources_by_week", lambda: sources, "many"),
-        ("digest_tiles", lambda: digest.digest_tiles(weekly), "many"),
-        ("digest_source_mix", lambda: digest.digest_source_mix(sources, as_of), "many"),
-        ("weekly_source_mix", lambda: digest.weekly_source_mix(attributed, as_of), "many"),
-        ("digest_top_articles", lambda: digest.digest_top_articles(t["placements"], as_of), "many"),
-    ]
-    return items
-
-
-def publish_comparison(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Publish the comparison document, or an error document when no send has launched."""
-    as_of = as_date(as_of)
-    if prepare.campaigns_flagged(read_table(spark, root, "campaigns"), "is_launched", as_of).isEmpty():
-        return _publish(spark, spark.range(1).select(F.to_json(F.struct(
-            F.lit(as_of.isoformat()).alias("data_as_of"),
-            F.lit("no launched campaigns").alias("error"))).alias("document")), out)
-    return _publish(spark, assemble(write_sections(spark, comparison_sections(spark, root, out, as_of), out)), out)
+    return spark.read.parquet(out).select("pos", "section", "value")
+
+
+def assemble(sections: DataFrame) -> DataFrame:
+    """One row with the JSON document that holds all sections, in order."""
+    parts = F.transform(F.array_sort(F.collect_list(F.struct("pos", "section", "value"))), lambda p: F.concat(F.lit('"'), p["section"], F.lit('":'), p["value"]))
+    return sections.agg(F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}")).alias("document"))
+
+
+def publish_snapshot(document: DataFrame, path: str, dry_run: bool = False) -> None:
+    """Make the one-row document the content of the file at path, in place of the last version.
+
+    Readers find the last version there until the new one is complete. If writing fails,
+    it stays and the error is raised.
+    """
+    if not dry_run:
+        replace_file(document.select("document").coalesce(1), path)

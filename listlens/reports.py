@@ -24,7 +24,7 @@ from listlens.operators import (
     retention,
     revenue,
 )
-from listlens.plans import documents
+from listlens.plans import dashboard, documents
 from listlens.settings import DEFAULT_AS_OF, as_date
 from listlens.sources.storage import edition_folder, job_folder, run_folder
 from listlens.sources.tables import read_table, write_conformed
@@ -434,6 +434,10 @@ def raw_clicks_monthly(spark, root):
     return comparison.raw_clicks_monthly(_flagged(spark, root), as_of(spark))
 
 
+def weekday_series_payload(spark, root):
+    return documents.weekday_series_payload(raw_clicks_by_weekday(spark, root))
+
+
 def completed_period_delta(spark, root):
     return comparison.completed_period_delta(raw_clicks_weekly(spark, root), "week_start", "clicks")
 
@@ -472,11 +476,16 @@ def digest_source_mix(spark, root):
 # ---------------------------------------------------------------- documents and streams
 
 def metrics_snapshot(spark, root):
-    return documents.publish_metrics(spark, root, edition_folder(spark, "metrics"), as_of(spark))
+    return dashboard.publish_metrics(spark, root, job_folder(spark, "dashboard"), as_of(spark))
 
 
 def comparison_snapshot(spark, root):
-    return documents.publish_comparison(spark, root, edition_folder(spark, "comparison"), as_of(spark))
+    return dashboard.publish_comparison(spark, root, job_folder(spark, "dashboard"), as_of(spark))
+
+
+def publish_dashboard(spark, root):
+    """Refresh both documents in the folder `dashboard` and return the sections that the dashboard merges."""
+    return dashboard.publish_dashboard(spark, root, job_folder(spark, "dashboard"), as_of(spark))
 
 
 def click_ingest_stream(spark, root):

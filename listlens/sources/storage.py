@@ -12,7 +12,7 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 #: Session setting that names a lasting folder for what jobs publish.
@@ -55,3 +55,25 @@ def edition_folder(spark: SparkSession, job: str) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def replace_file(text: DataFrame, path: str) -> None:
+    """Put the rows of a one-partition table with one text column into the file at path.
+
+    They are written to a new folder beside it and moved there in one step, which takes the
+    place of an earlier version; on an object store without renames this is a copy. If
+    anything fails, the earlier version stays.
+    """
+    spark = text.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    staged = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_staged-{uuid.uuid4().hex[:12]}")
+    text.write.text(staged.toString())
+    files = target.getFileSystem(conf)
+    try:
+        part = files.globStatus(jvm.org.apache.hadoop.fs.Path(staged, "part-*"))[0].getPath()
+        overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), conf).rename(files.makeQualified(part), files.makeQualified(target), overwrite)
+    finally:
+        files.delete(staged, True)

@@ -4,56 +4,104 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from listlens import reports
 from listlens.operators import retention
 from listlens.operators.attribution import attribute_sources
+from listlens.plans.dashboard import publish_dashboard
+from listlens.plans.documents import publish_snapshot, weekday_series_payload
 from listlens.sources.tables import read_table
-from tests.compare import norm
 
 
-def _rows(df):
-    return [{k: norm(v) for k, v in r.asDict().items()} for r in df.collect()]
-
-
-def _value(v):
-    if isinstance(v, str) and len(v) >= 19 and v[10:11] == "T":
-        return dt.datetime.fromisoformat(v).isoformat()
-    return norm(v)
-
-
-def _section(doc, key):
-    return [{k: _value(v) for k, v in r.items()} for r in doc[key]]
-
-
-def test_metrics_document_round_trip(spark, sf001):
-    doc = json.loads(reports.metrics_snapshot(spark, sf001).first().document)
-    assert len(doc) == 39 and doc["data_as_of"] == "May 22, 2026"
-    assert doc["subscriber_overview"] == _rows(reports.subscriber_overview(spark, sf001))[0]
-    for key, report in (("campaign_table", reports.campaign_table), ("content_drill_table", reports.content_drill)):
-        beside = spark.read.parquet(doc[key]["table"])
-        assert sorted(map(str, _rows(beside))) == sorted(map(str, _rows(report(spark, sf001))))
-        assert doc[key]["rows"] == beside.count() > 0
-    assert _section(doc, "survival_curve") == _rows(reports.survival_curve(spark, sf001))
-    heat = _section(doc, "cohort_heatmap")
-    assert heat == _rows(reports.cohort_heatmap(spark, sf001))
-    assert any(v is None for row in heat for v in row.values())  # immature cells stay null
-    monthly = doc["subscriber_monthly"]
-    assert len({len(v) for v in monthly.values()}) == 1
-
-
-def test_comparison_document_round_trip(spark, sf001):
-    doc = json.loads(reports.comparison_snapshot(spark, sf001).first().document)
-    assert doc["header"]["data_as_of"] == "2026-05-22"
-    assert _section(doc, "week_over_week") == _rows(reports.week_over_week(spark, sf001))
-    assert _section(doc, "raw_clicks_weekly") == _rows(reports.raw_clicks_weekly(spark, sf001))
-    assert _section(doc, "weekly_digest") == _rows(reports.weekly_digest(spark, sf001))
-    assert len(doc["raw_clicks_by_weekday"]) == 35
-    assert _section(doc, "weekly_source_mix") == _rows(reports.weekly_source_mix(spark, sf001))
+@pytest.fixture(scope="module")
+def published(spark, sf001):
+    """Both documents after two runs, with the merged sections of the second."""
+    folder = tempfile.mkdtemp(prefix="published-")
+    for _ in range(2):
+        merged = {r.section: r for r in publish_dashboard(spark, sf001, folder).collect()}
+    return folder, merged
+
+
+def _document(folder: str, name: str) -> dict:
+    with open(f"{folder}/{name}.json", encoding="utf-8") as text:
+        return json.load(text)
+
+
+def test_two_runs_leave_one_document_of_each_kind(published):
+    folder, merged = published
+    assert sorted(f for f in os.listdir(folder) if not f.startswith(".")) == ["comparison.json", "metrics.json"]
+    metrics, compared = _document(folder, "metrics"), _document(folder, "comparison")
+    assert (len(metrics), len(compared), len(merged)) == (55, 18, 72)
+    assert metrics["data_as_of"] == "May 22, 2026" and compared["data_as_of"] == "2026-05-22"
+    for section, row in merged.items():
+        assert row.document == ("comparison" if section in compared else "metrics")
+        assert json.loads(row.value) == (compared if section in compared else metrics)[section]
+
+
+def test_metrics_document_holds_the_reports(spark, sf001, published):
+    doc = _document(published[0], "metrics")
+    overview = reports.subscriber_overview(spark, sf001).first()
+    assert (doc["total_subscribers"], doc["active_rate"]) == (overview.total_subscribers, f"{overview.active_rate:.1f}%")
+    kpis = reports.campaign_kpis(spark, sf001).first()
+    assert (doc["total_campaigns"], doc["avg_open_rate"]) == (kpis.total_campaigns, f"{kpis.avg_open_rate:.2f}%")
+    sales = reports.revenue_kpis(spark, sf001).first()
+    assert doc["total_line_amount_fmt"] == f"${round(sales.total_amount):,}"
+    table = reports.campaign_table(spark, sf001).collect()
+    assert [(r["name"], r["recipients"], r["url"]) for r in doc["campaign_table"]] == [(r.name, f"{r.recipients:,}", r.url or "") for r in table]
+    assert [r["unique_clicks"] for r in doc["content_drill_table"]] == [r.unique_clicks for r in reports.content_drill(spark, sf001).collect()]
+    heat = [[r[f"m{m}"] for m in (1, 2, 3, 4, 5, 6, 9, 12)] for r in doc["cohort_heatmap"]]
+    assert heat == [list(r)[2:] for r in reports.cohort_heatmap(spark, sf001).collect()]
+    assert any(v is None for row in heat for v in row)  # immature cells stay null
+    monthly = doc["subscriber_growth_series"]["monthly"]
+    payload = reports.series_payload(spark, sf001).first()
+    assert doc["subscriber_monthly"] == monthly
+    assert [monthly[c] for c in ("new_subs", "unsubs", "active_count")] == [payload.new_subs, payload.unsubs, payload.active_count]
+    quality = doc["acquisition_quality"]["utm_source"]
+    wanted = {(r.window, r.source_label): (r.subscribers, r.clicks) for r in reports.acquisition_quality(spark, sf001).collect()}
+    found = {(w, r["label"]): (r["subscribers"], r["clicks"]) for w, key in (("all", "rows_all"), ("30", "rows_30d"), ("60", "rows_60d"), ("90", "rows_90d")) for r in quality[key]}
+    assert found == wanted
+    curves = {(s["label"], m): (a, r) for s in doc["survival_curve_by_source"]["series"] for m, (a, r) in enumerate(zip(s["alive_counts"], s["rates"], strict=True))}
+    assert curves == {(r.source_label, r.month): (r.alive, r.rate) for r in reports.survival_by_source(spark, sf001).collect()}
+    cohorts = doc["survival_curve_cohorts"]["cohorts"]
+    assert [c["month"] for c in cohorts] == sorted((c["month"] for c in cohorts), reverse=True)
+    assert all(c["series"][0]["label"] == "All (cohort)" and len(c["series"][0]["rates"]) == 13 for c in cohorts)
+
+
+def test_comparison_document_holds_the_reports(spark, sf001, published):
+    doc = _document(published[0], "comparison")
+    weeks = {r.metric: r for r in reports.week_over_week(spark, sf001).collect()}
+    assert doc["week_over_week"]["current"] == {m: r.current for m, r in weeks.items()}
+    assert doc["week_over_week"]["delta"]["avg_open_rate"] == {"value": weeks["avg_open_rate"].delta, "pct_change": None, "unit": "pp"}
+    assert [d["weekday"] for d in doc["day_comparison"]] == ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+    for side in ("current", "previous"):
+        assert sorted(s["name"] for d in doc["day_comparison"] for s in d[f"{side}_campaigns"]) == sorted(s["name"] for s in doc[f"{side}_campaigns"])
+    by_day = {(r.dow, str(r.day)): r.clicks for r in reports.raw_clicks_by_weekday(spark, sf001).collect()}
+    assert {(dow, day): n for dow, s in doc["raw_clicks_by_weekday"].items() for day, n in zip(s["days"], s["clicks"], strict=True)} == by_day
+    articles = reports.digest_top_articles(spark, sf001).where("type = 'sponsor'").collect()
+    assert [a["title"] for a in doc["weekly_digest"]["top_sponsors_this_week"]] == [a.title for a in articles]
+
+
+def test_a_failed_write_keeps_the_last_version(spark):
+    path = tempfile.mkdtemp(prefix="kept-") + "/document.json"
+    publish_snapshot(spark.sql("select 'first' as document"), path)
+    with pytest.raises(Exception, match="no new version"):
+        publish_snapshot(spark.sql("select raise_error('no new version') || id as document from range(1)"), path)
+    publish_snapshot(spark.sql("select 'skipped' as document"), path, dry_run=True)
+    with open(path, encoding="utf-8") as text:
+        assert text.read() == "first\n"
+
+
+def test_weekday_series_keep_their_places(spark):
+    rows = [(dt.date(2026, 5, d), dow, str(d), n, None, False) for d, dow, n in ((11, "Mon", 4), (4, "Mon", 0), (5, "Tue", 7), (12, "Tue", 1))]
+    clicks = spark.createDataFrame(rows, "day date, dow string, label string, clicks bigint, clicks_no_ss bigint, is_current boolean")
+    found = {r.dow: (r.labels, r.days, r.clicks, r.clicks_no_ss) for r in weekday_series_payload(clicks).collect()}
+    assert found == {"Mon": (["4", "11"], ["2026-05-04", "2026-05-11"], [0, 4], [None, None]), "Tue": (["5", "12"], ["2026-05-05", "2026-05-12"], [7, 1], [None, None])}
 
 
 def test_approximate_median_is_a_near_middle_value(spark, sf001):
