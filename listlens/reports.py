@@ -11,16 +11,20 @@ checkpoint directory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listlens.operators import (
     attribution,
     audience,
     campaigns,
+    churn_risk as risk,
+    clicks,
     comparison,
     content,
     digest,
     persona,
     prepare,
+    profiles,
     retention,
     revenue,
 )
@@ -49,9 +53,18 @@ def _attribute(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _attributed(spark: SparkSession, root: str) -> DataFrame:
-    """Attributed subscribers: the table that listlens.attributed names, else computed from the extracts."""
-    stored = spark.conf.get(ATTRIBUTED_SETTING, None)
-    return spark.read.parquet(stored) if stored else _attribute(spark, root)
+    """Attributed subscribers: the table that listlens.attributed names, else computed from the extracts.
+
+    A table of another report date is refused, as its lifecycle columns would be wrong.
+    """
+    path = spark.conf.get(ATTRIBUTED_SETTING, None)
+    if not path:
+        return _attribute(spark, root)
+    stored = spark.read.parquet(path)
+    row = stored.select("as_of").first()
+    if row and row.as_of != as_of(spark):
+        raise ValueError(f"{path} was attributed for {row.as_of}, not for the report date {as_of(spark)}")
+    return stored.drop("as_of")
 
 
 def _drill(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +110,7 @@ def acquisition_records(spark, root):
 def attribute_sources(spark, root):
     """Attribute every subscriber and write the attributed table for later reports."""
     target = edition_folder(spark, "attributed")
-    _attribute(spark, root).write.parquet(target)
+    _attribute(spark, root).withColumn("as_of", F.lit(as_of(spark))).write.parquet(target)
     return spark.read.parquet(target).select(*attribution.ATTRIBUTED_COLUMNS)
 
 
@@ -174,6 +187,15 @@ def channel_click_trend(spark, root):
     return audience.channel_click_trend(prepare.clean_clicks(_t(spark, root, "click_events")), _attributed(spark, root))
 
 
+def subscriber_profiles(spark, root):
+    return profiles.subscriber_profiles(
+        *[_t(spark, root, name) for name in ("subscribers", "acquisitions", "click_events", "quiz_responses")], as_of(spark))
+
+
+def churn_risk(spark, root):
+    return risk.churn_risk(_t(spark, root, "subscribers"), _t(spark, root, "click_events"), as_of(spark))
+
+
 def quiz_takers_by_channel(spark, root):
     return audience.quiz_takers_by_channel(_t(spark, root, "subscribers"), _t(spark, root, "acquisitions"), as_of(spark))
 
@@ -216,6 +238,14 @@ def campaigns_with_url(spark, root):
     return campaigns.campaigns_with_url(_t(spark, root, "campaigns"))
 
 
+def click_arrival_curve(spark, root):
+    return clicks.click_arrival_curve(_t(spark, root, "click_events"), _t(spark, root, "campaigns"), as_of(spark))
+
+
+def send_click_audit(spark, root):
+    return clicks.send_click_audit(*[_t(spark, root, name) for name in ("campaigns", "click_events", "placements")])
+
+
 # ---------------------------------------------------------------- content
 
 def content_summary(spark, root):

@@ -47,11 +47,17 @@ def edition_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for what this run publishes, in the job's folder.
 
     Editions are named by their time in UTC: the last by name is the current one.  Earlier
-    ones stay, so a reader never meets a half-replaced document.
+    ones stay, so a reader never meets a half-replaced table.
     """
     return f"{job_folder(spark, job)}/edition={dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}"
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a job has completely written a table to the folder path."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -19,6 +19,10 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+#: Tables found to be as declared, by application and path.
+_checked: set[tuple[str, str]] = set()
+
+
 def _check_physical(spark: SparkSession, path: str, name: str) -> None:
     stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     for field in TABLE_SCHEMAS[name].fields:
@@ -29,21 +33,23 @@ def _check_physical(spark: SparkSession, path: str, name: str) -> None:
                 f"{name}: column {field.name!r} is {stored[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}"
             )
+    _checked.add((spark.sparkContext.applicationId, path))
 
 
-def read_table(spark: SparkSession, root: str, name: str, *, check: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, *, check: bool | None = None) -> DataFrame:
     """Read one raw table with its declared schema.
 
     The stored Parquet schema is compared with the declared one first (a footer
-    read), so a missing or retyped column fails instead of reading as NULL.
+    read), so a missing or retyped column fails instead of reading as NULL. By default that
+    happens once a session; check says whether to do it now.
     """
     path = table_path(root, name)
-    if check:
+    if check or check is None and (spark.sparkContext.applicationId, path) not in _checked:
         _check_physical(spark, path, name)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
-def load_tables(spark: SparkSession, root: str, *, check: bool = True) -> dict[str, DataFrame]:
+def load_tables(spark: SparkSession, root: str, *, check: bool | None = None) -> dict[str, DataFrame]:
     """All ten raw tables, keyed by name."""
     return {name: read_table(spark, root, name, check=check) for name in TABLE_SCHEMAS}
 

@@ -6,6 +6,7 @@ the job runs once per wave on the same output and checkpoint folders.
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -13,7 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from listlens.operators.attribution import ATTRIBUTED_COLUMNS, attribute_sources
-from listlens.operators.prepare import clean_clicks, flag_sunday_clicks
+from listlens.operators.prepare import acquisition_records, clean_clicks, flag_sunday_clicks
+from listlens.sources.schemas import ACQUISITIONS
 from listlens.sources.tables import read_table
 from listlens.streaming import attribution_updates, click_streams
 from tests.compare import rows_of_spark, same_bag
@@ -68,15 +70,38 @@ def test_daily_counts_include_late_rows_after_restart(spark, odd):
     assert same_bag(rows_of_spark(got), rows_of_spark(want))
 
 
-def test_attribution_upsert_matches_batch_attribution(spark, odd):
+def test_attribution_upsert_replaces_only_touched_people(spark, odd):
     folder, files = _landing(odd, "acquisitions", 3, ["subscribers"])
     out = tempfile.mkdtemp(prefix="attr-")
-    _arrive(folder, "acquisitions", files[:1])
-    attribution_updates.upsert_attribution(spark, folder, out)
-    _arrive(folder, "acquisitions", files[1:])
+    people = read_table(spark, odd, "subscribers")
+    for wave in (files[:1], files[1:], []):
+        _arrive(folder, "acquisitions", wave)
+        before = set(glob.glob(f"{out}/attributed-*/*/*.parquet"))
+        got = attribution_updates.upsert_attribution(spark, folder, out, max_files=1)
+        arrived = spark.read.schema(ACQUISITIONS).parquet(f"{folder}/acquisitions.parquet")
+        assert same_bag(rows_of_spark(got.select(*ATTRIBUTED_COLUMNS)), rows_of_spark(attribute_sources(people, arrived)))
+        after = set(glob.glob(f"{out}/attributed-*/*/*.parquet"))
+        # Earlier parts stay as they are; new ones hold only people with new records.
+        assert before <= after and len(glob.glob(f"{out}/attributed-*/batch_id=*")) == 1 + len(os.listdir(f"{folder}/acquisitions.parquet"))
+        if before and wave:
+            written = {r.email_key for r in spark.read.parquet(*(after - before)).select("email_key").distinct().collect()}
+            new = acquisition_records(spark.read.schema(ACQUISITIONS).parquet(*wave)).select("email_key").distinct()
+            assert written and written <= {r.email_key for r in new.collect()}
+        elif before:
+            assert after == before
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, odd):
+    folder, files = _landing(odd, "acquisitions", 2, ["subscribers"])
+    out = tempfile.mkdtemp(prefix="attr-")
+    _arrive(folder, "acquisitions", files)
+    attribution_updates.upsert_attribution(spark, folder, out, max_files=1)
+    # As after a failure between a batch's output and its commit.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{out}/_checkpoint/commits/{name}")
     got = attribution_updates.upsert_attribution(spark, folder, out, max_files=1)
     want = attribute_sources(read_table(spark, odd, "subscribers"), read_table(spark, odd, "acquisitions"))
-    assert same_bag(rows_of_spark(got.select(*ATTRIBUTED_COLUMNS)), rows_of_spark(want))
+    assert same_bag(rows_of_spark(got), rows_of_spark(want))
 
 
 def test_streams_of_single_files_and_without_rows(spark, odd):
