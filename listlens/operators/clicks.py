@@ -1,12 +1,13 @@
-"""How clicks arrive after a send, and how the sources of click counts compare."""
+"""What click events tell: arrival after a send, scanners, sponsors' links, related links, and an audit of the counts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from listlens.functions.keys import email_key, is_blank, stripped, url_key
 from listlens.functions.numeric import round_div
-from listlens.operators.prepare import qualifying_campaigns
+from listlens.operators.prepare import keyed_placements, qualifying_campaigns
 from listlens.settings import DEFAULT_AS_OF, as_date
 
 
@@ -51,3 +52,88 @@ def send_click_audit(campaigns: DataFrame, clicks: DataFrame, placements: DataFr
     rows = sent.unionByName(events, allowMissingColumns=True).unionByName(placed, allowMissingColumns=True)
     merged = rows.groupBy("name").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts], *[F.sum(c).alias(c) for c in sums])
     return merged.select("name", "sends", "reported_clicks", "events", "distinct_events", "placement_clicks")
+
+
+def clean_click_links(clicks: DataFrame) -> DataFrame:
+    """Click events with a time and a non-blank e-mail: email_key, issue_name, clicked_at and link_url."""
+    return clicks.where(F.col("clicked_at").isNotNull() & ~is_blank("email")).select(email_key("email").alias("email_key"), "issue_name", "clicked_at", "link_url")
+
+
+def machine_clicks(clicks: DataFrame, links: int = 3, seconds: int = 10) -> DataFrame:
+    """Clicks and clickers of each issue, with and without those of link scanners.
+
+    A click is a machine's if it lies in a span of at most so many seconds in which its
+    mailbox opened at least so many different links, of any issue. Repeats of a click count
+    again but are no further link; a click without a link counts by its time alone.
+
+    A scanner's mailbox may hold much of the table, so its clicks are looked through hour by
+    hour, those near a border in both hours.
+    """
+    micros, length = seconds * 1_000_000, max(3600, 2 * seconds) * 1_000_000
+    # A few links of a moment are enough to tell whether a span has that many.
+    moments = (
+        clean_click_links(clicks).groupBy("issue_name", "email_key", F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', clicked_at)").alias("at"))
+        .agg(F.count("*").alias("n"), F.slice(F.sort_array(F.collect_set("link_url")), 1, links).alias("some_links")))
+    hours = moments.withColumn("hour", F.explode(F.expr(f"array_distinct(array(floor((at - {micros}) / {length}), floor((at + {micros}) / {length})))")))
+    by_time = Window.partitionBy("email_key", "hour").orderBy("at")
+    opened = F.size(F.array_distinct(F.flatten(F.collect_list("some_links").over(by_time.rangeBetween(0, micros)))))
+    judged = (
+        hours.withColumn("begins_span", opened >= links).withColumn("is_machine", F.max("begins_span").over(by_time.rangeBetween(-micros, 0)))
+        .where(F.expr(f"hour = floor(at / {length})")))
+    by_clicker = judged.groupBy("issue_name", "email_key").agg(
+        F.sum("n").alias("clicks"), F.sum(F.expr("if(is_machine, n, 0)")).alias("machine_clicks"))
+    return by_clicker.groupBy("issue_name").agg(
+        F.sum("clicks").alias("clicks"), F.sum("machine_clicks").alias("machine_clicks"),
+        F.count("*").alias("clickers"), F.count_if(F.col("clicks") > F.col("machine_clicks")).alias("human_clickers"))
+
+
+def sponsor_clicks_by_channel(clicks: DataFrame, placements: DataFrame, attributed: DataFrame) -> DataFrame:
+    """Sponsor-link clicks per subscriber of each acquisition channel.
+
+    A click is on a sponsor's link if its issue placed that link as a sponsor's, however
+    often. People are those in the base, once in each of their channels. Clicks are counted
+    per link and then per person before they meet other tables.
+    """
+    is_link = "issue_name is not null and url_key <> ''"
+    sponsored = keyed_placements(placements).where(F.lower(stripped("type")) == "sponsor").where(is_link).select("issue_name", "url_key").distinct()
+    counted = (
+        clean_click_links(clicks).withColumn("url_key", url_key("link_url")).where(is_link)
+        .groupBy("email_key", "issue_name", "url_key").agg(F.count("*").alias("n")))
+    per_person = counted.join(sponsored, ["issue_name", "url_key"], "left_semi").groupBy("email_key").agg(F.sum("n").alias("n"))
+    people = attributed.where("in_base and email_key <> ''").select("email_key", "source_label").distinct()
+    return (
+        people.join(per_person, "email_key", "left").groupBy("source_label")
+        .agg(F.count("*").alias("subscribers"), F.count("n").alias("sponsor_clickers"), F.coalesce(F.sum("n"), F.lit(0)).alias("sponsor_clicks"))
+        .withColumn("sponsor_clicks_per_subscriber", round_div("sponsor_clicks", "subscribers", 2)))
+
+
+#: Links of a reader that one row pairs with all of that reader's links.
+_LINKS_PER_ROW = 64
+
+
+def also_clicked(clicks: DataFrame, n: int = 5) -> DataFrame:
+    """For each link, the n links whose readers are most alike, by shared over all readers of the two.
+
+    Readers of the same links are counted together first, which merges mailboxes that open
+    everything. A long list of links is dealt out in pieces, so no task pairs all of it.
+    """
+    read = (
+        clicks.where(~is_blank("email")).select(email_key("email").alias("reader"), url_key("link_url").alias("link"))
+        .where("link <> ''").distinct())
+    alike = read.groupBy("reader").agg(F.sort_array(F.collect_list("link")).alias("links")).groupBy("links").agg(F.count("*").alias("readers"))
+    pieces = (
+        alike.withColumn("start", F.explode(F.expr(f"sequence(1, size(links), {_LINKS_PER_ROW})"))).repartition("links", "start")
+        .select("links", "readers", F.explode(F.slice("links", F.col("start"), _LINKS_PER_ROW)).alias("link")))
+    shared = (
+        pieces.select("link", "readers", F.explode("links").alias("related_link"))
+        .groupBy("link", "related_link").agg(F.sum("readers").alias("shared_readers")))
+    # A link shares all of its readers with itself.
+    totals = shared.where("link = related_link")
+    of_link = totals.select("link", F.col("shared_readers").alias("own"))
+    of_related = totals.select("related_link", F.col("shared_readers").alias("others"))
+    ranked = Window.partitionBy("link").orderBy(F.desc("similarity"), F.desc("shared_readers"), "related_link")
+    return (
+        shared.where("link <> related_link").join(of_link, "link").join(of_related, "related_link")
+        .withColumn("similarity", F.expr("shared_readers / (own + others - shared_readers)"))
+        .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= n)
+        .select("link", "rank", "related_link", "shared_readers", "similarity"))

@@ -22,6 +22,7 @@ from listlens.operators import (
     comparison,
     content,
     digest,
+    erasure,
     persona,
     prepare,
     profiles,
@@ -136,6 +137,11 @@ def non_spotlight_campaigns(spark, root):
         "open_rate", "click_rate", "url")
 
 
+def erase_deleted(spark, root):
+    """Write the tables with addresses to a new edition of the folder `without-deleted`."""
+    return erasure.erase_deleted(spark, root, edition_folder(spark, "without-deleted"))
+
+
 # ---------------------------------------------------------------- audience
 
 def subscriber_overview(spark, root):
@@ -246,6 +252,18 @@ def send_click_audit(spark, root):
     return clicks.send_click_audit(*[_t(spark, root, name) for name in ("campaigns", "click_events", "placements")])
 
 
+def machine_clicks(spark, root):
+    return clicks.machine_clicks(_t(spark, root, "click_events"))
+
+
+def sponsor_clicks_by_channel(spark, root):
+    return clicks.sponsor_clicks_by_channel(_t(spark, root, "click_events"), _t(spark, root, "placements"), _attributed(spark, root))
+
+
+def also_clicked(spark, root):
+    return clicks.also_clicked(_t(spark, root, "click_events"))
+
+
 # ---------------------------------------------------------------- content
 
 def content_summary(spark, root):

@@ -58,6 +58,13 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
 
 
+def written_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders of a pattern that hold a completely written table, by name."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern, "_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -1,4 +1,4 @@
-"""Profiles, click arrival and churn risk on made-up people, and the risk's ranking on the test extract."""
+"""Profiles, reports on clicks and churn risk on made-up people, and the risk's ranking on the test extract."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 
 from listlens import reports
 from listlens.operators.churn_risk import churn_risk
-from listlens.operators.clicks import click_arrival_curve
+from listlens.operators.clicks import also_clicked, click_arrival_curve, machine_clicks, sponsor_clicks_by_channel
 from listlens.operators.profiles import subscriber_profiles
 from listlens.sources.tables import read_table
 from tests.test_worked_examples import table
@@ -74,3 +74,37 @@ def test_risk_without_any_leavers(spark):
     people = table(spark, "subscribers", [{"email": "a", "state": "Active", "date_joined": D(2026, 5, 1)}])
     rows = churn_risk(people, table(spark, "click_events", [])).collect()
     assert len(rows) == 1 and 0 <= rows[0].risk <= 1
+
+
+def test_a_scanner_is_known_by_its_links_within_seconds(spark):
+    # The spans cross the border of an hour, and a repeated click is no further link.
+    at = lambda second: dt.datetime(2026, 1, 1, 9, 59, 50) + dt.timedelta(seconds=second)
+    click = lambda email, issue, second, link: {"email": email, "issue_name": issue, "clicked_at": at(second), "link_url": link}
+    clicks = table(spark, "click_events", [
+        click("bot", "a", 5, "1"), click("BOT ", "a", 10, "2"), click("bot", "b", 15, "3"), click("bot", "b", 16, None), click("bot", None, 15, None),
+        click("ann", "a", 0, "1"), click("ann", "a", 0, "1"), click("ann", "a", 2, "2"), click("ann", "a", 10.000001, "3"), click(" ", "a", 1, "1")])
+    found = {r.issue_name: tuple(r)[1:] for r in machine_clicks(clicks).collect()}
+    assert found == {"a": (6, 2, 2, 1), "b": (2, 1, 1, 1), None: (1, 1, 1, 0)}
+
+
+def test_sponsor_clicks_count_once_and_for_each_channel(spark):
+    attributed = spark.createDataFrame(
+        [("ann", "Meta", True), ("ann", "Meta", True), ("ann", "Refind", True), ("bo", "Meta", True), ("cy", "AI", True), ("di", "AI", False), ("", "Meta", True)],
+        "email_key string, source_label string, in_base boolean")
+    slot = lambda issue, url, kind: {"issue_name": issue, "url": url, "type": kind}
+    placements = table(spark, "placements", [
+        slot("i", "https://www.s.example/x?a=1", " Sponsor"), slot("i", "http://s.example/x", "sponsor"), slot("i", "e.example", "editorial"), slot(None, "s.example/x", "sponsor"), slot("i", "", "sponsor")])
+    click = lambda email, issue, url: {"email": email, "issue_name": issue, "link_url": url, "clicked_at": D(2026, 1, 1)}
+    clicks = table(spark, "click_events", [
+        click("Ann", "i", "https://s.example/x/"), click("Ann", "i", "https://s.example/x/"), click("ann", "i", "https://S.example/x?b"), click("ann", "j", "https://s.example/x"),
+        click("bo", "i", "e.example"), click("bo", None, "https://s.example/x"), click("di", "i", "https://s.example/x"), click("cy", "i", ""), click("cy", "i", None)])
+    found = {tuple(r) for r in sponsor_clicks_by_channel(clicks, placements, attributed).collect()}
+    assert found == {("Meta", 2, 1, 3, 1.5), ("Refind", 1, 1, 3, 3.0), ("AI", 1, 0, 0, 0.0)}
+
+
+def test_long_lists_of_links_are_paired_whole(spark):
+    # One reader of 150 links, more than a row pairs at once, and one of two of them.
+    clicks = table(spark, "click_events", [{"email": "bot", "link_url": f"l{i:03}"} for i in range(150)] + [{"email": "ann", "link_url": x} for x in ("l001", "L149?x")])
+    rows = also_clicked(clicks, n=149).collect()
+    assert len(rows) == 150 * 149 and {r.rank for r in rows} == set(range(1, 150))
+    assert {(r.link, r.related_link, r.shared_readers) for r in rows if r.similarity == 1 and r.link in ("l001", "l149")} == {("l001", "l149", 2), ("l149", "l001", 2)}

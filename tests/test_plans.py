@@ -12,7 +12,7 @@ from tests.compare import rows_of_spark, same_bag
 
 # Jobs that write tables or run streams as part of building their result.
 WRITING_JOBS = {"load_tables", "attribute_sources", "metrics_snapshot", "comparison_snapshot", "publish_dashboard",
-                "churn_risk", "click_ingest_stream", "click_daily_counts_stream", "attribution_upsert_stream"}
+                "erase_deleted", "churn_risk", "click_ingest_stream", "click_daily_counts_stream", "attribution_upsert_stream"}
 FORBIDDEN_NODES = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
