@@ -28,7 +28,7 @@ def test_history_of_three_days(spark, tmp_path):
     # What a failed job leaves has no mark of success, and is not read.
     (tmp_path / "history" / "taken=2026-05-09-unfinished").mkdir()
     history = read_history(spark, out)
-    assert sorted((r.email, r.state, r.source, r.valid_from.day, r.valid_to and r.valid_to.day) for r in history.collect()) == [
+    assert sorted(((r.email, r.state, r.source, r.valid_from.day, r.valid_to and r.valid_to.day) for r in history.collect()), key=lambda v: (v[0], v[3])) == [
         ("a", "Active", None, 1, 4), ("a", "Unsubscribed", None, 4, None), ("b", None, None, 1, 2), ("b", None, "x", 2, None),
         ("c", "Active", None, 1, 2), ("c", "Active", None, 4, None), ("d", "Active", None, 2, 4)]
     for day, rows in days.items():
