@@ -76,6 +76,19 @@ class Features:
             out[self.used_columns] = np.add.reduceat(self.column_values * of_scores[self.column_rows], self.column_starts)
         return out
 
+    def rows_with(self, chosen: np.ndarray) -> np.ndarray:
+        """How many of the chosen rows, given as a mask, have each feature."""
+        out = np.zeros(N_WEIGHTS)
+        if len(self.rows):
+            out[self.used_columns] = np.add.reduceat(chosen[self.column_rows].astype(np.int64), self.column_starts)
+        return out
+
+    def only(self, wanted: np.ndarray) -> Features:
+        """The cells of wanted features, given as a mask over all."""
+        keep = wanted[self.columns]
+        rows = np.repeat(self.rows, np.diff(np.append(self.row_starts, len(self.columns))))
+        return Features(rows[keep], self.columns[keep], self.values[keep], self.n_rows)
+
 
 def features(texts: pa.Array) -> Features:
     """The features that linear_scores weighs, for training on a bounded number of texts."""

@@ -64,10 +64,19 @@ def test_grades_order_documents(spark, tables):
     graded = grade_documents(documents, shown.select("doc_id", grade)).join(hidden.select("doc_id", grade), "doc_id")
     rows = {r.grade: r for r in graded.groupBy("grade").agg(F.avg("expected_grade").alias("mean"), F.avg(F.col("selected").cast("int")).alias("share")).collect()}
     assert rows[0]["mean"] < 0.4 < 1 < rows[1]["mean"] + 0.1 < rows[2]["mean"], rows
-    assert rows[0].share < 0.02 and rows[1].share < rows[2].share - 0.1 and rows[2].share > 0.9, rows
+    assert rows[0].share < 0.02 and rows[1].share < 0.1 and rows[2].share > 0.9, rows
     assert np.all(np.diff(thresholds(np.array([1.0, -3.0, 0.5]))) > 0)
 
 
+def test_few_rated_rows_teach_a_telling_word(spark):
+    # Made-up texts: ten of the rated ones have the word that marks the lower grade.
+    words = np.random.default_rng(5).choice([f"word{i}" for i in range(300)], (240, 60))
+    rows = [(i, " ".join(w) + (" awful" if i % 8 == 0 else "")) for i, w in enumerate(words)]
+    ratings = spark.createDataFrame([(i, int(i % 8 > 0)) for i in range(80)], "doc_id bigint, grade int")
+    found = grade_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), ratings, n_grades=2).where("doc_id >= 80").collect()
+    assert not any(r.selected for r in found if r.doc_id % 8 == 0) and np.mean([r.selected for r in found if r.doc_id % 8]) > 0.8
+
+
 def test_grades_without_ratings_and_of_empty_texts(spark):
     none = spark.createDataFrame([], "doc_id bigint, grade int")
     rows = spark.createDataFrame([(1, None, "x"), (None, "", "y"), (1, "a b", "z")], "doc_id int, text string, grade string")
