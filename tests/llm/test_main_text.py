@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import os
 import re
+import time
 
 import pytest
 
@@ -23,6 +24,12 @@ LONG = "It was a long day, and the text went on. There was much to say about it,
     (f"<article><p>{LONG}<!-- <p>no</p> --></p><ul><li>one<li>two</ul></article><p>{LONG}", f"{LONG}\n\none\n\ntwo"),
     (f"<header>Site</header><ul><li><a href=/>Home</a></li><li><a href=/a>About us</a></li></ul><p>{LONG}</p><div class=cookie-notice>{LONG}</div>", LONG),
     ("<article><p title='a > b'>5 &lt; 6 &eacute;&#233;</p></article>", "5 < 6 éé"),
+    (f"<nav>Home</nav><div class='content with-sidebar'><article><h1>A</h1><p>{LONG}</p></article><aside>{LONG}</aside></div><p>Imprint</p>", f"A\n\n{LONG}"),
+    (f"<div><h1>A</h1><p>{LONG}</p><p>{LONG}</p></div><article><a href=/b>More</a><p>Read this too.</p></article>", f"A\n\n{LONG}\n\n{LONG}"),
+    (f"<p title=it's>{LONG}</p>", LONG),
+    (f"<article><p>{LONG}</p><ul><li><a href=/b>A source</a></li></ul></article>", f"{LONG}\n\nA source"),
+    (f"<h2>A</h2><p>{LONG}</p><ul><li>one<li>two</ul>", f"A\n\n{LONG}\n\none\n\ntwo"),
+    (f"<head><title>x</title><body><template><p>{LONG}</p></template><p>{LONG}</p><div id=comments><p>{LONG * 9}</p></div>", LONG),
 ])
 def test_small_pages(page, text):
     assert extract_text(page) == text
@@ -40,6 +47,13 @@ def test_articles_of_the_test_pages(spark, tables):
         assert found[page.page_id].n_chars == len(found[page.page_id].text)
 
 
+def test_deep_nesting_takes_no_longer():
+    start = time.process_time()
+    assert extract_text("<div>" * 16_000 + LONG) == LONG
+    assert extract_text("<b><div class=ad>" * 8_000 + "</b></i>" * 8_000 + LONG) == LONG
+    assert time.process_time() - start < 2
+
+
 def test_missing_values_and_empty_table(spark):
     rows = [(1, None, None, "x"), (None, "u", f"<p>{LONG}</p>", "y"), (1, None, "<p>" * 50_000, "z")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")).collect()
