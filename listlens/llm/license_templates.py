@@ -11,11 +11,58 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-#: Label and template of each recognised notice.
+_BSD_CONDITIONS = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: [[1]] Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. [[2]] Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution.
+"""
+_BSD_ADVERTISING = """
+[[3]] All advertising materials mentioning features or use of this software must display the following acknowledgement:
+This product includes software developed by {{organisation:20}}.
+"""
+_BSD_ENDORSEMENT = """
+[[3]] [[4]] Neither the name of {{owner:15}} nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+"""
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY {{owner:15}} "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO,
+THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL
+{{owner:15}} BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT
+NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+_ISC = """
+Permission to use, copy, modify, and[[/or]] distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS
+PROVIDED "AS IS" AND {{owner:15}} DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES
+OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL {{owner:15}} BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
+CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.
+"""
+_MIT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files [[(the "Software")]], to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
+this permission notice [[(including the next paragraph)]] shall be included in all copies or substantial portions of the
+Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
+TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+{{owner:15}} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+
+#: Label and template of each recognised licence text or notice. A licence text counts with
+#: its whole mandatory wording only, as one changed condition makes another licence of it.
 TEMPLATES = [
     ("all-rights-reserved", "[[Copyright [[c]] {{years and owner:12}}]] All rights reserved"),
     ("apache-2.0", "Licensed under the Apache License [[,]] Version 2.0 [[(the License)]]"),
-    ("bsd", "Redistribution and use in source and binary forms [[,]] with or without modification [[,]] are permitted provided that the following conditions are met"),
+    ("bsd-2-clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
+    ("bsd-3-clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
+    ("bsd-4-clause", _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
     ("cc-by-4.0", "Licensed under [[a]] [[the]] [[Creative Commons]] [[CC]] [[Attribution]] BY 4.0 [[International]]"),
     ("cc-by-4.0", "Licensed under [[a]] [[the]] Creative Commons Attribution 4.0 International [[License]]"),
     ("cc-by-nc-4.0", "Licensed under [[a]] [[the]] [[Creative Commons]] [[CC]] BY-NC 4.0 [[International]]"),
@@ -25,7 +72,8 @@ TEMPLATES = [
     ("cc-by-sa-4.0", "Licensed under [[a]] [[the]] [[Creative Commons]] [[CC]] BY-SA 4.0 [[International]]"),
     ("gpl-2.0", "licensed under the [[terms of the]] GNU General Public License [[,]] [[as published by the Free Software Foundation]] [[,]] version 2"),
     ("gpl-3.0", "licensed under the [[terms of the]] GNU General Public License [[,]] [[as published by the Free Software Foundation]] [[,]] version 3"),
-    ("mit", "Permission is hereby granted [[,]] free of charge [[,]] to any person obtaining a copy of this software and associated documentation files [[(the Software)]] [[,]] to deal in the Software without restriction"),
+    ("isc", _ISC),
+    ("mit", _MIT),
     ("mit", "Licensed under the MIT License"),
     ("mpl-2.0", "subject to the terms of the Mozilla Public License [[,]] v. 2.0"),
 ]

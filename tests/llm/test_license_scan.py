@@ -67,3 +67,18 @@ def test_templates_take_optional_and_replaceable_parts():
 
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id bigint, text string, labels string")).collect() == []
+
+
+def plain_wording(label: str) -> str:
+    """A licence text by its template: optional parts stay, a made-up owner fills the gaps."""
+    template = next(t for name, t in TEMPLATES if name == label and len(t) > 500)
+    return re.sub(r"\{\{.*?\}\}", "the made-up authors", template.replace("[[", "").replace("]]", ""))
+
+
+@pytest.mark.parametrize("label", ["bsd-2-clause", "bsd-3-clause", "bsd-4-clause", "isc", "mit"])
+def test_whole_licence_texts_and_altered_ones(spark, label):
+    text = plain_wording(label).replace("3 4 Neither", "4 Neither")
+    texts = [text, text.replace("\n", " ").upper(), text[: len(text) // 2], text.replace("IN NO EVENT", "It shall be used for Good, not Evil. IN NO EVENT"),
+             text.replace("copyright notice", "notice", 1)]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert [r.labels for r in sorted(found, key=lambda r: r.doc_id)] == [label, label, "", "", ""]
