@@ -14,13 +14,15 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listlens.llm.spans import NON_LETTERS, Words, find_words, text_blocks, window_hashes
+from listlens.llm.components import written
+from listlens.llm.spans import NON_LETTERS, Words, find_words, text_blocks, window_hashes, word_hash
 
 #: Share of an item's own BM25 score that retrieves it.
 LEAST_SCORE = 0.6
@@ -29,9 +31,11 @@ LEAST_QUESTION, LEAST_ANSWER = 0.6, 0.5
 RUN = 3
 K1, B = 1.2, 0.75
 
-#: An index holds at most so many items; more of them are searched for in several passes.
-ITEMS_PER_INDEX = 4000
+#: An index holds items of about so many words; the documents are read once for each index.
+WORDS_PER_INDEX = 500_000
 BLOCKS = 64
+#: A word as a pattern, for what Spark counts over all items.
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SENTENCE_END = re.compile(r"[.!?]\s+(?=\S)")
 
 FOUND = "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double, first_word bigint"
@@ -56,24 +60,44 @@ def runs_of(hashes: np.ndarray) -> np.ndarray:
     return np.unique(window_hashes(hashes, min(RUN, len(hashes)))) if len(hashes) else hashes
 
 
+@dataclass
+class Benchmark:
+    """What word weights and passages depend on, over all items whichever index they are in.
+
+    terms: sorted word hashes, with frequency, the number of items that have each.
+    """
+
+    n_items: int
+    mean_words: float
+    most_words: int
+    terms: np.ndarray
+    frequency: np.ndarray
+
+
 @dataclass
 class Index:
-    """Postings by term, with each item's weights adding up to 1, and block maxima."""
+    """Postings by term, with each item's weights adding up to 1, and block maxima.
+
+    edges: where the postings of each term in each block start, block by block.
+    """
 
     ids: np.ndarray
     terms: np.ndarray
     starts: np.ndarray
     items: np.ndarray
     weights: np.ndarray
-    block_of: np.ndarray
+    edges: np.ndarray
     block_max: np.ndarray
     questions: list[np.ndarray]
     answers: list[np.ndarray]
     stride: int
 
 
-def build_index(items: list[tuple[int, str]]) -> Index | None:
-    """Index (item_id, text) pairs. Items without words can't be found and are left out."""
+def build_index(items: list[tuple[int, str]], whole: Benchmark | None = None) -> Index | None:
+    """Index (item_id, text) pairs, by default as if they were the whole benchmark.
+
+    Items without words can't be found and are left out.
+    """
     found = [(i, text, words_of(text).hashes) for i, text in items]
     found = sorted(((i, text, h) for i, text, h in found if len(h)), key=lambda x: len(x[2]))
     if not found:
@@ -85,16 +109,21 @@ def build_index(items: list[tuple[int, str]]) -> Index | None:
     terms, starts = np.unique(all_terms[:, 0], return_index=True)
     items_of = all_terms[:, 1].astype(np.int64)
     frequency = np.diff(np.append(starts, len(items_of)))
-    idf = np.log(1 + (len(found) - frequency + 0.5) / (frequency + 0.5))
-    weight = np.repeat(idf, frequency) * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[items_of] / lengths.mean()))
+    whole = whole or Benchmark(len(found), lengths.mean(), lengths.max(), terms, frequency)
+    having = whole.frequency[np.searchsorted(whole.terms, terms)]
+    idf = np.log(1 + (whole.n_items - having + 0.5) / (having + 0.5))
+    weight = np.repeat(idf, frequency) * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[items_of] / whole.mean_words))
     weight = (weight / np.bincount(items_of, weight)[items_of]).astype(np.float32)
     block_of = np.arange(len(found)) * BLOCKS // max(BLOCKS, len(found))
-    block_max = np.zeros((len(terms), int(block_of[-1]) + 1), np.float32)
-    np.maximum.at(block_max, (np.repeat(np.arange(len(terms)), frequency), block_of[items_of]), weight)
+    n_blocks = int(block_of[-1]) + 1
+    cell = np.repeat(np.arange(len(terms)), frequency) * n_blocks + block_of[items_of]
+    block_max = np.zeros(len(terms) * n_blocks, np.float32)
+    np.maximum.at(block_max, cell, weight)
     parts = [question_and_answer(text) for _, text, _ in found]
     return Index(
-        np.array([i for i, *_ in found], np.int64), terms, np.append(starts, len(items_of)), items_of, weight, block_of, block_max,
-        [runs_of(words_of(q).hashes) for q, _ in parts], [runs_of(words_of(a).hashes) for _, a in parts], max(32, int(lengths.max())))
+        np.array([i for i, *_ in found], np.int64), terms, np.append(starts, len(items_of)), items_of, weight,
+        np.searchsorted(cell, np.arange(len(block_max) + 1)), block_max.reshape(-1, n_blocks),
+        [runs_of(words_of(q).hashes) for q, _ in parts], [runs_of(words_of(a).hashes) for _, a in parts], max(32, int(whole.most_words)))
 
 
 def search_block(index: Index, words: Words, least: float) -> Iterator[tuple[int, int, float, float, float, int]]:
@@ -120,14 +149,15 @@ def search_block(index: Index, words: Words, least: float) -> Iterator[tuple[int
     # The last stride of a text has none after it.
     after = bound[1:].copy()
     after[strides[1:][counts > 0] - 1] = 0
-    reach = bound[:-1] + after >= least
+    # Bounds are summed in 32 bits, so a little below the threshold may be on it.
+    reach = bound[:-1] + after >= least - 1e-4
     for at in np.flatnonzero(reach.any(1)).tolist():
         own = int(np.searchsorted(strides, at, "right")) - 1
         query = np.unique(term[edges[at] : edges[min(at + 2, strides[own + 1])]])
-        spans = [slice(index.starts[t], index.starts[t + 1]) for t in query.tolist()]
-        items = np.concatenate([index.items[s] for s in spans])
-        scores = np.bincount(items, np.concatenate([index.weights[s] for s in spans]), len(index.ids))
-        scores[~reach[at][index.block_of]] = 0
+        cells = (query[:, None] * reach.shape[1] + np.flatnonzero(reach[at])).ravel()
+        sizes = index.edges[cells + 1] - index.edges[cells]
+        postings = np.repeat(index.edges[cells] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        scores = np.bincount(index.items[postings], index.weights[postings], len(index.ids))
         if not len(hits := np.flatnonzero(scores >= least)):
             continue
         first = int(words.first[own]) + (at - int(strides[own])) * index.stride
@@ -167,15 +197,30 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least: floa
 
     Words are runs of letters, digits and characters beyond ASCII, A-Z taken as a-z.
     Null texts hold nothing and are found nowhere; equal items are each found. Items are
-    dealt into indexes of a bounded number of items, each small enough for every task.
+    dealt into indexes of a bounded number of words, each small enough for every task.
+    Word weights and the length of passages come from all items, so the result does not
+    depend on how they are dealt.
     """
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    benchmark = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("item_id is not null and text is not null").distinct()
-    # Hashing deals unevenly, so an index is planned for three quarters of its limit.
-    parts = benchmark.count() // (3 * ITEMS_PER_INDEX // 4) + 1
+    items = (
+        benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("item_id is not null").distinct()
+        .withColumn("n_words", F.regexp_count("text", F.lit(WORD))).where("n_words > 0")
+    )
+    n_items, n_words, most_words = items.agg(F.count("*"), F.sum("n_words"), F.max("n_words")).first()
+    if not n_items:
+        return documents.sparkSession.createDataFrame([], FOUND)
+    parts = n_words // WORDS_PER_INDEX + 1
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    words = F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(WORD), F.lit(0))
+    frequency = written(
+        items.select("part", F.explode(F.array_distinct(words)).alias("word"))
+        .groupBy("word").agg(F.count("*").alias("items"), F.collect_set("part").alias("parts")), "item-words")
     found = []
     for part in range(parts):
-        items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        if index := build_index([(r.item_id, r.text) for r in items]):
-            found.append(documents.mapInArrow(_searcher(index, least), FOUND))
-    return reduce(DataFrame.unionAll, found) if found else documents.sparkSession.createDataFrame([], FOUND)
+        own = frequency.where(F.array_contains("parts", F.lit(part).cast("bigint"))).select("word", "items").collect()
+        terms = np.array([word_hash(r.word) for r in own], np.uint64)
+        order = np.argsort(terms)
+        whole = Benchmark(n_items, n_words / n_items, most_words, terms[order], np.array([r["items"] for r in own])[order])
+        if index := build_index([(r.item_id, r.text) for r in items.where(F.col("part") == part).collect()], whole):
+            found.append(written(documents.mapInArrow(_searcher(index, least), FOUND), "benchmark-items"))
+    return reduce(DataFrame.unionAll, found)

@@ -47,7 +47,7 @@ def test_question_and_answer(text, parts):
 
 
 def test_odd_rows_and_several_indexes(spark, monkeypatch):
-    monkeypatch.setattr("listlens.llm.decontamination.ITEMS_PER_INDEX", 3)
+    monkeypatch.setattr("listlens.llm.decontamination.WORDS_PER_INDEX", 10)
     long = "w " * 30_000
     items = [(1, "who wrote the red book? ann did so"), (1, "who wrote the red book? ann did so"), (2, None), (3, ""), (None, "x y z"), (4, "unique"),
              (5, "which river is the longest of all? it is the nile")]
@@ -58,3 +58,11 @@ def test_odd_rows_and_several_indexes(spark, monkeypatch):
     found = [(r.doc_id, r.item_id) for r in find_benchmark_items(documents, benchmark).collect()]
     assert sorted(found, key=str) == [(4, 1), (4, 1), (6, 5), (None, 1)]
     assert find_benchmark_items(documents, benchmark.limit(0)).collect() == find_benchmark_items(documents.limit(0), benchmark).collect() == []
+
+
+def test_scores_do_not_depend_on_how_items_are_dealt(spark, tables, llm_documents, monkeypatch):
+    benchmark = spark.read.parquet(os.path.join(tables, "benchmark.parquet"))
+    rows = lambda: sorted((r.doc_id, r.item_id, round(r.score, 4), r.first_word) for r in find_benchmark_items(llm_documents, benchmark).collect())
+    in_one = rows()
+    monkeypatch.setattr("listlens.llm.decontamination.WORDS_PER_INDEX", 2000)
+    assert in_one and rows() == in_one
