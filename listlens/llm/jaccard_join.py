@@ -124,11 +124,16 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _family_links(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    by_size = Window.partitionBy("family").orderBy("n", "doc_id")
-    members = (
-        sets.select("doc_id", "n").join(families.toDF("doc_id", "family"), "doc_id")
-        .withColumn("block", F.floor((F.row_number().over(by_size) - 1) / TILE_DOCUMENTS))
-    )
+    """Links between similar documents of each family, found tile by tile.
+
+    Blocks follow from the number of documents of each set size, and documents of one size
+    are dealt among its blocks by hash, so no task has to put a whole family in order.
+    """
+    sized = written(sets.select("doc_id", "n").join(families.toDF("doc_id", "family"), "doc_id"), "families")
+    before = F.sum("documents").over(Window.partitionBy("family").orderBy("n")) - F.col("documents")
+    sizes = sized.groupBy("family", "n").agg(F.count("*").alias("documents")).withColumn("before", before)
+    members = sized.join(sizes, ["family", "n"]).withColumn(
+        "block", F.expr(f"(before + pmod(xxhash64(doc_id), documents)) div {TILE_DOCUMENTS}"))
     blocks = members.groupBy("family", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     tiles = (
         blocks.select("family", F.col("block").alias("small"), "high")
@@ -162,7 +167,8 @@ def jaccard_groups(
 
     prints = written(
         documents.mapInArrow(_fingerprints, "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint"), "shingle-prints")
-    shared = shared_counts(named, _sets)
+    n_values = prints.agg(F.sum("n_shingles")).first()[0] or 0
+    shared = shared_counts(named, _sets, n_values)
     full = prints.where("doc_id is not null and n_shingles > 0")
     firsts = (
         full.groupBy("n_shingles", "print_a", "print_b")

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from listlens.llm.spans import mix
 
 VALUES_AT_ONCE = 1_000_000
+#: A cell, which one task holds in memory, has about so many values at most.
+VALUES_PER_CELL = 4_000_000
 
 #: Row number and sorted distinct values of each row of a batch of (id, text).
 Sets = Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]]
@@ -121,16 +123,17 @@ def _sum_counts(cell: pa.Table) -> pa.Table:
     return pa.table({"doc_id": ids, "shared": np.bincount(at, counts, len(ids)).astype(np.int64)})
 
 
-def shared_counts(documents: DataFrame, sets_of: Sets) -> DataFrame:
+def shared_counts(documents: DataFrame, sets_of: Sets, n_values: int) -> DataFrame:
     """(doc_id, shared) of all documents that share a value with another one.
 
-    documents: doc_id (bigint, not null), text. Two values are taken for equal if 32 bits
-    are, within a share of all values as large as a shuffle partition, so shared may
+    documents: doc_id (bigint, not null), text; n_values: about how many values they have
+    in all, from which the number of cells and of their tasks follows. Two values are taken for equal if 32 bits
+    are, within a cell, so shared may
     rarely be too large and never too small.
     """
-    cells = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_values // VALUES_PER_CELL + 1)
     return (
         documents.mapInArrow(_dealer(cells, sets_of), "cell int, ids binary, counts binary, values binary, repeated binary")
-        .groupBy("cell").applyInArrow(_shared_in(cells), "cell int, ids binary, counts binary")
-        .groupBy("cell").applyInArrow(_sum_counts, "doc_id bigint, shared bigint")
+        .repartition(cells, "cell").groupBy("cell").applyInArrow(_shared_in(cells), "cell int, ids binary, counts binary")
+        .repartition(cells, "cell").groupBy("cell").applyInArrow(_sum_counts, "doc_id bigint, shared bigint")
     )
