@@ -13,7 +13,8 @@ from listlens.llm.components import written
 KEEP_SHARE = 0.5
 #: A target share is the natural one to this power, so large groups give way to small ones.
 TEMPERING = 0.7
-#: Raking stops when no sum is further from its target than this share of all tokens, or after so many rounds.
+#: Raking stops when no sum is further from its target than this share of all tokens, when two
+#: rounds bring the sums hardly closer, as the documents can't fill the targets, or after so many rounds.
 CLOSE = 0.001
 ROUNDS = 20
 SEED = 1
@@ -47,6 +48,7 @@ def rake(cells: DataFrame, dimensions: list[str], targets: dict[str, DataFrame],
     for dimension in dimensions:
         cells = cells.join(targets[dimension].withColumnRenamed("target", f"target_{dimension}"), dimension)
     cells = cells.withColumn("weight", F.lit(1.0))
+    last = float("inf")
     for n in range(rounds):
         for dimension in dimensions:
             now = F.sum(F.col("weight") * F.col("tokens")).over(Window.partitionBy(dimension))
@@ -57,8 +59,9 @@ def rake(cells: DataFrame, dimensions: list[str], targets: dict[str, DataFrame],
                 cells.groupBy(d).agg(F.first(f"target_{d}").alias("target"), F.sum(F.col("weight") * F.col("tokens")).alias("now"))
                 .select("target", F.abs(F.col("target") - F.col("now")).alias("gap")) for d in dimensions))
             gap, total = missed.agg(F.max("gap"), F.sum("target") / len(dimensions)).first()
-            if not total or gap <= CLOSE * total:
+            if not total or gap <= CLOSE * total or gap > 0.9 * last:
                 break
+            last = gap
     return cells.select(*dimensions, "tokens", "weight")
 
 
