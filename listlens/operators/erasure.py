@@ -21,6 +21,15 @@ def deleted_people(subscribers: DataFrame) -> DataFrame:
         .where("is_deleted and email_key <> ''").select("email_key"))
 
 
+def without_people(rows: DataFrame, address: str, people: DataFrame) -> DataFrame:
+    """The rows whose address is none of people's, which has each email_key once.
+
+    Only people are held in memory, a part in each task. A merge join would sort the rows,
+    and one mailbox can have a tenth of all clicks, which would be sorted in one task.
+    """
+    return rows.join(people.hint("shuffle_hash"), email_key(rows[address]) == people["email_key"], "left_anti")
+
+
 def erase_deleted(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Write the tables of ADDRESS_COLUMNS to the new folder out without any row of a deleted person.
 
@@ -33,7 +42,7 @@ def erase_deleted(spark: SparkSession, source: str, out: str) -> DataFrame:
     counts = []
     for name, address in ADDRESS_COLUMNS.items():
         rows = read_table(spark, source, name, check=True)
-        rows.join(deleted, email_key(rows[address]) == deleted["email_key"], "left_anti").write.parquet(table_path(out, name))
+        without_people(rows, address, deleted).write.parquet(table_path(out, name))
         n_read = rows.count()
         counts.append((name, n_read, n_read - read_table(spark, out, name).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint, erased bigint")

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from listlens.operators.erasure import ADDRESS_COLUMNS, erase_deleted
+from listlens.operators.erasure import ADDRESS_COLUMNS, deleted_people, erase_deleted, without_people
 from listlens.operators.history import list_on, read_history, take_in
 from listlens.sources.storage import written_folders
 from listlens.sources.tables import read_table
@@ -62,3 +62,16 @@ def test_another_spelling_keeps_a_person(spark, tmp_path):
     out = str(tmp_path / "out")
     went = {r.table_name: (r.row_count, r.erased) for r in erase_deleted(spark, str(source), out).collect()}
     assert went == {"subscribers": (4, 1), "click_events": (7, 2), "acquisitions": (0, 0), "click_totals": (0, 0), "quiz_responses": (0, 0)}
+
+
+def test_rows_of_one_busy_mailbox_are_not_sorted(spark):
+    people = deleted_people(table(spark, "subscribers", [{"email": "bo@a.example", "state": "Deleted"}]))
+    clicks = table(spark, "click_events", [{"email": e} for e in ["scan@a.example"] * 50 + ["Bo@a.example"]])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = without_people(clicks, "email", people)
+        assert "Sort" not in left._jdf.queryExecution().executedPlan().toString()
+        assert left.count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
