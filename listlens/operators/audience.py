@@ -19,10 +19,10 @@ def _count_if(cond) -> F.Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def subscriber_overview(subscribers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Rows in base, per-state counts, quiz takers, active rate and quiz-taker share."""
+def overview_counts() -> list[F.Column]:
+    """What subscriber_overview counts among the subscribers in the base."""
     state = F.col("state")
-    counts = in_base(subscribers, as_of).agg(
+    return [
         F.count(F.lit(1)).alias("total_all_states"),
         _count_if(state == "Active").alias("total_subscribers"),
         _count_if(state == "Unsubscribed").alias("unsubscribed_count"),
@@ -31,23 +31,41 @@ def subscriber_overview(subscribers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFram
         _count_if(F.col("has_taken_longevity_quiz")).alias("quiz_takers"),
         _count_if(F.col("took_fitness_quiz") == "1").alias("fitness_quiz_takers"),
         _count_if(F.col("took_menu_quiz") == "1").alias("menu_quiz_takers"),
-    )
+    ]
+
+
+def subscriber_overview(subscribers: DataFrame, as_of=DEFAULT_AS_OF, counts: DataFrame | None = None) -> DataFrame:
+    """Rows in base, per-state counts, quiz takers, active rate and quiz-taker share.
+
+    counts: the overview_counts of the base as one row, if they are known already.
+    """
+    if counts is None:
+        counts = in_base(subscribers, as_of).agg(*overview_counts())
     return counts.withColumns({
         "active_rate": pct("total_subscribers", "total_all_states"),
         "quiz_takers_pct": pct("quiz_takers", "total_subscribers"),
     })
 
 
-def engagement_mix(subscribers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The Active base split into send-to, zombies, ghosts, dormant and other (NULL segment)."""
-    seg = F.col("engagement_segment")
-    counts = (in_base(subscribers, as_of).filter(F.col("state") == "Active").agg(
-        F.count(F.lit(1)).alias("active"),
-        _count_if(F.col("is_send_to")).alias("send_to"),
-        _count_if(seg == "Zombies").alias("zombies"),
-        _count_if(seg == "Ghosts").alias("ghosts"),
-        _count_if(seg == "Dormant").alias("dormant"),
-    ))
+def engagement_counts() -> list[F.Column]:
+    """What engagement_mix counts among the subscribers in the base."""
+    active, seg = F.col("state") == "Active", F.col("engagement_segment")
+    return [
+        _count_if(active).alias("active"),
+        _count_if(active & F.col("is_send_to")).alias("send_to"),
+        _count_if(active & (seg == "Zombies")).alias("zombies"),
+        _count_if(active & (seg == "Ghosts")).alias("ghosts"),
+        _count_if(active & (seg == "Dormant")).alias("dormant"),
+    ]
+
+
+def engagement_mix(subscribers: DataFrame, as_of=DEFAULT_AS_OF, counts: DataFrame | None = None) -> DataFrame:
+    """The Active base split into send-to, zombies, ghosts, dormant and other (NULL segment).
+
+    counts: the engagement_counts of the base as one row, if they are known already.
+    """
+    if counts is None:
+        counts = in_base(subscribers, as_of).agg(*engagement_counts())
     return counts.select(
         "active", "send_to", "zombies", "ghosts", "dormant",
         (F.col("zombies") + F.col("ghosts") + F.col("dormant")).alias("disengaged_total"),

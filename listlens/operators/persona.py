@@ -29,12 +29,15 @@ def _distribution(quiz: DataFrame, label: Column, n: int | None = None) -> DataF
     return out.limit(n) if n is not None else out
 
 
-def quiz_kpis(quiz: DataFrame, subscribers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Completed responses, their mean age, and the subscriber list's quiz-taker counts."""
+def quiz_kpis(quiz: DataFrame, subscribers: DataFrame, as_of=DEFAULT_AS_OF, counts: DataFrame | None = None) -> DataFrame:
+    """Completed responses, their mean age, and the subscriber list's quiz-taker counts.
+
+    counts: as for subscriber_overview.
+    """
     done = quiz.filter(F.col("longevity_score").isNotNull()).agg(
         F.count(F.lit(1)).alias("completed"),
         F.sum("age").alias("_age_sum"), F.count("age").alias("_age_n"))
-    takers = subscriber_overview(subscribers, as_of).select(F.struct(
+    takers = subscriber_overview(subscribers, as_of, counts).select(F.struct(
         "quiz_takers", "fitness_quiz_takers", "menu_quiz_takers")).scalar()
     return done.select(
         "completed", round_div("_age_sum", "_age_n", 1).alias("avg_age"),

@@ -35,16 +35,14 @@ def _micros(start: str, end) -> Column:
     return F.timestamp_diff("MICROSECOND", F.col(start), end_col)
 
 
-def _milestone_counts(df: DataFrame, keys: list[str], gone: str, whole_days: bool) -> DataFrame:
+def _milestone_counts(df: DataFrame, keys: list[str], gone: str) -> DataFrame:
     """One aggregate per group: size and the number alive at every milestone.
 
-    gone is SQL for the churn offset (whole days or microseconds), NULL when not churned.
+    gone is SQL for the churn offset in whole days, NULL when not churned.
     """
-    unit = 1 if whole_days else DAY_MICROS
-    alive = [F.expr(f"count_if(({gone}) IS NULL OR ({gone}) > {days * unit})").alias(f"_a{m}")
+    alive = [F.expr(f"count_if(({gone}) IS NULL OR ({gone}) > {days})").alias(f"_a{m}")
              for m, days in SURVIVAL_MILESTONES]
-    grouped = df.groupBy(*keys) if keys else df
-    return grouped.agg(F.count(F.lit(1)).alias("total"), *alive)
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"), *alive)
 
 
 def _explode_milestones(counts: DataFrame, keys: list[str]) -> DataFrame:
@@ -61,25 +59,36 @@ def _rate(alive: str = "alive", total: str = "total") -> Column:
 
 # ---------------------------------------------------------------- overall
 
-def retention_overall(subscribers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def _left_before(as_of: dt.date) -> Column:
+    """Unsubscribed, with a date before as_of."""
+    return ((F.col("state") == "Unsubscribed") & F.col("date_unsubscribed").isNotNull()
+            & (F.to_date("date_unsubscribed") < F.lit(as_of)))
+
+
+def overall_counts(as_of=DEFAULT_AS_OF) -> list[Column]:
+    """What retention_overall counts and sums among the subscribers in the base."""
+    life = F.when(_left_before(as_date(as_of)), _micros("joined_at", "date_unsubscribed"))
+    return [
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("is_send_to")).alias("active"),
+        F.count_if(F.coalesce(F.col("state") == "Unsubscribed", F.lit(False))).alias("churned"),
+        F.sum(life.cast("decimal(38,0)")).alias("_life_sum"), F.count(life).cast("decimal(20,0)").alias("_life_n")]
+
+
+def retention_overall(subscribers: DataFrame, as_of=DEFAULT_AS_OF, counts: DataFrame | None = None) -> DataFrame:
     """In-base total, send-to, churned, rates, and mean and median lifespan of the churned.
 
     The median is exact and interpolated; it is found by histogram refinement
     (functions.quantiles), so no task holds all lifespans of a large list.
+    counts: the overall_counts of the base as one row, if they are known already.
     """
     as_of = as_date(as_of)
     base = in_base(subscribers, as_of)
-    counted = (F.col("state") == "Unsubscribed") & F.col("date_unsubscribed").isNotNull() & \
-        (F.to_date("date_unsubscribed") < F.lit(as_of))
-    lifespans = base.filter(counted).select(_micros("joined_at", "date_unsubscribed").alias("us"))
+    lifespans = base.filter(_left_before(as_of)).select(_micros("joined_at", "date_unsubscribed").alias("us"))
     median_days = F.round(exact_median(lifespans, "us") / F.lit(DAY_MICROS), 0)
-    life = F.when(counted, _micros("joined_at", "date_unsubscribed"))
-    agg = base.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("is_send_to")).alias("active"),
-        F.count_if(F.coalesce(F.col("state") == "Unsubscribed", F.lit(False))).alias("churned"),
-        F.sum(life.cast("decimal(38,0)")).alias("_life_sum"), F.count(life).cast("decimal(20,0)").alias("_life_n"))
-    return agg.select(
+    if counts is None:
+        counts = base.agg(*overall_counts(as_of))
+    return counts.select(
         "total", "active", "churned", _rate("active").alias("active_rate"),
         _rate("churned").alias("churn_rate"),
         round_div("_life_sum", f"_life_n * {DAY_MICROS}", 0, when_zero=0)
@@ -87,31 +96,43 @@ def retention_overall(subscribers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.coalesce(median_days, F.lit(0)).cast("bigint").alias("median_lifespan_days"))
 
 
-def _current_population(subscribers: DataFrame, as_of: dt.date) -> DataFrame:
-    return in_base(subscribers, as_of).filter(unsub_before(as_of))
-
-
-def lifespan_distribution(subscribers: DataFrame, as_of=DEFAULT_AS_OF, now=None) -> DataFrame:
-    """Subscribers by fractional days on the list (to churn, else to now) in five bands."""
+def lifespan_counts(as_of=DEFAULT_AS_OF, now=None) -> list[Column]:
+    """What lifespan_distribution counts among the subscribers in the base: one column for each band."""
     as_of = as_date(as_of)
     now = now or dt.datetime.combine(as_of, dt.time())
     days = _micros("joined_at", F.coalesce(F.col("churned_at"), wall_clock(now)))
-    bands = [F.count_if(days.between(lo * DAY_MICROS, hi * DAY_MICROS)).alias(f"_b{i}")
-             for i, (_, lo, hi) in enumerate(LIFESPAN_BANDS)]
-    bands.append(F.count_if(days > OVER_A_YEAR[1] * DAY_MICROS).alias(f"_b{len(LIFESPAN_BANDS)}"))
+    bands = [days.between(lo * DAY_MICROS, hi * DAY_MICROS) for _, lo, hi in LIFESPAN_BANDS]
+    bands.append(days > OVER_A_YEAR[1] * DAY_MICROS)
+    return [F.count_if(unsub_before(as_of) & band).alias(f"_b{i}") for i, band in enumerate(bands)]
+
+
+def lifespan_distribution(subscribers: DataFrame, as_of=DEFAULT_AS_OF, now=None, counts: DataFrame | None = None) -> DataFrame:
+    """Subscribers by fractional days on the list (to churn, else to now) in five bands.
+
+    counts: the lifespan_counts of the base as one row, if they are known already.
+    """
+    if counts is None:
+        counts = in_base(subscribers, as_of).agg(*lifespan_counts(as_of, now))
     labels = [b[0] for b in LIFESPAN_BANDS] + [OVER_A_YEAR[0]]
-    counts = _current_population(subscribers, as_of).agg(*bands)
     rows = F.array(*[F.struct(F.lit(lbl).alias("bucket"), F.col(f"_b{i}").alias("cnt"))
                      for i, lbl in enumerate(labels)])
     return counts.select(F.inline(rows))
 
 
-def survival_curve(subscribers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Share of subscribers still listed at each day milestone (fractional days)."""
-    as_of = as_date(as_of)
-    pop = _current_population(subscribers, as_of)
-    counts = _milestone_counts(pop, [], "timestampdiff(MICROSECOND, joined_at, churned_at)",
-                               whole_days=False)
+def survival_counts(as_of=DEFAULT_AS_OF) -> list[Column]:
+    """What survival_curve counts among the subscribers in the base: all, and those alive at every milestone."""
+    current, gone = unsub_before(as_date(as_of)), _micros("joined_at", "churned_at")
+    return [F.count_if(current).alias("total"), *[
+        F.count_if(current & (gone.isNull() | (gone > days * DAY_MICROS))).alias(f"_a{m}") for m, days in SURVIVAL_MILESTONES]]
+
+
+def survival_curve(subscribers: DataFrame, as_of=DEFAULT_AS_OF, counts: DataFrame | None = None) -> DataFrame:
+    """Share of subscribers still listed at each day milestone (fractional days).
+
+    counts: the survival_counts of the base as one row, if they are known already.
+    """
+    if counts is None:
+        counts = in_base(subscribers, as_of).agg(*survival_counts(as_of))
     # An empty population reports a total of 1 so rates stay defined.
     counts = counts.withColumn("total", F.when(F.col("total") == 0, F.lit(1).cast("bigint"))
                                .otherwise(F.col("total")))
@@ -135,8 +156,7 @@ def _whole_days_gone() -> Column:
 def survival_by_source(attributed: DataFrame, as_of=DEFAULT_AS_OF, min_size: int = 100) -> DataFrame:
     """Survival curve per acquisition channel with at least min_size attributed rows."""
     as_of = as_date(as_of)
-    counts = (_milestone_counts(_attributed_current(attributed, as_of), ["source_label"],
-                                WHOLE_DAYS_GONE, whole_days=True)
+    counts = (_milestone_counts(_attributed_current(attributed, as_of), ["source_label"], WHOLE_DAYS_GONE)
               .filter(F.col("total") >= min_size))
     return (_explode_milestones(counts, ["source_label"])
             .withColumn("rate", _rate()).orderBy("source_label", "month"))
@@ -147,7 +167,7 @@ def survival_by_cohort(attributed: DataFrame, as_of=DEFAULT_AS_OF, min_size: int
     as_of = as_date(as_of)
     pop = (_attributed_current(attributed, as_of).filter(F.col("state").isin(RETAINED_STATES))
            .withColumn("cohort_month", month_start("effective_date")))
-    counts = (_milestone_counts(pop, ["cohort_month", "source_label"], WHOLE_DAYS_GONE, whole_days=True)
+    counts = (_milestone_counts(pop, ["cohort_month", "source_label"], WHOLE_DAYS_GONE)
               .filter(F.col("total") >= min_size))
     curves = _explode_milestones(counts, ["cohort_month", "source_label"])
     mature = (F.col("month") == 0) | (F.date_add("cohort_month", F.col("days")) <= F.lit(as_of))

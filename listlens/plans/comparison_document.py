@@ -68,8 +68,11 @@ def by_weekday(clicks: DataFrame) -> DataFrame:
         "Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")]).alias("raw_clicks_by_weekday"))
 
 
-def comparison_sections(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> list[Section]:
-    """The sections of the comparison document; without a launched send only the date and an error."""
+def comparison_sections(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, attributed: DataFrame | None = None) -> list[Section]:
+    """The sections of the comparison document; without a launched send only the date and an error.
+
+    attributed: the attributed subscribers, if they are written already.
+    """
     as_of = as_date(as_of)
     t = {n: read_table(spark, root, n) for n in ("campaigns", "click_events", "subscribers", "acquisitions", "growth_history", "placements")}
     camps = t["campaigns"]
@@ -83,7 +86,8 @@ def comparison_sections(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     path = run_folder(spark, "daily-clicks")
     comparison.daily_click_counts(flagged, first, as_of).write.parquet(path)
     daily = spark.read.parquet(path)
-    attributed = attribution.attribute_sources(t["subscribers"], t["acquisitions"], as_of)
+    if attributed is None:
+        attributed = attribution.attribute_sources(t["subscribers"], t["acquisitions"], as_of)
     anchor = comparison.anchor_monday(launched)
     sends = comparison.week_campaign_detail(camps, as_of)
     sent = lambda start, dates: {"labels": "label", dates: start, "clicks": "clicks", "unique_opens": "unique_opens", "campaigns": "campaigns", "is_current": "is_current"}

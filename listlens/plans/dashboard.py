@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listlens.plans.comparison_document import comparison_sections
 from listlens.plans.documents import Section, assemble, publish_snapshot, write_sections
-from listlens.plans.metrics_document import metrics_sections
+from listlens.plans.metrics_document import attribution_table, metrics_sections
 from listlens.settings import DEFAULT_AS_OF
 
 METRICS_FILE, COMPARISON_FILE = "metrics.json", "comparison.json"
@@ -36,8 +36,9 @@ def publish_dashboard(spark: SparkSession, root: str, location: str, as_of=DEFAU
     Returns section, document ('metrics' or 'comparison') and value (JSON text); of a
     section that both have, the comparison document's counts. With dry_run nothing is published.
     """
-    metrics = _publish(spark, metrics_sections(spark, root, as_of), f"{location}/{METRICS_FILE}", dry_run)
-    compared = _publish(spark, comparison_sections(spark, root, as_of), f"{location}/{COMPARISON_FILE}", dry_run)
+    attributed = attribution_table(spark, root, as_of)
+    metrics = _publish(spark, metrics_sections(spark, root, as_of, attributed), f"{location}/{METRICS_FILE}", dry_run)
+    compared = _publish(spark, comparison_sections(spark, root, as_of, attributed), f"{location}/{COMPARISON_FILE}", dry_run)
     return (
         metrics.join(compared, "section", "left_anti").select("section", F.lit("metrics").alias("document"), "value")
         .unionByName(compared.select("section", F.lit("comparison").alias("document"), "value")))

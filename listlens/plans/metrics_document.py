@@ -83,27 +83,46 @@ def survival_by_cohort(by_cohort: DataFrame, totals: DataFrame) -> DataFrame:
         as survival_curve_cohorts""")
 
 
-def metrics_sections(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> list[Section]:
-    """The sections of the metrics document."""
+def written(table: DataFrame, purpose: str) -> DataFrame:
+    """The table from a copy in a run folder, so that what reads it doesn't compute it anew."""
+    path = run_folder(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def attribution_table(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The attributed subscribers, written once for all sections by channel."""
+    return written(attribution.attribute_sources(read_table(spark, root, "subscribers"), read_table(spark, root, "acquisitions"), as_of), "attributed")
+
+
+def base_counts(subscribers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One row with the counts that five reports on the base start from, taken in one pass over the list."""
+    return prepare.in_base(subscribers, as_of).agg(*[F.struct(*counts).alias(report) for report, counts in {
+        "overview": audience.overview_counts(), "engagement": audience.engagement_counts(), "overall": retention.overall_counts(as_of),
+        "lifespans": retention.lifespan_counts(as_of), "survival": retention.survival_counts(as_of)}.items()])
+
+
+def metrics_sections(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, attributed: DataFrame | None = None) -> list[Section]:
+    """The sections of the metrics document. attributed: the attribution_table, if it is written already."""
     as_of = as_date(as_of)
     t = {n: read_table(spark, root, n) for n in (
-        "subscribers", "acquisitions", "growth_history", "campaigns", "click_events", "click_totals", "placements", "articles", "quiz_responses", "sponsor_lines")}
+        "subscribers", "growth_history", "campaigns", "click_events", "click_totals", "placements", "articles", "quiz_responses", "sponsor_lines")}
     subs, camps, placed, quiz = t["subscribers"], t["campaigns"], t["placements"], t["quiz_responses"]
-    # The attributed table feeds six sections: write it once and read it back.
-    path = run_folder(spark, "attributed")
-    attribution.attribute_sources(subs, t["acquisitions"], as_of).write.parquet(path)
-    attributed = spark.read.parquet(path)
+    if attributed is None:
+        attributed = attribution_table(spark, root, as_of)
+    counted = written(base_counts(subs, as_of), "base-counts")
+    counts = lambda report: counted.select(f"{report}.*")
     sales = prepare.clean_sponsor_lines(t["sponsor_lines"])
     by_cohort = retention.survival_by_cohort(attributed, as_of)
-    heatmap = retention.cohort_heatmap(subs, as_of)
+    heatmap = written(retention.cohort_heatmap(subs, as_of), "cohort-heatmap").orderBy("cohort")
     same = lambda *names: {n: n for n in names}
     spread = lambda report, key: charted(report, key, DISTRIBUTION)
     return [
         lambda: spark.range(1).select(F.date_format(F.lit(as_of), "MMM d, yyyy").alias("data_as_of")),
-        lambda: audience.subscriber_overview(subs, as_of).selectExpr(
+        lambda: audience.subscriber_overview(subs, as_of, counts("overview")).selectExpr(
             "total_subscribers", "unsubscribed_count", "bounced_count", "quiz_takers", "coalesce(quiz_takers_pct, 0) as quiz_takers_pct",
             f"{percent('coalesce(active_rate, 0)')} as active_rate"),
-        lambda: audience.engagement_mix(subs, as_of).selectExpr(
+        lambda: audience.engagement_mix(subs, as_of, counts("engagement")).selectExpr(
             "send_to as send_to_active", f"{percent('coalesce(send_to_rate, 0)')} as send_to_rate",
             """struct(array('Send-To', 'Dormant / Ghost / Zombie', 'Other') as labels, array(send_to, disengaged_total, other) as data)
             as subscriber_engagement_mix"""),
@@ -136,7 +155,7 @@ def metrics_sections(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> lis
             "title": text("title", "Unknown"), "url": text("url"), "issue_name": text("issue_name"), "issue_date": text("issue_date"),
             **same("unique_clicks", "total_clicks", "story_position"), "position_category": text("position_category"),
             "categories": text("categories", "Uncategorized"), "tags": text("tags"), "written_by": text("written_by", "Unknown")}),
-        lambda: persona.quiz_kpis(quiz, subs, as_of).selectExpr("struct(quiz_takers as total_takers, avg_age, fitness_quiz_takers, menu_quiz_takers) as quiz_kpis"),
+        lambda: persona.quiz_kpis(quiz, subs, as_of, counts("overview")).selectExpr("struct(quiz_takers as total_takers, avg_age, fitness_quiz_takers, menu_quiz_takers) as quiz_kpis"),
         lambda: spread(persona.age_distribution(quiz), "quiz_age_dist"),
         lambda: spread(persona.gender_distribution(quiz), "quiz_gender_dist"),
         lambda: spread(persona.exercise_distribution(quiz), "quiz_exercise_dist"),
@@ -151,11 +170,11 @@ def metrics_sections(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> lis
         lambda: listed(revenue.top_sponsors(sales), "top_sponsors",
                        {"name": "name", "deals": "deals", "line_amount": dollars("line_amount"), "bar_width": "bar_width || '%'"}),
         lambda: spread(revenue.sponsor_type_distribution(t["sponsor_lines"]), "sponsor_type_dist"),
-        lambda: retention.retention_overall(subs, as_of).selectExpr(
+        lambda: retention.retention_overall(subs, as_of, counts("overall")).selectExpr(
             f"""struct(total, active, churned, {percent('coalesce(active_rate, 0)')} as active_rate, {percent('coalesce(churn_rate, 0)')} as churn_rate,
             avg_lifespan_days, median_lifespan_days) as retention_overall"""),
-        lambda: charted(retention.lifespan_distribution(subs, as_of), "lifespan_dist", {"labels": "regexp_replace(bucket, '([0-9])([+]?)$', '$1d$2')", "data": "cnt"}),
-        lambda: survival(retention.survival_curve(subs, as_of)),
+        lambda: charted(retention.lifespan_distribution(subs, as_of, counts=counts("lifespans")), "lifespan_dist", {"labels": "regexp_replace(bucket, '([0-9])([+]?)$', '$1d$2')", "data": "cnt"}),
+        lambda: survival(retention.survival_curve(subs, as_of, counts("survival"))),
         lambda: survival_by_source(retention.survival_by_source(attributed, as_of)),
         lambda: survival_by_cohort(by_cohort, retention.survival_cohort_totals(by_cohort)),
         lambda: charted(retention.monthly_churn(subs, camps, as_of), "monthly_churn", {

@@ -12,10 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from listlens import reports
-from listlens.operators import retention
+from listlens.operators import audience, retention
 from listlens.operators.attribution import attribute_sources
+from listlens.plans.comparison_document import comparison_sections
 from listlens.plans.dashboard import publish_dashboard
 from listlens.plans.documents import publish_snapshot, weekday_series_payload
+from listlens.plans.metrics_document import attribution_table, base_counts, metrics_sections
+from listlens.sources.schemas import SUBSCRIBERS
 from listlens.sources.tables import read_table
 
 
@@ -87,6 +90,38 @@ def test_comparison_document_holds_the_reports(spark, sf001, published):
     assert [a["title"] for a in doc["weekly_digest"]["top_sponsors_this_week"]] == [a.title for a in articles]
 
 
+def test_sections_share_what_is_computed_from_the_list(spark, sf001):
+    """Only reports that group the list in a way of their own read it again."""
+    attributed = attribution_table(spark, sf001)
+    files = [build().inputFiles() for build in metrics_sections(spark, sf001, attributed=attributed)]
+    assert sum(any("/subscribers.parquet" in file for file in read) for read in files) == 3  # states, churn by month, cohort table
+    digest = comparison_sections(spark, sf001, attributed=attributed)[-1]().inputFiles()
+    assert not any("/acquisitions.parquet" in file for file in digest)
+
+
+def test_counts_of_one_pass_give_the_reports_of_the_base(spark):
+    day, loyal = dt.datetime, "Loyal"
+    # Made up for the test: (state, segment, joined, unsubscribed); the first row comes twice.
+    people = [("Active", loyal, day(2026, 5, 1), None), ("Active", loyal, day(2026, 5, 1), None), ("Active", "Zombies", day(2025, 1, 1), None),
+              ("Active", None, day(2026, 5, 1), None), ("Unsubscribed", loyal, day(2026, 1, 1), day(2026, 1, 11)),
+              ("Unsubscribed", loyal, day(2026, 5, 1), day(2026, 6, 1)), (None, "Ghosts", day(2026, 5, 1), None), ("Active", loyal, None, None)]
+    empty = dict.fromkeys(SUBSCRIBERS.names)
+    rows = [empty | {"email": "a@inbox.test", "state": s, "engagement_segment": g, "date_joined": j, "date_unsubscribed": u} for s, g, j, u in people]
+    subs = spark.createDataFrame([tuple(r.values()) for r in rows], SUBSCRIBERS)
+    once = base_counts(subs)
+    for counts in (lambda report: None, lambda report: once.select(f"{report}.*")):
+        overview = audience.subscriber_overview(subs, counts=counts("overview")).first()
+        assert (overview.total_all_states, overview.total_subscribers, overview.unsubscribed_count, overview.quiz_takers) == (7, 4, 2, 0)
+        mix = audience.engagement_mix(subs, counts=counts("engagement")).first()
+        assert (mix.active, mix.send_to, mix.zombies, mix.ghosts, mix.other) == (4, 2, 1, 0, 1)
+        overall = retention.retention_overall(subs, counts=counts("overall")).first()
+        assert (overall.total, overall.active, overall.churned, overall.avg_lifespan_days, overall.median_lifespan_days) == (7, 2, 2, 10, 10)
+        bands = {r.bucket: r.cnt for r in retention.lifespan_distribution(subs, counts=counts("lifespans")).collect()}
+        assert bands == {"0-30": 5, "31-90": 0, "91-180": 0, "181-365": 0, "365+": 1}
+        curve = [(r.total, r.alive) for r in retention.survival_curve(subs, counts=counts("survival")).collect()]
+        assert curve == [(6, 6)] + 12 * [(6, 5)]
+
+
 def test_a_failed_write_keeps_the_last_version(spark):
     path = tempfile.mkdtemp(prefix="kept-") + "/document.json"
     publish_snapshot(spark.sql("select 'first' as document"), path)
