machine_clicks: deal clicks out once instead of twice

Symptom: machine_clicks shuffled 317 MB for a click table of 47 MB.
Evidence: Clicks were dealt out by issue, mailbox and moment to merge repeats, which hardly made them fewer (2,440,243 rows in, 2,394,109 out), and then all again by mailbox and hour to look for scanners.
Fix: Clicks are dealt out by mailbox and hour first. Merging repeats and both windows then work on the same partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 756 -> 532 s, shuffle 3.43 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3262 -> 2020 s, shuffle 20.84 -> 12.62 GB, spill 6.51 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 46 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 596 -> 560 s, shuffle 3.15 -> 1.87 GB, spill 0.00 -> 0.01 GB, read 0.44 -> 0.44 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -67,14 +67,17 @@ def machine_clicks(clicks: DataFrame, links: int = 3, seconds: int = 10) -> Data
     again but are no further link; a click without a link counts by its time alone.
 
     A scanner's mailbox may hold much of the table, so its clicks are looked through hour by
-    hour, those near a border in both hours.
+    hour, those near a border in both hours. Clicks are dealt out by mailbox and hour before
+    they are merged, as the merging and both windows can then use the same partitions.
     """
     micros, length = seconds * 1_000_000, max(3600, 2 * seconds) * 1_000_000
-    # A few links of a moment are enough to tell whether a span has that many.
-    moments = (
-        clean_click_links(clicks).groupBy("issue_name", "email_key", F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', clicked_at)").alias("at"))
+    hours = (
+        clean_click_links(clicks).withColumn("at", F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', clicked_at)")).drop("clicked_at")
+        .withColumn("hour", F.explode(F.expr(f"array_distinct(array(floor((at - {micros}) / {length}), floor((at + {micros}) / {length})))")))
+        .repartition("email_key", "hour")
+        # A few links of a moment are enough to tell whether a span has that many.
+        .groupBy("email_key", "hour", "issue_name", "at")
         .agg(F.count("*").alias("n"), F.slice(F.sort_array(F.collect_set("link_url")), 1, links).alias("some_links")))
-    hours = moments.withColumn("hour", F.explode(F.expr(f"array_distinct(array(floor((at - {micros}) / {length}), floor((at + {micros}) / {length})))")))
     by_time = Window.partitionBy("email_key", "hour").orderBy("at")
     opened = F.size(F.array_distinct(F.flatten(F.collect_list("some_links").over(by_time.rangeBetween(0, micros)))))
     judged = (

@@ -48,3 +48,9 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, odd, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert same_bag(one, many)
+
+
+def test_machine_clicks_deal_out_single_clicks_once(spark, sf001):
+    """By mailbox and hour; what follows are sums by issue and mailbox, and by issue."""
+    plan = reports.machine_clicks(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3
