also_clicked: deal clicks out by reader once, and count each pair of links once

Symptom: also_clicked shuffled 283 MB for a click table of 47 MB.
Evidence: 79 MB went into dropping a reader's repeated links and 74 MB into gathering the reader's list; 65 MB were counts of link pairs, each pair written in both directions.
Fix: Links are gathered by reader in one step that drops repeats on the way. Two links are paired in one direction, and the result is turned round once it is counted. Readers of a link are summed from the lists instead of from the pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 744 -> 488 s, shuffle 2.34 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 268 -> 136 MB; at 6 GB of input CPU 3015 -> 1987 s, shuffle 13.66 -> 8.27 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 46 -> 32 s, peak JVM execution memory of a task 503 -> 235 MB; with hot keys, at 1 GB of input CPU 628 -> 435 s, shuffle 1.96 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 235 -> 136 MB.

@@ -110,7 +110,7 @@ def sponsor_clicks_by_channel(clicks: DataFrame, placements: DataFrame, attribut
         .withColumn("sponsor_clicks_per_subscriber", round_div("sponsor_clicks", "subscribers", 2)))
 
 
-#: Links of a reader that one row pairs with all of that reader's links.
+#: Links of a reader that one row pairs with those behind them in that reader's list.
 _LINKS_PER_ROW = 64
 
 
@@ -118,25 +118,27 @@ def also_clicked(clicks: DataFrame, n: int = 5) -> DataFrame:
     """For each link, the n links whose readers are most alike, by shared over all readers of the two.
 
     Readers of the same links are counted together first, which merges mailboxes that open
-    everything. A long list of links is dealt out in pieces, so no task pairs all of it.
+    everything. A long list of links is dealt out in pieces, so no task pairs all of it: each
+    piece is the rest of the list from some link on, of which only the first links are paired,
+    with those behind them. So every two links meet once, and count for both directions.
     """
-    read = (
-        clicks.where(~is_blank("email")).select(email_key("email").alias("reader"), url_key("link_url").alias("link"))
-        .where("link <> ''").distinct())
-    alike = read.groupBy("reader").agg(F.sort_array(F.collect_list("link")).alias("links")).groupBy("links").agg(F.count("*").alias("readers"))
+    alike = (
+        clicks.where(~is_blank("email")).select(email_key("email").alias("reader"), url_key("link_url").alias("link")).where("link <> ''")
+        .groupBy("reader").agg(F.sort_array(F.collect_set("link")).alias("links")).groupBy("links").agg(F.count("*").alias("readers")))
     pieces = (
-        alike.withColumn("start", F.explode(F.expr(f"sequence(1, size(links), {_LINKS_PER_ROW})"))).repartition("links", "start")
-        .select("links", "readers", F.explode(F.slice("links", F.col("start"), _LINKS_PER_ROW)).alias("link")))
+        alike.withColumn("start", F.explode(F.expr(f"sequence(1, size(links), {_LINKS_PER_ROW})")))
+        .select("readers", F.expr("slice(links, start, size(links))").alias("links")).repartition("links"))
+    read = pieces.select("links", "readers", F.posexplode(F.slice("links", 1, _LINKS_PER_ROW)).alias("at", "link"))
     shared = (
-        pieces.select("link", "readers", F.explode("links").alias("related_link"))
+        read.select("link", "readers", F.explode(F.expr("slice(links, at + 2, size(links))")).alias("related_link"))
         .groupBy("link", "related_link").agg(F.sum("readers").alias("shared_readers")))
-    # A link shares all of its readers with itself.
-    totals = shared.where("link = related_link")
-    of_link = totals.select("link", F.col("shared_readers").alias("own"))
-    of_related = totals.select("related_link", F.col("shared_readers").alias("others"))
+    totals = read.groupBy("link").agg(F.sum("readers").alias("own"))
+    similar = (
+        shared.join(totals, "link").join(totals.select(F.col("link").alias("related_link"), F.col("own").alias("others")), "related_link")
+        .withColumn("similarity", F.expr("shared_readers / (own + others - shared_readers)")))
+    both = similar.selectExpr(
+        "shared_readers", "similarity", "inline(array(struct(link, related_link), struct(related_link as link, link as related_link)))")
     ranked = Window.partitionBy("link").orderBy(F.desc("similarity"), F.desc("shared_readers"), "related_link")
     return (
-        shared.where("link <> related_link").join(of_link, "link").join(of_related, "related_link")
-        .withColumn("similarity", F.expr("shared_readers / (own + others - shared_readers)"))
-        .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= n)
+        both.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= n)
         .select("link", "rank", "related_link", "shared_readers", "similarity"))

@@ -108,3 +108,13 @@ def test_long_lists_of_links_are_paired_whole(spark):
     rows = also_clicked(clicks, n=149).collect()
     assert len(rows) == 150 * 149 and {r.rank for r in rows} == set(range(1, 150))
     assert {(r.link, r.related_link, r.shared_readers) for r in rows if r.similarity == 1 and r.link in ("l001", "l149")} == {("l001", "l149", 2), ("l149", "l001", 2)}
+
+
+def test_related_links_count_for_both_and_skip_odd_rows(spark):
+    click = lambda email, url: {"email": email, "link_url": url}
+    clicks = table(spark, "click_events", [
+        click("ann", "a"), click("ANN ", "a?again"), click("ann", "b"), click("bo", "b"), click("bo", "a"), click("cy", "b"), click("cy", "c"), click("di", "d"),
+        click("ann", None), click("ann", ""), click(None, "a"), click(None, "c"), click(" ", "c"), click(" ", "a")])
+    found = {tuple(r) for r in also_clicked(clicks).collect()}
+    assert found == {("a", 1, "b", 2, 2 / 3), ("b", 1, "a", 2, 2 / 3), ("b", 2, "c", 1, 1 / 3), ("c", 1, "b", 1, 1 / 3)}
+    assert {tuple(r) for r in also_clicked(clicks, n=1).collect()} == {r for r in found if r[1] == 1}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import os
+import re
 
 import pytest
 
@@ -54,3 +55,10 @@ def test_machine_clicks_deal_out_single_clicks_once(spark, sf001):
     """By mailbox and hour; what follows are sums by issue and mailbox, and by issue."""
     plan = reports.machine_clicks(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_also_clicked_deals_out_clicks_by_reader_only(spark, sf001):
+    """A reader's repeated links are merged on the way, not dealt out by themselves before."""
+    plan = reports.also_clicked(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(reader#\d+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(reader#\d+, link", plan)
